@@ -1 +1,289 @@
-"""Streaming jobs, replayed from landed feeds (filled in below)."""
+"""The streaming jobs, from source to sinks.
+
+Each job has two layers:
+
+- a ``run_*`` function that streams from a landing folder (or any source
+  of topic records) with a checkpoint, processes everything available and
+  stops. Running it again with the same checkpoint resumes from the saved
+  progress, without losing or repeating output.
+- a ``(spark, folder)`` function that replays a landed table through it in
+  a fresh run folder under the session's checkpoint root, and returns the
+  final result as a table.
+
+Side outputs (typed tables, quarantine, the latest-value hash) are written
+per micro-batch under the batch id, overwriting, so a batch that runs again
+writes the same files.
+"""
+
+from __future__ import annotations
+
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.errors import AnalysisException
+
+from streamlens import catalog
+from streamlens.operators import logs, sensors, words
+from streamlens.schemas import TOPIC_RECORD
+from streamlens.session import new_run_folder
+from streamlens.sinks import payloads
+from streamlens.sinks.writers import print_partitions
+from streamlens.streaming import keyed_state, replay
+from streamlens.streaming.window_state import SlidingMinState
+
+LINE_SCHEMA = StructType([
+    StructField("file", StringType()),
+    StructField("line_no", IntegerType()),
+    StructField("line", StringType()),
+])
+REPLAY_SLICES = 4
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Number of state-store partitions for queries started in this block.
+
+    A stateful query fixes this when it first starts; later runs read it
+    from the checkpoint. The default is the cluster's parallelism.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Union of everything written under ``path/batch=*``."""
+    try:
+        return spark.read.schema(f"{schema}, batch bigint").parquet(path).drop("batch")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def _replayed(spark: SparkSession, records: DataFrame, name: str) -> tuple[str, str]:
+    run = new_run_folder(spark, name)
+    landing = f"{run}/landing"
+    replay.land_records(records, landing, REPLAY_SLICES)
+    return run, landing
+
+
+def _records_stream(spark: SparkSession, landing: str) -> DataFrame:
+    return replay.stream_folder(spark, landing, TOPIC_RECORD)
+
+
+# Sliding minimum --------------------------------------------------------
+
+
+def run_sliding_min(spark: SparkSession, landing: str, run: str, delay: int = 1) -> DataFrame:
+    """Stream sensor records from ``landing``; return the windows once input ends."""
+    state = SlidingMinState(spark, f"{run}/windows", delay=delay)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        state.process(sensors.readings(batch, distinct=False), batch_id)
+
+    replay.run_available(_records_stream(spark, landing).writeStream.foreachBatch(each), f"{run}/checkpoint")
+    return state.final()
+
+
+def sliding_min_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming sliding minimum with a one second disorder bound."""
+    run, landing = _replayed(spark, catalog.sensor_feed(spark, folder), "sliding-min")
+    return run_sliding_min(spark, landing, run, delay=1)
+
+
+def sliding_min_ascending(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming sliding minimum for input assumed to be in event-time order."""
+    run, landing = _replayed(spark, catalog.sensor_feed(spark, folder), "sliding-min-ascending")
+    return run_sliding_min(spark, landing, run, delay=0)
+
+
+# Keyed state --------------------------------------------------------------
+
+
+def _run_keyed(spark: SparkSession, landing: str, run: str, operator, schema: str) -> DataFrame:
+    # Event time is not needed here, and stamps far in the future do not fit pandas.
+    readings = sensors.readings(_records_stream(spark, landing), distinct=False).select(
+        "partition", "offset", "ingest_time", "id", "timestamp", "temperature"
+    )
+    out = f"{run}/out"
+    with state_partitions(spark):
+        writer = operator(readings).writeStream.format("parquet").option("path", out).outputMode("append")
+        replay.run_available(writer, f"{run}/checkpoint")
+    return spark.read.schema(schema).parquet(out)
+
+
+def run_rolling_reduce(spark: SparkSession, landing: str, run: str) -> DataFrame:
+    """Stream sensor records; per-sensor rolling reduce; return all output rows."""
+    return _run_keyed(spark, landing, run, keyed_state.rolling_reduce_stream, keyed_state.ROLLING_OUTPUT)
+
+
+def run_count_window_min(spark: SparkSession, landing: str, run: str) -> DataFrame:
+    """Stream sensor records; per-sensor count-window minimum; return all output rows."""
+    return _run_keyed(spark, landing, run, keyed_state.count_window_min_stream, keyed_state.COUNT_WINDOW_OUTPUT)
+
+
+def rolling_reduce_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming rolling reduce per sensor."""
+    run, landing = _replayed(spark, catalog.sensor_feed(spark, folder), "rolling-reduce")
+    return run_rolling_reduce(spark, landing, run)
+
+
+def count_window_min_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming minimum of the last three readings per sensor."""
+    run, landing = _replayed(spark, catalog.sensor_feed(spark, folder), "count-window-min")
+    return run_count_window_min(spark, landing, run)
+
+
+# Word count ---------------------------------------------------------------
+
+
+def run_stream_word_count(spark: SparkSession, landing: str, run: str, print_updates: bool = True) -> DataFrame:
+    """Running count per non-empty word; updates printed and kept per batch."""
+    lines = replay.stream_folder(spark, landing, LINE_SCHEMA)
+    counts = words.count_tokens(words.tokenize(lines, drop_empty=True))
+    updates = f"{run}/updates"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, updates, batch_id)
+        if print_updates:
+            print_partitions(batch, ["word", "count"])
+
+    with state_partitions(spark):
+        replay.run_available(counts.writeStream.outputMode("update").foreachBatch(each), f"{run}/checkpoint")
+    # Counts only grow, so a word's latest update is its largest.
+    return _read_batches(spark, updates, "word string, count bigint").groupBy("word").agg(
+        F.max("count").alias("count")
+    )
+
+
+def stream_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole streaming word count over text lines replayed in line order."""
+    run = new_run_folder(spark, "stream-word-count")
+    landing = f"{run}/landing"
+    replay.land_lines(catalog.text_lines(spark, folder), landing, REPLAY_SLICES)
+    return run_stream_word_count(spark, landing, run)
+
+
+# Topic print ----------------------------------------------------------------
+
+
+def run_topic_print(spark: SparkSession, landing: str, run: str, print_values: bool = True) -> DataFrame:
+    """Print every message of the topic; keep what was printed per batch."""
+    printed = f"{run}/printed"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        values = batch.select("partition", "offset", "value")
+        _write_batch(values, printed, batch_id)
+        if print_values:
+            print_partitions(values, ["value"])
+
+    replay.run_available(_records_stream(spark, landing).writeStream.foreachBatch(each), f"{run}/checkpoint")
+    return _read_batches(spark, printed, "partition int, offset bigint, value string")
+
+
+def topic_print_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the app-log topic from the earliest offset and print every message."""
+    run, landing = _replayed(spark, catalog.app_log_feed(spark, folder), "topic-print")
+    return run_topic_print(spark, landing, run)
+
+
+# Log cleaning ---------------------------------------------------------------
+
+LOG_TABLES = ("heartbeat", "client", "web_page")
+
+
+def run_log_clean(spark: SparkSession, landing: str, run: str) -> dict[str, DataFrame]:
+    """Clean app-log records into typed tables and quarantine, batch by batch.
+
+    Each micro-batch is classified once and kept in memory while the four
+    tables and the outcome list are written from it.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        classified = logs.classify(batch).persist()
+        for table in LOG_TABLES:
+            rows = classified.where(F.col("outcome") == table).select("partition", "offset", f"{table}.*")
+            _write_batch(rows, f"{run}/{table}", batch_id)
+        _write_batch(logs.rejects(classified), f"{run}/rejects", batch_id)
+        _write_batch(classified.select("partition", "offset", "outcome"), f"{run}/outcomes", batch_id)
+        classified.unpersist()
+
+    replay.run_available(_records_stream(spark, landing).writeStream.foreachBatch(each), f"{run}/checkpoint")
+    return log_clean_outputs(spark, run)
+
+
+def log_clean_outputs(spark: SparkSession, run: str) -> dict[str, DataFrame]:
+    """The tables written by :func:`run_log_clean` under ``run``."""
+    def table(name: str) -> DataFrame:
+        try:
+            return spark.read.parquet(f"{run}/{name}").drop("batch")
+        except AnalysisException:
+            return spark.createDataFrame([], "partition int, offset bigint")
+
+    return {name: table(name) for name in (*LOG_TABLES, "rejects", "outcomes")}
+
+
+def log_clean_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole log-cleaning job; returns the outcome of every record."""
+    run, landing = _replayed(spark, catalog.app_log_feed(spark, folder), "log-clean")
+    return run_log_clean(spark, landing, run)["outcomes"]
+
+
+# Sensor monitor ---------------------------------------------------------------
+
+
+def run_sensor_monitor(spark: SparkSession, landing: str, run: str, prior: DataFrame,
+                       print_windows: bool = True) -> dict[str, DataFrame]:
+    """The sensor job over a stream of sensor records.
+
+    Per micro-batch: quarantine unparsable messages with their raw text;
+    fold readings into the sliding-minimum state and print each window it
+    emits; upsert the latest temperature per sensor into the hash, which
+    starts as ``prior``.
+    """
+    windows_state = SlidingMinState(spark, f"{run}/windows", delay=1)
+    hash_root = f"{run}/hash"
+
+    def hash_before(batch_id: int) -> DataFrame:
+        last = windows_state.last_batch(before=batch_id)
+        if last is None:
+            return prior.select("sensor_id", "temperature")
+        return spark.read.schema("sensor_id string, temperature string").parquet(f"{hash_root}/batch={last}")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        attempts = sensors.parse_attempts(batch)
+        _write_batch(attempts.where(~F.col("ok")).select("partition", "offset", "value"),
+                     f"{run}/quarantine", batch_id)
+        readings = attempts.where("ok").drop("ok", "value")
+        merged = payloads.merge_hash(hash_before(batch_id), payloads.latest_values(readings))
+        _write_batch(merged, hash_root, batch_id)
+        windows_state.process(readings, batch_id)
+        if print_windows:
+            emitted = spark.read.parquet(f"{run}/windows/emitted/batch={batch_id}")
+            print_partitions(payloads.print_lines(emitted), ["line"])
+        batch.unpersist()
+
+    replay.run_available(_records_stream(spark, landing).writeStream.foreachBatch(each), f"{run}/checkpoint")
+    last = windows_state.last_batch()
+    hash_now = prior if last is None else spark.read.parquet(f"{hash_root}/batch={last}")
+    return {
+        "windows": windows_state.final(),
+        "quarantine": _read_batches(spark, f"{run}/quarantine", "partition int, offset bigint, value string"),
+        "hash": hash_now,
+    }
+
+
+def sensor_monitor_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole sensor job; returns the sliding-window minima it emitted."""
+    run, landing = _replayed(spark, catalog.sensor_feed(spark, folder), "sensor-monitor")
+    prior = catalog.sensor_temp_prior(spark, folder)
+    return run_sensor_monitor(spark, landing, run, prior)["windows"]

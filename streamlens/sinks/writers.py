@@ -12,13 +12,20 @@ id are idempotent under replay; topic messages are not.
 
 from __future__ import annotations
 
+import sys
+
 import json
 import os
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 
+# Functions here run on executors; ship them by value so that executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 def print_partitions(df: DataFrame, columns: list[str] | None = None) -> None:
     """Print every row on the executor that holds it, like a stream's print sink."""
     cols = columns or df.columns

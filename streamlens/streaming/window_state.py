@@ -1,0 +1,118 @@
+"""Streaming sliding minimum with a per-reading watermark shared by all sensors.
+
+Spark's own event-time watermark advances once per micro-batch, so readings
+in the batch that moves it, and in the next one, are judged against an
+older watermark. Here each reading is judged against the greatest event
+time among readings that arrived strictly before it, as a per-record
+stream processor would: within a micro-batch by the chunked prefix scan of
+:func:`streamlens.operators.windows.with_watermark_column`, across batches
+by carrying the greatest event time seen so far.
+
+Between micro-batches the state is two small tables per batch id under
+the run folder: the greatest event time seen, and the partial minimum of
+every window still open. A window closes once the watermark passes its
+end; it is then emitted (written under its batch id) and dropped from the
+state, so it is emitted once and never revised. Writes are keyed by batch
+id and overwrite, so a micro-batch that is run again after a failure
+writes the same result.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.errors import AnalysisException
+
+from streamlens.operators import windows
+
+OPEN_SCHEMA = StructType([
+    StructField("id", StringType()),
+    StructField("window_start_s", LongType()),
+    StructField("min_t", DoubleType()),
+    StructField("has_nan", BooleanType()),
+])
+SEEN_SCHEMA = StructType([StructField("max_micros", LongType())])
+
+
+class SlidingMinState:
+    """State of one streaming sliding-minimum query, kept as tables in ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str, size: int = windows.WINDOW_SIZE_SECONDS,
+                 slide: int = windows.WINDOW_SLIDE_SECONDS, delay: int = windows.DISORDER_BOUND_SECONDS):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.size, self.slide, self.delay = size, slide, delay
+
+    def _path(self, kind: str, batch_id: int | None = None) -> str:
+        base = f"{self.folder}/{kind}"
+        return base if batch_id is None else f"{base}/batch={batch_id}"
+
+    def last_batch(self, before: int | None = None) -> int | None:
+        """The latest batch id with saved state, optionally before ``before``."""
+        try:
+            seen = self.spark.read.schema("max_micros bigint, batch bigint").parquet(self._path("seen"))
+        except AnalysisException:
+            return None
+        if before is not None:
+            seen = seen.where(F.col("batch") < before)
+        row = seen.agg(F.max("batch").alias("b")).first()
+        return None if row is None or row["b"] is None else int(row["b"])
+
+    def _state(self, batch_id: int | None) -> tuple[int | None, DataFrame]:
+        empty = self.spark.createDataFrame([], OPEN_SCHEMA)
+        if batch_id is None:
+            return None, empty
+        seen = self.spark.read.schema(SEEN_SCHEMA).parquet(self._path("seen", batch_id)).first()
+        open_windows = self.spark.read.schema(OPEN_SCHEMA).parquet(self._path("open", batch_id))
+        return (None if seen is None else seen["max_micros"]), open_windows
+
+    def process(self, readings: DataFrame, batch_id: int) -> None:
+        """Fold one micro-batch of readings into the state and emit closed windows."""
+        seen_before, open_before = self._state(self.last_batch(before=batch_id))
+        watermarked = windows.with_watermark_column(readings, self.delay, seen_before=seen_before)
+        counted = windows.open_window_slots(watermarked, self.size, self.slide)
+        partials = counted.groupBy("id", "window_start_s").agg(
+            F.min("temperature").alias("min_t"), F.bool_or(F.isnan("temperature")).alias("has_nan")
+        )
+        merged = (
+            open_before.unionByName(partials)
+            .groupBy("id", "window_start_s")
+            .agg(F.min("min_t").alias("min_t"), F.bool_or("has_nan").alias("has_nan"))
+        ).persist()
+        batch_max = readings.agg(F.max(F.unix_micros("event_time")).alias("m")).first()["m"]
+        candidates = [v for v in (seen_before, batch_max) if v is not None]
+        seen_after = max(candidates) if candidates else None
+        if seen_after is None:
+            closes = F.lit(False)
+        else:
+            watermark_after = seen_after - self.delay * 1_000_000
+            closes = (F.col("window_start_s") + self.size) * 1_000_000 <= F.lit(watermark_after)
+        self._emit(merged.where(closes), self._path("emitted", batch_id))
+        merged.where(~closes).write.mode("overwrite").parquet(self._path("open", batch_id))
+        self.spark.createDataFrame([(seen_after,)], SEEN_SCHEMA).write.mode("overwrite").parquet(
+            self._path("seen", batch_id)
+        )
+        merged.unpersist()
+
+    def _as_minima(self, partials: DataFrame) -> DataFrame:
+        start, end = windows.window_bounds(F.col("window_start_s"), self.size)
+        minimum = F.when(F.col("has_nan"), F.lit(float("nan"))).otherwise(F.col("min_t"))
+        return partials.select("id", start.alias("window_start"), end.alias("window_end"),
+                               minimum.alias("min_temperature"))
+
+    def _emit(self, closed: DataFrame, path: str) -> None:
+        self._as_minima(closed).write.mode("overwrite").parquet(path)
+
+    def emitted(self) -> DataFrame:
+        """Every window emitted so far."""
+        schema = "id string, window_start timestamp, window_end timestamp, min_temperature double, batch bigint"
+        try:
+            return self.spark.read.schema(schema).parquet(self._path("emitted")).drop("batch")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema).drop("batch")
+
+    def final(self) -> DataFrame:
+        """Emitted windows plus the windows still open: the result once input ends."""
+        _, still_open = self._state(self.last_batch())
+        return self.emitted().unionByName(self._as_minima(still_open))
