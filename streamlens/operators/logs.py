@@ -80,16 +80,19 @@ def _member_names_normalized(payload: Column) -> Column:
     return F.when(payload.rlike(_OTHER_CASE_MEMBER), fixed).otherwise(payload)
 
 
-def envelope(payload: Column) -> Column:
-    """The envelope struct when ``payload`` is exactly one JSON object, else null.
+def envelope_list(payload: Column) -> Column:
+    """The payload parsed inside brackets as a list of envelopes.
 
-    The payload is parsed inside brackets as a list of envelopes: trailing
-    text, a second value or a non-object then fail the parse or give a list
-    whose length is not one. A JSON string member gives its text, any other
-    value its JSON text.
+    Trailing text, a second value or a non-object then fail the parse or
+    give a list whose length is not one. A JSON string member gives its
+    text, any other value its JSON text.
     """
     wrapped = F.concat(F.lit("["), _member_names_normalized(payload), F.lit("]"))
-    parsed = F.from_json(wrapped, _ENVELOPE_LIST_SCHEMA, _JSON_OPTIONS)
+    return F.from_json(wrapped, _ENVELOPE_LIST_SCHEMA, _JSON_OPTIONS)
+
+
+def single_envelope(parsed: Column) -> Column:
+    """The envelope when the parsed list holds exactly one object, else null."""
     return F.when(F.size(parsed) == 1, F.get(parsed, 0))
 
 
@@ -174,9 +177,9 @@ def open_envelopes(records: DataFrame) -> DataFrame:
     scrubbed = records.select("partition", "offset", "value", payload.alias("payload"))
     ok = passes_prefilter(F.col("payload"))
     opened = evaluate_once(
-        scrubbed.select("*", ok.alias("prefilter_ok"), F.when(ok, envelope(F.col("payload"))).alias("_env"))
+        scrubbed.select("*", ok.alias("prefilter_ok"), F.when(ok, envelope_list(F.col("payload"))).alias("_envs"))
     )
-    env = F.col("_env")
+    env = single_envelope(F.col("_envs"))
     return opened.select(
         "partition", "offset", "value", "payload", "prefilter_ok",
         env.isNotNull().alias("json_ok"),

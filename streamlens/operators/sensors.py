@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions import double_text, java_trim, strict_decimal, strict_long
+from streamlens.operators.stages import evaluate_once
 from streamlens.sources.topics import distinct_records
 
 # Largest epoch-second magnitude whose microseconds fit a 64-bit timestamp.
@@ -45,12 +46,16 @@ def parse_columns(value: Column) -> dict[str, Column]:
 
 
 def parse_attempts(records: DataFrame) -> DataFrame:
-    """Every record with its parsed fields and an ``ok`` flag (no de-duplication)."""
+    """Every record with its parsed fields and an ``ok`` flag (no de-duplication).
+
+    The parse is evaluated once per row even though filters on ``ok`` and
+    the parsed columns both read it.
+    """
     parsed = parse_columns(F.col("value"))
-    return records.select(
+    return evaluate_once(records.select(
         "partition", "offset", "ingest_time", "value",
         *[expr.alias(name) for name, expr in parsed.items()],
-    )
+    ))
 
 
 def readings(records: DataFrame, distinct: bool = True) -> DataFrame:

@@ -123,12 +123,14 @@ def _run_keyed(spark: SparkSession, landing: str, run: str, operator, schema: st
 
 def run_rolling_reduce(spark: SparkSession, landing: str, run: str) -> DataFrame:
     """Stream sensor records; per-sensor rolling reduce; return all output rows."""
-    return _run_keyed(spark, landing, run, keyed_state.rolling_reduce_stream, keyed_state.ROLLING_OUTPUT)
+    schema = "partition int, offset bigint, id string, timestamp bigint, temperature double"
+    return _run_keyed(spark, landing, run, keyed_state.rolling_reduce_stream, schema)
 
 
 def run_count_window_min(spark: SparkSession, landing: str, run: str) -> DataFrame:
     """Stream sensor records; per-sensor count-window minimum; return all output rows."""
-    return _run_keyed(spark, landing, run, keyed_state.count_window_min_stream, keyed_state.COUNT_WINDOW_OUTPUT)
+    schema = "partition int, offset bigint, id string, min_temperature double"
+    return _run_keyed(spark, landing, run, keyed_state.count_window_min_stream, schema)
 
 
 def rolling_reduce_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,13 +16,13 @@ resumes where the last committed batch left off.
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamlens.operators.stateful import COUNT_WINDOW, ROLLING_STEP
@@ -32,10 +32,13 @@ from streamlens.schemas import ARRIVAL_ORDER
 # need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROLLING_OUTPUT = "partition int, offset bigint, id string, timestamp bigint, temperature double"
-ROLLING_STATE = "n bigint, min_term bigint, total double"
-COUNT_WINDOW_OUTPUT = "partition int, offset bigint, id string, min_temperature double"
-COUNT_WINDOW_STATE = "recent array<double>"
+# pandas treats NaN as missing on the way to Arrow, so NaN travels as a flag
+# in the output and as text in the state.
+ROLLING_OUTPUT = ("partition int, offset bigint, id string, timestamp bigint, "
+                  "temperature double, temperature_nan boolean")
+ROLLING_STATE = "n bigint, min_term bigint, total string"
+COUNT_WINDOW_OUTPUT = "partition int, offset bigint, id string, min_temperature double, min_temperature_nan boolean"
+COUNT_WINDOW_STATE = "recent array<string>"
 
 
 def _sorted_group(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -47,7 +50,8 @@ def rolling_step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iter
     """One micro-batch of the rolling reduce for one sensor."""
     rows = _sorted_group(chunks)
     if state.exists:
-        n_before, min_before, total_before = state.get
+        n_before, min_before, total_text = state.get
+        total_before = float(total_text)
     else:
         n_before, min_before, total_before = 0, None, 0.0
     ts = rows["timestamp"].to_numpy(dtype=np.int64)
@@ -61,20 +65,21 @@ def rolling_step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iter
     stamped[i == 1] = ts[i == 1]
     # Strictly left to right, starting from the carried sum.
     sums = np.cumsum(np.concatenate([[total_before], temps]))[1:] if n_before else np.cumsum(temps)
-    state.update((int(i[-1]), int(running_min[-1]), float(sums[-1])))
+    state.update((int(i[-1]), int(running_min[-1]), repr(float(sums[-1]))))
     yield pd.DataFrame({
         "partition": rows["partition"].astype("int32"),
         "offset": rows["offset"].astype("int64"),
         "id": rows["id"],
         "timestamp": stamped,
-        "temperature": sums,
+        "temperature": np.nan_to_num(sums, nan=0.0),
+        "temperature_nan": np.isnan(sums),
     })
 
 
 def count_window_step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """One micro-batch of the count-window minimum for one sensor."""
     rows = _sorted_group(chunks)
-    recent = list(state.get[0]) if state.exists else []
+    recent = [float(v) for v in state.get[0]] if state.exists else []
     temps = rows["temperature"].to_numpy(dtype=np.float64)
     values = np.concatenate([np.asarray(recent, dtype=np.float64), temps])
     lead = len(recent)
@@ -84,24 +89,32 @@ def count_window_step(key, chunks: Iterator[pd.DataFrame], state: GroupState) ->
         shifted[back:] = values[:-back]
         # np.minimum keeps NaN, as the window minimum must.
         out = np.minimum(out, shifted[lead:])
-    state.update((values[-(COUNT_WINDOW - 1):].tolist(),))
+    state.update(([repr(float(v)) for v in values[-(COUNT_WINDOW - 1):]],))
     yield pd.DataFrame({
         "partition": rows["partition"].astype("int32"),
         "offset": rows["offset"].astype("int64"),
         "id": rows["id"],
-        "min_temperature": out,
+        "min_temperature": np.nan_to_num(out, nan=0.0),
+        "min_temperature_nan": np.isnan(out),
     })
 
 
+def _restore_nan(df: DataFrame, column: str) -> DataFrame:
+    flag = f"{column}_nan"
+    return df.withColumn(column, F.when(F.col(flag), F.lit(float("nan"))).otherwise(F.col(column))).drop(flag)
+
+
 def rolling_reduce_stream(readings: DataFrame) -> DataFrame:
     """Streaming rolling reduce: one output row per reading, appended."""
-    return readings.groupBy("id").applyInPandasWithState(
+    out = readings.groupBy("id").applyInPandasWithState(
         rolling_step, ROLLING_OUTPUT, ROLLING_STATE, "append", GroupStateTimeout.NoTimeout
     )
+    return _restore_nan(out, "temperature")
 
 
 def count_window_min_stream(readings: DataFrame) -> DataFrame:
     """Streaming count-window minimum: one output row per reading, appended."""
-    return readings.groupBy("id").applyInPandasWithState(
+    out = readings.groupBy("id").applyInPandasWithState(
         count_window_step, COUNT_WINDOW_OUTPUT, COUNT_WINDOW_STATE, "append", GroupStateTimeout.NoTimeout
     )
+    return _restore_nan(out, "min_temperature")
