@@ -66,3 +66,16 @@ def log_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def log_route_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records per cleaning outcome."""
     return logs.log_route_counts(_feed(spark, folder))
+
+
+# Reference SQL (DuckDB) ---------------------------------------------------------
+
+TOPIC_RECORDS_SQL = """SELECT DISTINCT "partition", "offset", ingest_time, value FROM app_log_feed"""
+
+LOG_SCRUB_SQL = """
+SELECT DISTINCT "partition", "offset", split_part(replace(value, '\\', ''), '&', 1) AS payload FROM app_log_feed
+"""
+
+LOG_PREFILTER_SQL = f"""
+SELECT * FROM ({LOG_SCRUB_SQL}) WHERE payload IS NOT NULL AND payload <> '' AND NOT starts_with(payload, '[')
+"""

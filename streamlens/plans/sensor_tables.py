@@ -122,3 +122,123 @@ def rolling_reduce(spark: SparkSession, folder: str) -> DataFrame:
 def count_window_min(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, minimum temperature of the last three readings after each reading."""
     return stateful.count_window_min(sensors.readings(_feed(spark, folder), distinct=False))
+
+
+# Reference SQL (DuckDB) ---------------------------------------------------------
+# Each statement reads the tables registered as views under their own names
+# and states the query's result independently of the Spark code, for tests.
+
+PARSED_SENSOR_RECORDS_SQL = r"""
+WITH records AS (
+    SELECT DISTINCT "partition", "offset", ingest_time, value FROM sensor_feed
+), fields AS (
+    SELECT "partition", "offset", ingest_time, value,
+           regexp_replace(string_split(value, ',')[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f1,
+           regexp_replace(string_split(value, ',')[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f2,
+           regexp_replace(string_split(value, ',')[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f3
+    FROM records
+), typed AS (
+    SELECT "partition", "offset", ingest_time, value, f1 AS id,
+           CASE WHEN regexp_full_match(f2, '[+-]?[0-9]+') THEN TRY_CAST(f2 AS BIGINT) END AS "timestamp",
+           CASE WHEN regexp_full_match(f3, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity')
+                THEN TRY_CAST(f3 AS DOUBLE) END AS temperature
+    FROM fields
+)
+SELECT *, coalesce(value IS NOT NULL AND "timestamp" IS NOT NULL AND temperature IS NOT NULL, false) AS ok
+FROM typed
+"""
+
+READINGS_SQL = f"""
+WITH parsed AS ({PARSED_SENSOR_RECORDS_SQL})
+SELECT "partition", "offset", ingest_time, id, "timestamp", temperature, make_timestamp("timestamp" * 1000000) AS event_time
+FROM parsed WHERE ok
+"""
+
+PARSE_READINGS_SQL = f"""
+SELECT "partition", "offset", id, "timestamp", temperature, event_time FROM ({READINGS_SQL})
+"""
+
+READING_REJECTS_SQL = f"""
+SELECT "partition", "offset", value FROM ({PARSED_SENSOR_RECORDS_SQL}) WHERE NOT ok
+"""
+
+THRESHOLD_SPLIT_SQL = f"""
+SELECT "partition", "offset", id, "timestamp", temperature,
+       CASE WHEN temperature > 30 AND NOT isnan(temperature) THEN 'high' ELSE 'low' END AS tag
+FROM ({READINGS_SQL})
+"""
+
+SELECT_HIGH_TAGS_SQL = f"SELECT * FROM ({THRESHOLD_SPLIT_SQL}) WHERE tag = 'high'"
+
+PROJECT_READINGS_SQL = f"""SELECT "partition", "offset", id, temperature FROM ({READINGS_SQL})"""
+
+STATUS_FEED_SQL = f"""
+SELECT "partition", "offset", id,
+       CASE WHEN tag = 'high' THEN temperature END AS temperature,
+       CASE WHEN tag = 'high' THEN 'warning' ELSE 'healthy' END AS status
+FROM ({THRESHOLD_SPLIT_SQL})
+"""
+
+UNION_STREAMS_SQL = f"""
+WITH tagged AS ({THRESHOLD_SPLIT_SQL})
+SELECT "partition", "offset", id, "timestamp", temperature FROM tagged WHERE tag = 'high'
+UNION ALL SELECT "partition", "offset", id, "timestamp", temperature FROM tagged WHERE tag = 'low'
+UNION ALL SELECT "partition", "offset", id, "timestamp", temperature FROM tagged
+UNION ALL SELECT "partition", "offset", id, "timestamp", temperature FROM tagged WHERE tag = 'high'
+"""
+
+
+def watermark_sql(delay_seconds: int) -> str:
+    """Readings with the greatest earlier event time, less the delay."""
+    return f"""
+SELECT *, max(event_time) OVER (ORDER BY ingest_time, "partition", "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+          - INTERVAL {int(delay_seconds)} SECOND AS watermark
+FROM ({READINGS_SQL})
+"""
+
+
+BOUNDED_WATERMARK_SQL = f"""SELECT "partition", "offset", id, event_time, watermark FROM ({watermark_sql(1)})"""
+ASCENDING_WATERMARK_SQL = f"""SELECT "partition", "offset", id, event_time, watermark FROM ({watermark_sql(0)})"""
+
+
+def sliding_min_sql(delay_seconds: int | None) -> str:
+    """Window minima; with a delay, readings miss windows closed by their watermark."""
+    source = READINGS_SQL if delay_seconds is None else watermark_sql(delay_seconds)
+    keep = "" if delay_seconds is None else (
+        "WHERE watermark IS NULL OR make_timestamp((window_start_s + 15) * 1000000) > watermark")
+    return f"""
+WITH slots AS (
+    SELECT r.*, ("timestamp" - ((("timestamp" % 5) + 5) % 5)) - k * 5 AS window_start_s
+    FROM ({source}) r, range(3) AS t(k)
+)
+SELECT id, make_timestamp(window_start_s * 1000000) AS window_start, make_timestamp((window_start_s + 15) * 1000000) AS window_end,
+       CASE WHEN bool_or(isnan(temperature)) THEN 'NaN'::DOUBLE ELSE min(temperature) END AS min_temperature
+FROM slots {keep}
+GROUP BY id, window_start_s
+"""
+
+
+SLIDING_MIN_SQL = sliding_min_sql(None)
+
+LATE_DATA_DROP_SQL = f"""
+WITH marked AS ({watermark_sql(1)}),
+counted AS (
+    SELECT "partition", "offset", id, event_time, watermark,
+           CAST((SELECT count(*) FROM range(3) AS t(k)
+                 WHERE watermark IS NOT NULL
+                   AND make_timestamp((("timestamp" - ((("timestamp" % 5) + 5) % 5)) - k * 5 + 15) * 1000000)
+                       <= watermark)
+                AS INTEGER) AS windows_missed
+    FROM marked
+)
+SELECT * FROM counted WHERE windows_missed > 0
+"""
+
+COUNT_WINDOW_MIN_SQL = f"""
+SELECT "partition", "offset", id,
+       CASE WHEN bool_or(isnan(temperature)) OVER w THEN 'NaN'::DOUBLE ELSE min(temperature) OVER w END
+           AS min_temperature
+FROM ({READINGS_SQL})
+WINDOW w AS (PARTITION BY id ORDER BY ingest_time, "partition", "offset" ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""

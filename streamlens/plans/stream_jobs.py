@@ -26,6 +26,7 @@ from pyspark.errors import AnalysisException
 
 from streamlens import catalog
 from streamlens.operators import logs, sensors, words
+from streamlens.plans import sensor_tables
 from streamlens.schemas import TOPIC_RECORD
 from streamlens.session import new_run_folder
 from streamlens.sinks import payloads
@@ -33,6 +34,13 @@ from streamlens.sinks.writers import print_partitions
 from streamlens.streaming import keyed_state, replay
 from streamlens.streaming.window_state import SlidingMinState
 
+# Reference SQL (DuckDB) for the final results of the streaming jobs: a
+# stream of every record, in arrival order, ends where the table forms do.
+SLIDING_MIN_STREAM_SQL = sensor_tables.sliding_min_sql(1)
+SLIDING_MIN_ASCENDING_SQL = sensor_tables.sliding_min_sql(0)
+COUNT_WINDOW_MIN_STREAM_SQL = sensor_tables.COUNT_WINDOW_MIN_SQL
+PRINTED_RECORDS_SQL = """SELECT DISTINCT "partition", "offset", value FROM app_log_feed"""
+
 LINE_SCHEMA = StructType([
     StructField("file", StringType()),
     StructField("line_no", IntegerType()),

@@ -51,3 +51,28 @@ def batch_word_count_job(spark: SparkSession, folder: str, print_counts: bool =
     if print_counts:
         print_partitions(counts, ["word", "count"])
     return counts
+
+
+# Reference SQL (DuckDB) ---------------------------------------------------------
+
+TOKENIZE_SQL = """
+WITH split_lines AS (
+    SELECT file, line_no, string_split(rtrim(line, ' '), ' ') AS tokens
+    FROM text_lines WHERE line = '' OR rtrim(line, ' ') <> ''
+)
+SELECT file, line_no, CAST(generate_subscripts(tokens, 1) AS INTEGER) AS position, unnest(tokens) AS token
+FROM split_lines
+"""
+
+WORD_COUNT_SQL = f"""SELECT token AS word, count(*) AS count FROM ({TOKENIZE_SQL}) GROUP BY token"""
+
+NON_EMPTY_WORD_COUNT_SQL = f"""SELECT * FROM ({WORD_COUNT_SQL}) WHERE word <> ''"""
+
+RUNNING_WORD_COUNT_SQL = f"""
+SELECT file, line_no, position, token AS word,
+       count(*) OVER (PARTITION BY token ORDER BY file, line_no, position
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
+FROM ({TOKENIZE_SQL}) WHERE token <> ''
+"""
+
+TEXT_LINES_SQL = "SELECT file, line_no, line FROM text_lines"
