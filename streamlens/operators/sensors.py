@@ -45,28 +45,33 @@ def parse_columns(value: Column) -> dict[str, Column]:
     }
 
 
-def parse_attempts(records: DataFrame) -> DataFrame:
-    """Every record with its parsed fields and an ``ok`` flag (no de-duplication).
+RECORD_COLUMNS = ("partition", "offset", "ingest_time", "value")
 
-    The parse is evaluated once per row even though filters on ``ok`` and
-    the parsed columns both read it.
+
+def parse_attempts(records: DataFrame, keep: tuple[str, ...] = RECORD_COLUMNS) -> DataFrame:
+    """Records with their parsed fields and an ``ok`` flag (no de-duplication).
+
+    ``keep`` names the record columns to carry along; the scan reads only
+    those and ``value``. The parse is evaluated once per row even though
+    filters on ``ok`` and the parsed columns both read it.
     """
     parsed = parse_columns(F.col("value"))
     return evaluate_once(records.select(
-        "partition", "offset", "ingest_time", "value",
-        *[expr.alias(name) for name, expr in parsed.items()],
+        *keep, *[expr.alias(name) for name, expr in parsed.items()],
     ))
 
 
-def readings(records: DataFrame, distinct: bool = True) -> DataFrame:
-    """Parsed readings with their arrival columns.
+def readings(records: DataFrame, distinct: bool = True,
+             keep: tuple[str, ...] = ("partition", "offset", "ingest_time")) -> DataFrame:
+    """Parsed readings with the record columns in ``keep``.
 
-    Columns: partition, offset, ingest_time, id, timestamp, temperature,
-    event_time. Parsing happens before de-duplication so that only the
-    parsed columns are shuffled. With ``distinct=False`` copies of a record
-    are kept, for callers that drop them inside their own sort.
+    Columns: ``keep`` (by default partition, offset, ingest_time), then id,
+    timestamp, temperature, event_time. Parsing happens before
+    de-duplication so that only the parsed columns are shuffled. With
+    ``distinct=False`` copies of a record are kept, for callers that drop
+    them inside their own sort or are not affected by them.
     """
-    parsed = parse_attempts(records).where("ok").drop("ok", "value")
+    parsed = parse_attempts(records, keep).where("ok").drop("ok")
     return distinct_records(parsed) if distinct else parsed
 
 

@@ -81,7 +81,7 @@ def latest_value_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_min(spark: SparkSession, folder: str) -> DataFrame:
     """Minimum temperature per sensor in 15 s windows sliding by 5 s, all readings counted."""
-    return windows.sliding_min(sensors.readings(_feed(spark, folder), distinct=False))
+    return windows.sliding_min(sensors.readings(_feed(spark, folder), distinct=False, keep=()))
 
 
 def watermarked(spark: SparkSession, folder: str, delay_seconds: int = 1) -> DataFrame:

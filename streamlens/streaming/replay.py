@@ -10,6 +10,8 @@ one file per trigger then sees the feed in micro-batches in arrival order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,27 +21,31 @@ from streamlens.schemas import ARRIVAL_ORDER, TOPIC_RECORD
 from streamlens.sources.topics import distinct_records
 
 
-def land_records(records: DataFrame, folder: str, slices: int = 4) -> int:
-    """Write distinct topic records into ``folder`` as ``slices`` arrival-ordered files.
+ROWS_PER_SLICE = 2_000_000
+
+
+def land_records(records: DataFrame, folder: str, slices: int = 4,
+                 rows_per_slice: int = ROWS_PER_SLICE) -> int:
+    """Write distinct topic records into ``folder`` as arrival-ordered files.
 
-    Returns the number of files written. Slice bounds are approximate
-    quantiles of ingest time, so slices hold similar numbers of records.
+    At least ``slices`` files, more when a slice would exceed
+    ``rows_per_slice`` rows. Slice bounds are approximate quantiles of
+    ingest time, so slices hold similar numbers of records. The distinct
+    records are staged once, partitioned by slice, next to ``folder``; each
+    slice is then written as one sorted file, one after another, so that
+    file times follow arrival order. Returns the number of slices.
     """
     distinct = distinct_records(records).select(*TOPIC_RECORD.fieldNames())
-    bounds = scan.chunk_bounds(distinct, scan.time_micros("ingest_time"),
-                               rows_per_chunk=max(1, -(-distinct.count() // max(1, slices))))
-    edges = [None, *bounds, None]
-    written = 0
-    t = scan.time_micros("ingest_time")
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        part = distinct
-        if lo is not None:
-            part = part.where(t >= F.lit(lo))
-        if hi is not None:
-            part = part.where(t < F.lit(hi))
+    total = distinct.count()
+    per_slice = max(1, min(rows_per_slice, -(-total // max(1, slices))))
+    sliced, n_slices = scan.with_chunks(distinct, scan.time_micros("ingest_time"), per_slice)
+    staging = f"{folder.rstrip('/')}-staging-{uuid.uuid4().hex[:8]}"
+    sliced.write.partitionBy(scan.CHUNK).mode("errorifexists").parquet(staging)
+    spark = records.sparkSession
+    for k in range(n_slices):
+        part = spark.read.parquet(staging).where(F.col(scan.CHUNK) == k).select(*TOPIC_RECORD.fieldNames())
         part.coalesce(1).sortWithinPartitions(*ARRIVAL_ORDER).write.mode("append").parquet(folder)
-        written += 1
-    return written
+    return n_slices
 
 
 def land_lines(lines: DataFrame, folder: str, slices: int = 4) -> None:
