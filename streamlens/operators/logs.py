@@ -128,19 +128,22 @@ def web_segments(line: Column) -> dict[str, Column]:
     there to the next ``=`` or the end. Keys are case-sensitive; an empty
     key is kept.
     """
-    segments = F.split(line, r"\|", -1)
+    # Whole-line patterns instead of one lambda call per segment. A segment
+    # is invalid exactly when it is some non-'=' text followed by nothing but
+    # '=' characters; every valid segment yields one key and one value.
     return {
-        "_keys": F.transform(segments, lambda s: F.substring_index(s, "=", 1)),
-        "_values": F.transform(segments, lambda s: F.split_part(s, F.lit("="), F.lit(2))),
-        "_pairs_ok": F.forall(segments, lambda s: s.rlike("=[^=]")),
+        "_keys": F.regexp_extract_all(line, F.lit(r"(?:\A|\|)([^=|]*)="), F.lit(1)),
+        "_values": F.regexp_extract_all(line, F.lit(r"(?:\A|\|)[^=|]*=([^=|]*)"), F.lit(1)),
+        "_pairs_ok": ~line.rlike(r"(?:\A|\|)[^=|]*=*(?:\||\z)"),
     }
 
 
 def last_wins_map(keys: Column, values: Column) -> Column:
     """A map from parallel key and value arrays where a later repeat of a key wins.
 
-    ``keys`` and ``values`` should be plain columns (already evaluated):
-    they are read once per element.
+    Lines rarely repeat a key, so the element-wise filter only runs for
+    those that do. ``keys`` and ``values`` should be plain columns (already
+    evaluated): they are read once per element.
     """
     n = F.size(keys)
 
@@ -148,10 +151,11 @@ def last_wins_map(keys: Column, values: Column) -> Column:
         # The last occurrence of the key at i is at n - (its first position in the reversed keys).
         return (n - F.array_position(F.reverse(keys), F.get(keys, i))) == i
 
-    return F.map_from_arrays(
+    deduplicated = F.map_from_arrays(
         F.filter(keys, lambda k, i: is_last(i)),
         F.filter(values, lambda v, i: is_last(i)),
     )
+    return F.when(F.size(F.array_distinct(keys)) == n, F.map_from_arrays(keys, values)).otherwise(deduplicated)
 
 
 def _web_page_columns(attrs: Column) -> tuple[list[Column], Column]:

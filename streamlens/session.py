@@ -47,16 +47,23 @@ def build_session(master: str | None = None, app_name: str = "streamlens",
 
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for streaming state and written intermediate tables.
 
-    Raises when it is unset and ``required`` is true: streaming state and
-    written intermediate tables must live where every executor can reach.
+    The folder named by ``spark.checkpoint.dir``; when the session names
+    none, its default streaming checkpoint location, then its warehouse
+    folder, both of which a cluster keeps on shared storage. With
+    ``required=False`` only ``spark.checkpoint.dir`` is consulted.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and required:
+        root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+        if not root:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+            root = f"{warehouse.rstrip('/')}/_streamlens" if warehouse else None
     if not root and required:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; streaming state and intermediate "
