@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamlens import catalog
 from streamlens.operators import sensors, stateful, windows
-from streamlens.sinks import payloads
+from streamlens.session import new_run_folder
+from streamlens.sinks import payloads, writers
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,10 +53,18 @@ def union_streams(spark: SparkSession, folder: str) -> DataFrame:
     return sensors.union_streams(sensors.threshold_split(_feed(spark, folder)))
 
 
-def union_to_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages for the outbound topic: one per row of the union, no key."""
+def union_to_topic(spark: SparkSession, folder: str, publish: bool = True) -> DataFrame:
+    """Messages for the outbound topic: one per row of the union, no key.
+
+    With ``publish`` they are also written to a folder standing in for the
+    topic, under a fresh run folder; with a broker, pass the same messages to
+    :func:`streamlens.sinks.writers.write_topic`.
+    """
     union = sensors.union_streams(sensors.threshold_split(_feed(spark, folder)))
-    return payloads.topic_messages(sensors.render_readings(union))
+    messages = payloads.topic_messages(sensors.render_readings(union))
+    if publish:
+        writers.write_folder_topic(messages, f"{new_run_folder(spark, 'topics')}/{payloads.OUTBOUND_TOPIC}")
+    return messages
 
 
 def status_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,20 +72,43 @@ def status_feed(spark: SparkSession, folder: str) -> DataFrame:
     return sensors.status_feed(sensors.threshold_split(_feed(spark, folder)))
 
 
-def document_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Search documents, one per reading, for index ``sensor``."""
-    return payloads.reading_documents(sensors.parse_readings(_feed(spark, folder)))
+def document_sink(spark: SparkSession, folder: str, index: bool = True) -> DataFrame:
+    """Search documents, one per reading, for index ``sensor``.
+
+    With ``index`` they are also written into a folder-backed index under a
+    fresh run folder; a search cluster takes them through
+    :func:`streamlens.sinks.writers.write_documents`.
+    """
+    documents = payloads.reading_documents(sensors.parse_readings(_feed(spark, folder)))
+    if index:
+        writers.write_folder_index(documents, new_run_folder(spark, "indexes"))
+    return documents
+
+
+def latest_value_sink(spark: SparkSession, folder: str, write: bool = True) -> DataFrame:
+    """Each sensor's last-arrived temperature, as hash fields.
 
+    With ``write`` the fields are also set in a table-backed hash under a
+    fresh run folder; a key-value server takes them through
+    :func:`streamlens.sinks.writers.write_hash_fields`.
+    """
+    fields = payloads.latest_values(sensors.readings(_feed(spark, folder), distinct=False))
+    if write:
+        writers.write_table_hash(fields, f"{new_run_folder(spark, 'hashes')}/{payloads.HASH_NAME}")
+    return fields
 
-def latest_value_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Each sensor's last-arrived temperature, as hash fields."""
-    return payloads.latest_values(sensors.readings(_feed(spark, folder), distinct=False))
 
+def latest_value_merge(spark: SparkSession, folder: str, write: bool = True) -> DataFrame:
+    """The hash after upserting the feed's latest temperatures into the prior one.
 
-def latest_value_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The hash after upserting the feed's latest temperatures into the prior one."""
+    With ``write`` the merged hash replaces a table-backed copy of the prior
+    hash under a fresh run folder.
+    """
     updates = payloads.latest_values(sensors.readings(_feed(spark, folder), distinct=False))
-    return payloads.merge_hash(catalog.sensor_temp_prior(spark, folder), updates)
+    merged = payloads.merge_hash(catalog.sensor_temp_prior(spark, folder), updates)
+    if write:
+        writers.write_table_hash(merged, f"{new_run_folder(spark, 'hashes')}/{payloads.HASH_NAME}")
+    return merged
 
 
 def sliding_min(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,9 +141,12 @@ def late_data_drop(spark: SparkSession, folder: str) -> DataFrame:
     return windows.late_readings(watermarked(spark, folder, 1))
 
 
-def print_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Printed tuple lines of the emitted window minima."""
-    return payloads.print_lines(sliding_min_closing(spark, folder, 1))
+def print_sink(spark: SparkSession, folder: str, print_out: bool = True) -> DataFrame:
+    """Printed tuple lines of the emitted window minima, printed on the executors."""
+    lines = payloads.print_lines(sliding_min_closing(spark, folder, 1))
+    if print_out:
+        writers.print_partitions(lines, ["line"])
+    return lines
 
 
 def rolling_reduce(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Record layouts and the log route table, as data.
 
 The column names, their order, the int columns and the route codes are the
-contract of the app-log tables; downstream consumers read them by name, so
+layout of the app-log tables; downstream consumers read them by name, so
 the spellings (including ``deveice_token`` and ``Type``) are kept as the
 producers emit them.
 """

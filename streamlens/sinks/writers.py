@@ -38,6 +38,24 @@ def print_partitions(df: DataFrame, columns: list[str] | None = None) -> None:
     df.select(*cols).foreachPartition(_print)
 
 
+def write_table_hash(fields: DataFrame, folder: str) -> None:
+    """Set hash fields in a hash kept as a table: one row per field, replaced whole.
+
+    Writing the same fields again leaves the table unchanged.
+    """
+    fields.select("sensor_id", "temperature").write.mode("overwrite").parquet(folder)
+
+
+def write_folder_index(documents: DataFrame, folder: str) -> None:
+    """Index documents into a folder of JSON files, one folder per index."""
+    documents.select("index", "doc_type", "source").write.mode("append").partitionBy("index").json(folder)
+
+
+def write_folder_topic(messages: DataFrame, folder: str) -> None:
+    """Publish messages into a folder standing in for a topic, one text line each."""
+    messages.select("value").write.mode("append").text(folder)
+
+
 def write_topic(messages: DataFrame, servers: str, topic: str) -> None:
     """Publish a ``value`` column to a Kafka topic, without keys.
 

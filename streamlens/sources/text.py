@@ -1,13 +1,13 @@
 """Folders of text files, one row per line.
 
 Files are written with Spark's text writer, one folder per source file
-(``file=<path>``), and read back whole, so that line numbers come from the
-position of each line in its file rather than from the order of splits.
+(``file=<path>``), and read back by splits with line numbers restored from
+each line's position in its file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -32,13 +32,25 @@ def write_text_folder(lines: DataFrame, folder: str) -> None:
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder written by :func:`write_text_folder` as ``(file, line_no, line)``.
 
-    Each file is read whole and split on newlines; the final newline of a
-    file ends its last line rather than starting an empty one.
+    Lines end at ``\\n`` only, so carriage returns and other characters stay
+    in the text. Large files are read in splits, and a line's number is its
+    position within its split plus the lines in the file's earlier splits:
+    a window per split (bounded by the split size), then a running total
+    over a file's splits (one row per split).
     """
-    whole = spark.read.text(folder, wholetext=True)
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return (
-        whole.where(F.col("value") != "")
-        .select("file", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-        .select("file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    raw = spark.read.text(folder, lineSep="\n").select(
+        "file",
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        # Rows of a split are read in file order; this id keeps that order.
+        F.monotonically_increasing_id().alias("_read_order"),
+    )
+    in_split = raw.withColumn(
+        "_in_split", F.row_number().over(Window.partitionBy("file", "_split").orderBy("_read_order"))
+    )
+    per_split = in_split.groupBy("file", "_split").agg(F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_split.select("file", "_split", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    return in_split.join(before, on=["file", "_split"]).select(
+        "file", (F.col("_before") + F.col("_in_split")).cast("int").alias("line_no"), "line"
     )

@@ -71,6 +71,27 @@ def test_text_folder_round_trip(spark, case):
     assert got == {(r["file"], r["line_no"]): r["line"] for r in lines}
 
 
+def test_text_folder_round_trip_over_many_splits(spark):
+    from streamlens.session import new_run_folder
+    from streamlens.sources.text import read_text_folder, write_text_folder
+
+    # Made-up files: one spanning many splits, one with empty and odd lines.
+    rows = [("big/one.txt", i + 1, f"line {i} " + "x" * (i % 70)) for i in range(4000)]
+    rows += [("small.txt", 1, ""), ("small.txt", 2, "\r carriage"), ("small.txt", 3, "  "), ("small.txt", 4, "")]
+    lines = spark.createDataFrame(rows, "file string, line_no int, line string")
+    folder = new_run_folder(spark, "split-test")
+    write_text_folder(lines, folder)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        back = read_text_folder(spark, folder)
+        assert back.rdd.getNumPartitions() >= 1
+        got = {(r["file"], r["line_no"]): r["line"] for r in rows_of(back)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == {(f, n): line for f, n, line in rows}
+
+
 def test_batch_job_equals_word_count(spark, case):
     folder, _ = case
     job = {r["word"]: r["count"] for r in rows_of(word_tables.batch_word_count_job(spark, folder, print_counts=False))}
