@@ -8,9 +8,11 @@ ideographic spaces do not split; case, punctuation and Unicode are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.operators import scan
+
 # Line order: file in binary string order, then line number.
 LINE_ORDER = ("file", "line_no")
 
@@ -40,23 +42,29 @@ def word_count(lines: DataFrame) -> DataFrame:
     return count_tokens(tokenize(lines))
 
 
-def running_word_count(lines: DataFrame) -> DataFrame:
+def running_word_count(lines: DataFrame, ranges: int | None = None) -> DataFrame:
     """For each non-empty token occurrence in line order, the count so far.
 
-    Two levels keep a frequent word from landing in one task: counts within
-    each ``(word, file)`` first, then, per word, a running total over its
-    per-file counts, which has one row per file that holds the word. The
-    per-file totals are joined back on ``(word, file)``, which is how the
-    token side is already partitioned.
+    Tokens are range-partitioned on ``(word, file, line_no, position)``:
+    Spark samples the keys and picks bounds so that ranges hold similar
+    numbers of tokens, which splits a frequent word over many ranges. Each
+    range is a contiguous stretch of one or more words' occurrences, so
+    counts are taken within ``(word, range)`` and carried over a word's
+    earlier ranges, one row per range it spans. ``ranges`` defaults to the
+    session's shuffle partitions.
     """
+    order = ["file", "line_no", "position"]
     tokens = tokenize(lines, drop_empty=True).withColumnRenamed("token", "word")
-    in_file = Window.partitionBy("word", "file").orderBy("line_no", "position")
-    local = tokens.withColumn("_in_file", F.row_number().over(in_file))
-    per_file = local.groupBy("word", "file").agg(F.count(F.lit(1)).alias("_file_count"))
-    earlier_files = Window.partitionBy("word").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_file.select(
-        "word", "file", F.coalesce(F.sum("_file_count").over(earlier_files), F.lit(0)).alias("_before")
+    n = ranges or int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = tokens.repartitionByRange(n, "word", *order).withColumn(scan.CHUNK, F.spark_partition_id())
+    local = ranged.withColumn("_in_range", F.row_number().over(scan.chunk_window(["word"], order)))
+    carried = scan.carry_from_earlier_chunks(
+        local, ["word"],
+        chunk_totals={"_range_count": F.count(F.lit(1))},
+        carries={"_before": (F.sum("_range_count").over(scan.earlier(["word"])), "bigint")},
+        n_chunks=n,
     )
-    return local.join(before, on=["word", "file"], how="inner").select(
-        "file", "line_no", "position", "word", (F.col("_before") + F.col("_in_file")).alias("count")
+    return carried.select(
+        "file", "line_no", "position", "word",
+        (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_in_range")).alias("count"),
     )

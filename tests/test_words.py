@@ -42,10 +42,12 @@ def test_word_count(spark, case):
     assert got == dict(Counter(expected_tokens(lines).values()))
 
 
-def test_running_word_count(spark, case):
+@pytest.mark.parametrize("ranges", [None, 37])
+def test_running_word_count(spark, case, ranges):
     folder, lines = case
+    table = spark.read.parquet(f"{folder}/text_lines.parquet")
     got = {(r["file"], r["line_no"], r["position"]): (r["word"], r["count"])
-           for r in rows_of(word_tables.running_word_count(spark, folder))}
+           for r in rows_of(words.running_word_count(table, ranges))}
     seen, want = Counter(), {}
     for key in sorted(expected_tokens(lines), key=lambda k: (k[0].encode(), k[1], k[2])):
         tok = expected_tokens_cache(lines)[key]
