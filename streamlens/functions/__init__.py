@@ -8,9 +8,11 @@ from streamlens.functions.text import (
     strict_decimal,
     strict_int,
     strict_long,
+    with_double_text,
 )
 
 __all__ = [
+    "with_double_text",
     "CONTROL_AND_SPACE",
     "double_text",
     "java_trim",

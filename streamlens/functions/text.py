@@ -9,9 +9,11 @@ Catalyst may evaluate the cast before the guard.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.functions.stages import evaluate_once
+
 # Characters U+0000 to U+0020: what a JVM-style trim() removes at both ends.
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
@@ -63,13 +65,94 @@ def strict_decimal(c: Column | str) -> Column:
     return F.when(c.rlike(_DECIMAL_TEXT), c.try_cast("double"))
 
 
-def double_text(c: Column | str) -> Column:
-    """Render a double as the JVM does: ``30.0``, ``1.0E7``, ``1.0E-4``, ``NaN``.
+def _jvm_layout(candidate: Column, magnitude: Column) -> Column:
+    """The JVM's layout of a ``%e`` text: plain for 0.001 <= |x| < 10^7, else ``d.dddE<n>``.
+
+    The candidate has at most 17 significant digits, so the decimal cast of
+    the plain form is exact.
+    """
+    mantissa = F.regexp_replace(F.substring_index(candidate, "e", 1), r"(\.[0-9]*?)0+$", "$1")
+    mantissa = F.when(F.instr(mantissa, ".") == 0, F.concat(mantissa, F.lit(".0"))).otherwise(
+        F.regexp_replace(mantissa, r"\.$", ".0")
+    )
+    exponent = F.substring_index(candidate, "e", -1).try_cast("int")
+    scientific = F.concat(mantissa, F.lit("E"), exponent.cast("string"))
+    plain = F.regexp_replace(candidate.try_cast("decimal(38,20)").cast("string"), "0+$", "")
+    plain = F.regexp_replace(plain, r"\.$", ".0")
+    return F.when((magnitude >= 1e-3) & (magnitude < 1e7), plain).otherwise(scientific)
+
+
+# Smallest positive normal double; below it the JVM's digits are least reliable.
+_MIN_NORMAL = 2.2250738585072014e-308
+
 
-    Plain notation with at least one fractional digit for magnitudes in
-    [0.001, 10^7), scientific notation otherwise.
+def _worth_shortening(x: Column, digits: Column) -> Column:
+    """Finite non-zero values whose JVM text may carry more digits than needed."""
+    # Spark orders NaN above infinity, so the first test keeps finite values only.
+    finite = (F.abs(x) < F.lit(float("inf"))) & (x != 0)
+    return finite & ((digits >= 16) | (F.abs(x) < F.lit(_MIN_NORMAL)))
+
+
+def _scientific(x: Column, significant: Column) -> Column:
+    """``x`` rounded to ``significant`` digits (1 to 17) in the JVM's ``%e`` form."""
+    pattern = F.concat(F.lit("%."), (significant - 1).cast("string"), F.lit("e"))
+    return F.call_function("format_string", pattern, x)
+
+
+def double_text(c: Column | str) -> Column:
+    """Render a double as the shortest text that reads back as the same value.
+
+    ``30.0``, ``1.0E7``, ``1.0E-4``, ``NaN``, ``Infinity``: plain notation with
+    at least one fractional digit for magnitudes in [0.001, 10^7), scientific
+    notation otherwise. The JVM's own text is used when no shorter digit
+    string reads back; older JVMs sometimes emit one or two digits more than
+    needed when the text has 16 or more significant digits or the value is
+    subnormal, so for those one and two fewer digits are tried as well. A
+    value exactly halfway between two such shorter texts takes the upper one.
+    """
+    x = _col(c)
+    jvm = x.cast("string")
+    mantissa = F.regexp_replace(F.substring_index(jvm, "E", 1), r"[-.]", "")
+    count = F.length(F.regexp_replace(F.regexp_replace(mantissa, "^0+", ""), "0+$", ""))
+    best = jvm
+    for fewer in (1, 2):
+        precision = count - fewer
+        candidate = _scientific(x, precision)
+        reads_back = _worth_shortening(x, count) & (precision >= 1) & (candidate.try_cast("double") == x)
+        best = F.when(reads_back, _jvm_layout(candidate, F.abs(x))).otherwise(best)
+    return best
+
+
+def with_double_text(df: DataFrame, source: str, name: str) -> DataFrame:
+    """Add ``name``: :func:`double_text` of column ``source``, for many rows.
+
+    The same text as :func:`double_text`, computed in stages so that the
+    JVM text, the shorter candidates and the choice between them are each
+    evaluated once per row, and candidates only for texts of 16 or more
+    significant digits.
     """
-    return _col(c).cast("string")
+    x = F.col(source)
+    jvm = x.cast("string")
+    mantissa = F.regexp_replace(F.substring_index(jvm, "E", 1), r"[-.]", "")
+    count = F.length(F.regexp_replace(F.regexp_replace(mantissa, "^0+", ""), "0+$", ""))
+    first = evaluate_once(df.select("*", jvm.alias("_jvm_text"), count.alias("_jvm_digits")))
+    long_text = _worth_shortening(x, F.col("_jvm_digits"))
+    second = evaluate_once(first.select(
+        "*", F.when(long_text, _scientific(x, F.col("_jvm_digits") - 1)).alias("_fewer_1"),
+    ))
+    # Two fewer digits can only read back when one fewer does.
+    one_fewer_ok = F.col("_fewer_1").try_cast("double") == x
+    third_input = evaluate_once(second.select(
+        "*", F.when(one_fewer_ok, _scientific(x, F.col("_jvm_digits") - 2)).alias("_fewer_2"),
+    ))
+    chosen = (
+        F.when(F.col("_fewer_2").try_cast("double") == x, F.col("_fewer_2"))
+        .when(one_fewer_ok, F.col("_fewer_1"))
+    )
+    third = evaluate_once(third_input.select("*", chosen.alias("_shorter")))
+    shorter = F.col("_shorter")
+    text = F.when(shorter.isNull(), F.col("_jvm_text")).otherwise(_jvm_layout(shorter, F.abs(x)))
+    return third.select(*[F.col(f"`{c}`") for c in df.columns], text.alias(name))
 
 
 def nan_aware_min(c: Column | str) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions import strict_int
-from streamlens.operators.stages import evaluate_once
+from streamlens.functions.stages import evaluate_once
 from streamlens.schemas import (
     CLIENT_FIELDS,
     CLIENT_INTS,

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.functions import double_text, java_trim, strict_decimal, strict_long
-from streamlens.operators.stages import evaluate_once
+from streamlens.functions import java_trim, strict_decimal, strict_long, with_double_text
+from streamlens.functions.stages import evaluate_once
 from streamlens.sources.topics import distinct_records
 
 # Largest epoch-second magnitude whose microseconds fit a 64-bit timestamp.
@@ -119,17 +119,18 @@ def project_readings(readings_df: DataFrame) -> DataFrame:
     return readings_df.select("partition", "offset", "id", "temperature")
 
 
-def render_message(readings_df: DataFrame) -> Column:
+def render_message(temperature_text: Column) -> Column:
     """``SensorReading(id,timestamp,temperature)`` with no spaces added."""
     return F.concat(
         F.lit("SensorReading("), F.col("id"), F.lit(","), F.col("timestamp").cast("string"),
-        F.lit(","), double_text("temperature"), F.lit(")"),
+        F.lit(","), temperature_text, F.lit(")"),
     )
 
 
 def render_readings(readings_df: DataFrame) -> DataFrame:
     """Outbound message text per reading."""
-    return readings_df.select("partition", "offset", render_message(readings_df).alias("message"))
+    texted = with_double_text(readings_df, "temperature", "_temperature_text")
+    return texted.select("partition", "offset", render_message(F.col("_temperature_text")).alias("message"))
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
