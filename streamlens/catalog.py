@@ -16,10 +16,13 @@ def spread(df: DataFrame) -> DataFrame:
     row group is read by a single task. Large inputs have many splits and
     pass through unchanged; only small ones pay for a round-robin shuffle.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the scan as it is.
+        return df
+    return df.repartition(parallelism) if splits < parallelism else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
