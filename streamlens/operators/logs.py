@@ -81,19 +81,21 @@ def _member_names_normalized(payload: Column) -> Column:
 
 
 def envelope_list(payload: Column) -> Column:
-    """The payload parsed inside brackets as a list of envelopes.
+    """The payload parsed as the first item of a list ending in an empty object.
 
-    Trailing text, a second value or a non-object then fail the parse or
-    give a list whose length is not one. A JSON string member gives its
+    ``[payload,{}]`` has exactly two items when the payload is one JSON
+    object. Trailing text fails the parse; a second value adds an item; a
+    payload that closes the list early (``{}],[{}``) leaves one item, since
+    text after a complete list is not read. A JSON string member gives its
     text, any other value its JSON text.
     """
-    wrapped = F.concat(F.lit("["), _member_names_normalized(payload), F.lit("]"))
+    wrapped = F.concat(F.lit("["), _member_names_normalized(payload), F.lit(",{}]"))
     return F.from_json(wrapped, _ENVELOPE_LIST_SCHEMA, _JSON_OPTIONS)
 
 
 def single_envelope(parsed: Column) -> Column:
-    """The envelope when the parsed list holds exactly one object, else null."""
-    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    """The envelope when the payload was exactly one object, else null."""
+    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
 
 
 def route_of(log_type_code: Column, source_code: Column) -> Column:

@@ -145,6 +145,8 @@ CASES = [
     ('{"logType":"9","logType":"2","source":"1","line":"%s"}' % CL, "client"),
     (envelope('"1"', '"1"', HB, extra=',"sdk":{"v":1},"ip":"10.0.0.1"'), "heartbeat"),
     ("{'logType':'1'}", "bad_json"), ('{"logType":NaN}', "bad_json"),
+    ('{"logType":"1"}],[{"logType":"2"}', "bad_json"), ('{"logType":"1"},{"logType":"2"}', "bad_json"),
+    ('  {"logType":"2","source":"1","line":"%s"}  ' % CL, "client"),
 ]
 
 
