@@ -2,10 +2,12 @@
 
 Each job has two layers:
 
-- a ``run_*`` function that streams from a landing folder (or any source
-  of topic records) with a checkpoint, processes everything available and
-  stops. Running it again with the same checkpoint resumes from the saved
-  progress, without losing or repeating output.
+- a ``run_*`` function that streams from a landing folder, or from any
+  streaming DataFrame of topic records such as a live topic read with
+  :func:`streamlens.sources.read_topic`, with a checkpoint, processes
+  everything available and stops. Running it again with the same
+  checkpoint resumes from the saved progress, without losing or repeating
+  output.
 - a ``(spark, folder)`` function that replays a landed table through it in
   a fresh run folder under the session's checkpoint root, and returns the
   final result as a table.
@@ -84,8 +86,16 @@ def _replayed(spark: SparkSession, records: DataFrame, name: str) -> tuple[str,
     return run, landing
 
 
-def _records_stream(spark: SparkSession, landing: str) -> DataFrame:
-    return replay.stream_folder(spark, landing, TOPIC_RECORD)
+def _records_stream(spark: SparkSession, source) -> DataFrame:
+    """Topic records as a stream: ``source`` is a landing folder or a streaming DataFrame.
+
+    A streaming DataFrame with the topic-record columns, such as
+    :func:`streamlens.sources.read_topic` gives for a live topic, is used as
+    it is.
+    """
+    if isinstance(source, DataFrame):
+        return source
+    return replay.stream_folder(spark, source, TOPIC_RECORD)
 
 
 # Sliding minimum --------------------------------------------------------
