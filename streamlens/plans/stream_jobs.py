@@ -27,7 +27,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from streamlens import catalog
-from streamlens.operators import logs, sensors, words
+from streamlens.operators import logs, sensors, windows, words
 from streamlens.plans import sensor_tables
 from streamlens.schemas import TOPIC_RECORD
 from streamlens.session import new_run_folder
@@ -112,6 +112,22 @@ def run_sliding_min(spark: SparkSession, landing: str, run: str, delay: int = 1)
     return state.final()
 
 
+def run_sliding_min_spark_watermark(spark: SparkSession, source, run: str, delay: int = 1) -> DataFrame:
+    """The sliding minimum with Spark's per-batch watermark, appended to a Parquet sink.
+
+    Windows still open when the input ends stay in the state store and are
+    not emitted, as append mode promises.
+    """
+    readings = sensors.readings(_records_stream(spark, source), distinct=False, keep=())
+    out = f"{run}/out"
+    minima = windows.sliding_min_spark_watermark(readings, delay_seconds=delay)
+    with state_partitions(spark):
+        writer = minima.writeStream.format("parquet").option("path", out).outputMode("append")
+        replay.run_available(writer, f"{run}/checkpoint")
+    schema = "id string, window_start timestamp, window_end timestamp, min_temperature double"
+    return spark.read.schema(schema).parquet(out)
+
+
 def sliding_min_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming sliding minimum with a one second disorder bound."""
     run, landing = _replayed(spark, catalog.sensor_feed(spark, folder), "sliding-min")

@@ -68,6 +68,11 @@ def test_late_readings_over_micro_batches(spark):
     want = {("a", 90): 20.0, ("a", 95): 5.0, ("a", 100): 5.0, ("a", 105): 25.0,
             ("z", 990): 0.0, ("z", 995): 0.0, ("z", 1000): 0.0}
     assert got == want
+    native_run = new_run_folder(spark, "late-native")
+    native = {(r["id"], r["window_start"] // 1_000_000): r["min_temperature"]
+              for r in rows_of(stream_jobs.run_sliding_min_spark_watermark(spark, landing, native_run, delay=1))}
+    # Spark's watermark moves per micro-batch; windows of z never close, so append mode holds them back.
+    assert native == {("a", 90): 20.0, ("a", 95): 5.0, ("a", 100): 5.0, ("a", 105): 25.0}
     everything = feed_of(spark, [v for values in batches for v in values])
     marked = windows.with_watermark_column(sensors.readings(everything, distinct=False), 1)
     late = {r["offset"]: r["windows_missed"] for r in rows_of(windows.late_readings(marked))}
