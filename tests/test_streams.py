@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from streamlens import catalog
 from streamlens.plans import log_tables, sensor_tables, stream_jobs, word_tables
+from streamlens.schemas import TOPIC_RECORD
 from streamlens.session import checkpoint_root
 from streamlens.streaming import replay
 
@@ -99,6 +100,14 @@ def test_log_clean_job_tables(spark, folder):
     assert got_counts == counts
 
 
+def test_jobs_take_a_stream_as_source(spark, folder):
+    run = run_folder(spark, "stream-source")
+    replay.land_records(catalog.app_log_feed(spark, folder), f"{run}/landing", 2)
+    source = spark.readStream.schema(TOPIC_RECORD).parquet(f"{run}/landing")
+    out = stream_jobs.run_log_clean(spark, source, run)
+    assert out["outcomes"].count() == log_tables.topic_source(spark, folder).count()
+
+
 def test_topic_print_job(spark, folder):
     got = rows_of(stream_jobs.topic_print_job(spark, folder))
     want = rows_of(log_tables.topic_source(spark, folder).select("partition", "offset", "value"))
