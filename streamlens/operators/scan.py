@@ -41,14 +41,16 @@ def time_micros(c: Column | str) -> Column:
     return F.unix_micros(c).cast("double")
 
 
-def chunk_bounds(df: DataFrame, order_value: Column, rows_per_chunk: int) -> list[float]:
+def chunk_bounds(df: DataFrame, order_value: Column, rows_per_chunk: int,
+                 total: int | None = None) -> list[float]:
     """Inner chunk bounds over ``order_value``: approximate quantiles.
 
-    Two light passes over one column: a count, then (only when more than one
-    chunk is needed) the quantiles. The driver receives at most one number
-    per chunk.
+    Two light passes over one column: a count (skipped when ``total`` is
+    given), then, only when more than one chunk is needed, the quantiles.
+    The driver receives at most one number per chunk.
     """
-    total = df.count()
+    if total is None:
+        total = df.count()
     chunks = max(1, math.ceil(total / max(1, rows_per_chunk)))
     if chunks == 1:
         return []
@@ -60,14 +62,14 @@ def chunk_bounds(df: DataFrame, order_value: Column, rows_per_chunk: int) -> lis
 
 
 def with_chunks(df: DataFrame, order_value: Column, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                bounds: list[float] | None = None) -> tuple[DataFrame, int]:
+                bounds: list[float] | None = None, total: int | None = None) -> tuple[DataFrame, int]:
     """Add ``_chunk``: the index of the arrival range each row falls in.
 
     ``order_value`` must be numeric and non-decreasing along the order of the
     scan (ties share a chunk). Returns the frame and the number of chunks.
     """
     if bounds is None:
-        bounds = chunk_bounds(df, order_value, rows_per_chunk)
+        bounds = chunk_bounds(df, order_value, rows_per_chunk, total)
     if not bounds:
         return df.withColumn(CHUNK, F.lit(0)), 1
     value_col = "_chunk_value"

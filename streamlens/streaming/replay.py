@@ -38,7 +38,7 @@ def land_records(records: DataFrame, folder: str, slices: int = 4,
     distinct = distinct_records(records).select(*TOPIC_RECORD.fieldNames())
     total = distinct.count()
     per_slice = max(1, min(rows_per_slice, -(-total // max(1, slices))))
-    sliced, n_slices = scan.with_chunks(distinct, scan.time_micros("ingest_time"), per_slice)
+    sliced, n_slices = scan.with_chunks(distinct, scan.time_micros("ingest_time"), per_slice, total=total)
     staging = f"{folder.rstrip('/')}-staging-{uuid.uuid4().hex[:8]}"
     sliced.write.partitionBy(scan.CHUNK).mode("errorifexists").parquet(staging)
     spark = records.sparkSession

@@ -43,6 +43,8 @@ class SlidingMinState:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.size, self.slide, self.delay = size, slide, delay
+        # (batch id, greatest event time) of the last batch folded by this object.
+        self._last: tuple[int, int | None] | None = None
 
     def _path(self, kind: str, batch_id: int | None = None) -> str:
         base = f"{self.folder}/{kind}"
@@ -69,7 +71,12 @@ class SlidingMinState:
 
     def process(self, readings: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of readings into the state and emit closed windows."""
-        seen_before, open_before = self._state(self.last_batch(before=batch_id))
+        if self._last is not None and self._last[0] == batch_id - 1:
+            # The batch just before, folded by this same query run: no need to list the state.
+            seen_before = self._last[1]
+            open_before = self.spark.read.schema(OPEN_SCHEMA).parquet(self._path("open", batch_id - 1))
+        else:
+            seen_before, open_before = self._state(self.last_batch(before=batch_id))
         watermarked = windows.with_watermark_column(readings, self.delay, seen_before=seen_before)
         counted = windows.open_window_slots(watermarked, self.size, self.slide)
         partials = counted.groupBy("id", "window_start_s").agg(
@@ -94,6 +101,7 @@ class SlidingMinState:
             self._path("seen", batch_id)
         )
         merged.unpersist()
+        self._last = (batch_id, seen_after)
 
     def _as_minima(self, partials: DataFrame) -> DataFrame:
         start, end = windows.window_bounds(F.col("window_start_s"), self.size)
