@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from datetime import datetime, timezone
 
@@ -86,7 +87,6 @@ def test_rendered_text(spark, case):
 
 
 def test_documents(spark, case):
-    import json
     folder, expected, _ = case
     docs = by_record(rows_of(sensor_tables.document_sink(spark, folder)))
     for r in expected:

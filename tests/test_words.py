@@ -10,6 +10,8 @@ from helpers import data_dir, rows_of
 
 from streamlens.operators import words
 from streamlens.plans import word_tables
+from streamlens.session import new_run_folder
+from streamlens.sources.text import read_text_folder, write_text_folder
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -48,25 +50,16 @@ def test_running_word_count(spark, case, ranges):
     table = spark.read.parquet(f"{folder}/text_lines.parquet")
     got = {(r["file"], r["line_no"], r["position"]): (r["word"], r["count"])
            for r in rows_of(words.running_word_count(table, ranges))}
+    tokens = expected_tokens(lines)
     seen, want = Counter(), {}
-    for key in sorted(expected_tokens(lines), key=lambda k: (k[0].encode(), k[1], k[2])):
-        tok = expected_tokens_cache(lines)[key]
+    for key in sorted(tokens, key=lambda k: (k[0].encode(), k[1], k[2])):
+        tok = tokens[key]
         if tok:
             seen[tok] += 1
             want[key] = (tok, seen[tok])
     assert got == want
 
 
-_CACHE = {}
-
-
-def expected_tokens_cache(lines):
-    key = id(lines)
-    if key not in _CACHE:
-        _CACHE[key] = expected_tokens(lines)
-    return _CACHE[key]
-
-
 def test_text_folder_round_trip(spark, case):
     folder, lines = case
     got = {(r["file"], r["line_no"]): r["line"] for r in rows_of(word_tables.text_scan(spark, folder))}
@@ -74,9 +67,6 @@ def test_text_folder_round_trip(spark, case):
 
 
 def test_text_folder_round_trip_over_many_splits(spark):
-    from streamlens.session import new_run_folder
-    from streamlens.sources.text import read_text_folder, write_text_folder
-
     # Made-up files: one spanning many splits, one with empty and odd lines.
     rows = [("big/one.txt", i + 1, f"line {i} " + "x" * (i % 70)) for i in range(4000)]
     rows += [("small.txt", 1, ""), ("small.txt", 2, "\r carriage"), ("small.txt", 3, "  "), ("small.txt", 4, "")]
