@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.llm.prefilter import likely_in
 from streamlens.llm.scratch import Scratch
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -103,9 +104,9 @@ def exact_duplicates(spark: SparkSession, path: str, run_folder: str | None = No
         place = ["file", "row"]
         hits = digests.join(state.where("n > 1"), "digest").select(
             *place, "id", "digest", ((F.col("keep.file") == F.col("file")) & (F.col("keep.row") == F.col("row"))).alias("first"))
-        texts = scratch.keep(
-            spark.read.parquet(path).select(F.col(text_col).alias("text"), *_locator())
-            .join(hits, place).withColumn("text", plain(F.col("text"))), "hits")
+        hits = scratch.keep(hits, "places")
+        content = likely_in(spark.read.parquet(path).select(F.col(text_col).alias("text"), *_locator()), hits, place)
+        texts = scratch.keep(content.join(hits, place).withColumn("text", plain(F.col("text"))), "hits")
         firsts = texts.where("first").select("digest", F.col("text").alias("first_text"))
         differ = scratch.keep(texts.where("NOT first").join(firsts, "digest").where("text != first_text")
                               .select("id", *place, "digest", "text"), "differ")
