@@ -85,7 +85,7 @@ class LicenceModel:
         if not len(words):
             return
         ends = np.union1d(np.flatnonzero(data == 10), bounds[1:])  # each paragraph ends at a line break or with its text
-        paragraph = np.searchsorted(ends, places)
+        paragraph = np.searchsorted(ends, places, "right")  # a text can begin where the one before it ends
         first = np.flatnonzero(np.diff(paragraph, prepend=-1))
         pairs = np.append(_pairs(words), np.uint64(0))
         last = np.append(first[1:], len(words)) - 1
@@ -102,8 +102,9 @@ class LicenceModel:
             if max(np.isin(notice, own).mean() for notice in self.notices[family]) < LEAST_OVERLAP:
                 continue
             row = int(np.searchsorted(of_row, first[k], "right")) - 1
-            start = max(bounds[row], ends[paragraph[first[k]] - 1] + 1 if paragraph[first[k]] else 0)
-            number = int(np.searchsorted(ends, start, "left") - np.searchsorted(ends, bounds[row], "left"))
+            before = data[bounds[row]:places[first[k]]]
+            number = int((before == 10).sum())
+            start = bounds[row] + (np.flatnonzero(before == 10)[-1] + 1 if number else 0)
             yield row, number, int(start - bounds[row]), int(ends[paragraph[first[k]]] - bounds[row]), family, float(scores[k].max())
 
 
