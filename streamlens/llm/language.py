@@ -16,14 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Training text for each language: passages taken from so many documents.
-DOCUMENTS, PASSAGE_CHARS = 64, 400
+DOCUMENTS, PASSAGE_CHARS = 192, 250
+# Dictionaries are cut to one size: a larger one would have an advantage.
+DICTIONARY_BYTES = 24_000
 # Long texts are compressed piece by piece: in a longer piece, what the text
 # itself has already said would count for more than the dictionary.
 PIECE_CHARS = 4096
 LEVEL = 6
+# Each piece follows this much of the dictionary's own end. That part costs the
+# same few bytes in any language, and keeps short texts from being stored raw.
+LEAD_BYTES = 128
 # Bytes of lead that halve the odds of the second language, and the least
 # probability with which a language is accepted.
-HALVING_BYTES, LEAST_SCORE = 2.0, 0.55
+HALVING_BYTES, LEAST_SCORE = 2.0, 0.4
 UNKNOWN = "und"
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -34,14 +39,15 @@ def letters(text: str) -> str:
     return _NOT_LETTERS.sub(" ", text.lower()).strip()
 
 
-def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col: str = "doc_id") -> dict[str, bytes]:
+def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> dict[str, bytes]:
     """One dictionary of raw text for each value of ``lang_col``.
 
     The fit reads a bounded sample: about ``DOCUMENTS`` documents a language,
-    picked by a hash of their id, and ``PASSAGE_CHARS`` characters of each from
-    a place that the hash picks too. Rows without language or text are left out.
+    picked by a hash of their text, so that copies count once, and
+    ``PASSAGE_CHARS`` characters of each from a place that the hash picks too.
+    Rows without language or text are left out.
     """
-    known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.lit("sample"), id_col).alias("pick"))
+    known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.lit("sample"), text_col).alias("pick"))
     known = known.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
@@ -49,11 +55,11 @@ def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", id_co
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, DOCUMENTS / n))])
     chosen = known.where(F.pmod("pick", F.lit(1 << 20)) < F.try_element_at(share, F.col("lang")) * (1 << 20))
     start = F.pmod(F.xxhash64("pick"), F.greatest(F.char_length("text") - PASSAGE_CHARS, F.lit(0)) + 1) + 1
-    rows = chosen.select("lang", "pick", F.substring("text", start.cast("int"), F.lit(PASSAGE_CHARS)).alias("text")).collect()
+    rows = chosen.select("lang", "pick", F.substring("text", start.cast("int"), F.lit(PASSAGE_CHARS)).alias("text")).distinct().collect()
     texts: dict[str, list[str]] = {lang: [] for lang in counts}
     for row in sorted(rows, key=lambda r: (r["lang"], r["pick"], r["text"])):
         texts[row["lang"]].append(letters(row["text"]))
-    return {lang: " ".join(parts).encode() for lang, parts in texts.items() if any(parts)}
+    return {lang: " ".join(parts).encode()[:DICTIONARY_BYTES] for lang, parts in texts.items() if any(parts)}
 
 
 def _classifier(dictionaries: dict[str, bytes], text_col: str = "text", keep_accepted: bool = False):
@@ -62,14 +68,15 @@ def _classifier(dictionaries: dict[str, bytes], text_col: str = "text", keep_acc
         for lang, data in sorted(dictionaries.items()):
             words = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             words.precompute_compress(level=LEVEL)
-            packers[lang] = zstandard.ZstdCompressor(level=LEVEL, dict_data=words, write_content_size=False, write_dict_id=False)
+            packers[lang] = data[-LEAD_BYTES:], zstandard.ZstdCompressor(
+                level=LEVEL, dict_data=words, write_content_size=False, write_dict_id=False)
 
         def judge(text: str | None) -> tuple[str, float, bool]:
             text = letters(text or "")
             if not text or not packers:
                 return UNKNOWN, 0.0, True
             pieces = [text[i:i + PIECE_CHARS].encode() for i in range(0, len(text), PIECE_CHARS)]
-            sizes = {lang: sum(len(p.compress(x)) for x in pieces) for lang, p in packers.items()}
+            sizes = {lang: sum(len(p.compress(lead + x)) for x in pieces) for lang, (lead, p) in packers.items()}
             best = min(sizes, key=sizes.get)
             score = 1 / sum(2 ** (-min(n - sizes[best], 1000) / HALVING_BYTES) for n in sizes.values())
             return best, score, score < LEAST_SCORE
