@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.llm.scratch import checkpointed
+
 # exp(-rate) must stay a normal double; larger rates are sums of several draws.
 LARGEST_DRAW = 500.0
+# Rates of so many sources are sent to every task; beyond, documents and rates are joined by a shuffle.
+FEW_SOURCES = 100_000
 
 
 def uniform(*parts: Column | str) -> Column:
@@ -72,8 +76,10 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     size to scale and is left out; an empty table gives an empty table.
     """
     own = [c for c in docs.columns if c.lower() != copy_col.lower()]
-    rates = source_rates(docs, weights, exponent, epochs, source_col, text_col)
+    rates = checkpointed(source_rates(docs, weights, exponent, epochs, source_col, text_col))
+    few = rates.count() <= FEW_SOURCES
     rates = rates.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")).alias("_of"), F.col("rate").alias("_rate"))
+    rates = F.broadcast(rates) if few else rates
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("_row"))
     rows = rows.withColumn("_of", F.coalesce(F.concat(F.lit("="), F.col("_row")[source_col]), F.lit("null"))).join(rates, "_of")
     count = repetitions(F.col("_rate"), F.lit(seed), F.col("_row")[id_col])
