@@ -16,6 +16,7 @@ from streamlens.llm.language import held_out, identify, learn
 from streamlens.llm.mixing import mix_sources
 from streamlens.llm.near_text import near_duplicates
 from streamlens.llm.packing import pack
+from streamlens.llm.prefilter import without
 from streamlens.session import new_run_folder
 
 
@@ -31,8 +32,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares most of its shingles of five words."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return without(docs, near_duplicates(docs).where("NOT kept").select("doc_id"), ["doc_id"])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm.prefilter import likely_in
+from streamlens.llm.prefilter import likely_in, without
 from streamlens.llm.scratch import Scratch
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -59,33 +60,52 @@ def _run(stream: DataFrame, sink: str, mode: str, checkpoint: str, path: str | N
     writer.trigger(availableNow=True).start(path).awaitTermination()
 
 
-def update_state(spark: SparkSession, path: str, run_folder: str, id_col: str = "doc_id", text_col: str = "text",
-                 digest: Callable[[Column], Column] = sha256) -> tuple[DataFrame, DataFrame]:
-    """Take in the files under ``path`` that are new to ``run_folder``.
+def _marked(documents: DataFrame, id_col: str, text_col: str, digest: Callable[[Column], Column]) -> DataFrame:
+    """Each document's id, content locator and digest."""
+    return documents.select(F.col(id_col).alias("id"), *_locator(), digest(plain(F.col(text_col))).alias("digest"))
 
-    Returns the digest table ``(id, file, row, digest)`` of all documents so
-    far and the state ``(digest, keep: struct<id, file, row>, n)``.
+
+def retain(digests: DataFrame, path: str, run_folder: str) -> DataFrame:
+    """Update the state with the digest files under ``path`` that it has not seen.
+
+    Returns the whole state: ``(digest, keep: struct<id, file, row>, n)``.
     """
-    schema = spark.read.parquet(path).select(id_col, text_col).schema
-    documents = spark.readStream.schema(schema).parquet(_files(path))
-    marked = documents.select(F.col(id_col).alias("id"), *_locator(), digest(plain(F.col(text_col))).alias("digest"))
-    _run(marked, "parquet", "append", f"{run_folder}/digest-progress", f"{run_folder}/digests")
-    digests = spark.read.schema(marked.schema).parquet(f"{run_folder}/digests")
-    state = (spark.readStream.schema(marked.schema).parquet(f"{run_folder}/digests").groupBy("digest")
-             .agg(F.max(F.struct("id", "file", "row")).alias("keep"), F.count("*").alias("n")))
+    spark = digests.sparkSession
+    stream = (spark.readStream.schema(digests.schema).parquet(path).groupBy("digest")
+              .agg(F.max(F.struct("id", "file", "row")).alias("keep"), F.count("*").alias("n")))
     before = spark.conf.get(STATE_PROVIDER)
     spark.conf.set(STATE_PROVIDER, ROCKSDB)
     try:
-        _run(state, "noop", "update", f"{run_folder}/state")
+        _run(stream, "noop", "update", f"{run_folder}/state")
     finally:
         spark.conf.set(STATE_PROVIDER, before)
     entries = spark.read.format("statestore").load(f"{run_folder}/state")
-    return digests, entries.select("key.digest", F.col("value.max").alias("keep"), F.col("value.count").alias("n"))
+    return entries.select("key.digest", F.col("value.max").alias("keep"), F.col("value.count").alias("n"))
+
+
+def _judge(scratch: Scratch, documents: DataFrame, text_col: str, digests: DataFrame, state: DataFrame) -> DataFrame:
+    """Compare every hit with the text that the state names, and settle who stays."""
+    state = scratch.keep(state, "entries")
+    place = ["file", "row"]
+    first = (F.col("keep.file") == F.col("file")) & (F.col("keep.row") == F.col("row"))
+    hits = scratch.keep(digests.join(state.where("n > 1"), "digest").select(*place, "id", "digest", first.alias("first")), "places")
+    content = likely_in(documents.select(F.col(text_col).alias("text"), *_locator()), hits, place)
+    texts = scratch.keep(content.join(hits, place).withColumn("text", plain(F.col("text"))), "hits")
+    firsts = texts.where("first").select("digest", F.col("text").alias("first_text"))
+    differ = scratch.keep(texts.where("NOT first").join(firsts, "digest").where("text != first_text")
+                          .select("id", *place, "digest", "text"), "differ")
+    apart = differ.groupBy("digest", "text").agg(F.max(F.struct("id", *place)).alias("own_keep"), F.count("*").alias("own_n"))
+    moved = differ.join(apart, ["digest", "text"]).select(*place, "own_keep", "own_n")
+    fewer = differ.groupBy("digest").agg(F.count("*").alias("lost"))
+    judged = digests.join(state, "digest").join(fewer, "digest", "left").join(moved, place, "left")
+    keep = F.coalesce("own_keep", "keep")
+    return scratch.result(judged.select(
+        "id", keep["id"].alias("keep_id"), F.coalesce("own_n", F.col("n") - F.coalesce("lost", F.lit(0))).alias("group_size"),
+        ((keep["file"] == F.col("file")) & (keep["row"] == F.col("row"))).alias("kept"), "digest", *place))
 
 
 def exact_duplicates(spark: SparkSession, path: str, run_folder: str | None = None, id_col: str = "doc_id",
-                     text_col: str = "text", digest: Callable[[Column], Column] = sha256,
-                     keep_place: bool = False) -> DataFrame:
+                     text_col: str = "text", digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """Group the documents under ``path`` whose texts are equal but for the case of A to Z.
 
     Returns one row for each document: ``(id_col, keep_id, group_size, kept,
@@ -94,44 +114,34 @@ def exact_duplicates(spark: SparkSession, path: str, run_folder: str | None = No
     each group stays. Null texts count as empty; a null id ranks lowest. Other
     columns are ignored, whatever their names.
 
-    With a ``run_folder``, a later call only reads the texts of new files to
-    digest them, and results cover all files so far. ``keep_place`` adds the
-    content locator ``(file, row)``.
+    With a ``run_folder``, a later call only digests the texts of new files,
+    and results cover all files so far.
     """
     with Scratch(spark, "exact-text") as scratch:
-        digests, state = update_state(spark, path, run_folder or scratch.path("stream"), id_col, text_col, digest)
-        state = scratch.keep(state, "state")
-        place = ["file", "row"]
-        hits = digests.join(state.where("n > 1"), "digest").select(
-            *place, "id", "digest", ((F.col("keep.file") == F.col("file")) & (F.col("keep.row") == F.col("row"))).alias("first"))
-        hits = scratch.keep(hits, "places")
-        content = likely_in(spark.read.parquet(path).select(F.col(text_col).alias("text"), *_locator()), hits, place)
-        texts = scratch.keep(content.join(hits, place).withColumn("text", plain(F.col("text"))), "hits")
-        firsts = texts.where("first").select("digest", F.col("text").alias("first_text"))
-        differ = scratch.keep(texts.where("NOT first").join(firsts, "digest").where("text != first_text")
-                              .select("id", *place, "digest", "text"), "differ")
-        apart = differ.groupBy("digest", "text").agg(
-            F.max(F.struct("id", *place)).alias("own_keep"), F.count("*").alias("own_n"))
-        moved = differ.join(apart, ["digest", "text"]).select(*place, "own_keep", "own_n")
-        fewer = differ.groupBy("digest").agg(F.count("*").alias("lost"))
-        judged = digests.join(state, "digest").join(fewer, "digest", "left").join(moved, place, "left")
-        keep = F.coalesce("own_keep", "keep")
-        return scratch.result(judged.select(
-            F.col("id").alias(id_col), keep["id"].alias("keep_id"),
-            F.coalesce("own_n", F.col("n") - F.coalesce("lost", F.lit(0))).alias("group_size"),
-            ((keep["file"] == F.col("file")) & (keep["row"] == F.col("row"))).alias("kept"), "digest",
-            *(place if keep_place else [])))
+        run_folder = run_folder or scratch.path("run")
+        table = spark.read.parquet(path)
+        arriving = spark.readStream.schema(table.select(id_col, text_col).schema).parquet(_files(path))
+        marked = _marked(arriving, id_col, text_col, digest)
+        _run(marked, "parquet", "append", f"{run_folder}/digest-progress", f"{run_folder}/digests")
+        digests = spark.read.schema(marked.schema).parquet(f"{run_folder}/digests")
+        state = retain(digests, f"{run_folder}/digests", run_folder)
+        return _judge(scratch, table, text_col, digests, state).withColumnRenamed("id", id_col).drop("file", "row")
 
 
 def keep_first_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay when each text is kept once.
+    """The rows of ``docs`` that stay when each text is kept once, as in :func:`exact_duplicates`.
 
-    ``docs`` is landed as files first, which gives each row a content locator;
-    :func:`exact_duplicates` then says which rows stay.
+    A table read from files has content locators; any other is landed as files
+    first.
     """
-    spark = docs.sparkSession
-    with Scratch(spark, "first-copies") as scratch:
-        landed = scratch.keep(docs, "landed")
-        kept = exact_duplicates(spark, scratch.path("landed"), id_col=id_col, text_col=text_col, keep_place=True).where("kept")
-        rows = landed.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), *_locator())
-        return scratch.result(rows.join(kept.select("file", "row"), ["file", "row"], "left_semi").select("document.*"))
+    with Scratch(docs.sparkSession, "first-copies") as scratch:
+        try:
+            docs.select(*_locator())
+            landed = docs
+        except AnalysisException:
+            landed = scratch.keep(docs, "landed")
+        digests = scratch.keep(_marked(landed, id_col, text_col, sha256), "digests")
+        judged = _judge(scratch, landed, text_col, digests, retain(digests, scratch.path("digests"), scratch.path("run")))
+        document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+        rest = without(landed.select(document, *_locator()), judged.where("NOT kept").select("file", "row"), ["file", "row"])
+        return rest.select("document.*") if landed is docs else scratch.result(rest.select("document.*"))
