@@ -27,13 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.components import connected_components
+from streamlens.llm.prefilter import likely_in
 from streamlens.llm.scratch import Scratch
 from streamlens.llm.shingles import _PLACES, _stream, mix, shingle_sets, slices
 
 HASHES, BANDS, BAND_ROWS, BATCH = 128, 25, 5, 32
 MISS = 1e-5
 # A block of texts that one task holds: at most so many, with so many shingles.
-BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 2_000_000
+BLOCK_TEXTS, BLOCK_SHINGLES = 4096, 2_000_000
 
 _FACTORS = (_stream(3, HASHES) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = (_stream(4, HASHES) >> np.uint64(32)).astype(np.uint32)
@@ -46,7 +47,8 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     for k in range(0, len(high), 2048):
         values = _FACTORS[:, None] * high[None, k:k + 2048] + _OFFSETS[:, None]
         np.minimum(least, values.min(axis=1), out=least)
-    return least
+    # 16 bits are enough to tell values apart, and halve what a comparison moves.
+    return least.astype(np.uint16)
 
 
 def band_keys(signatures: np.ndarray) -> np.ndarray:
@@ -102,7 +104,7 @@ def _compare_pairs(percent: int, miss: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, HASHES)
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, HASHES)
                            for c in ("signature_a", "signature_b"))
             rows, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
             for k, least in enumerate(needed):
@@ -126,8 +128,8 @@ def _root(parent: list[int], i: int) -> int:
 def _compare_block(percent: int, miss: float):
     """Link the texts of a block that lie in different components.
 
-    Rows with ``minor`` set are compared with the rows without it. A pair that
-    shares several buckets is left to the first one that it shares.
+    Rows with ``minor`` set are compared with all rows. A pair that shares
+    several buckets is left to the first one that it shares.
     """
     needed = least_matches(percent / 100, miss)
 
@@ -137,15 +139,15 @@ def _compare_block(percent: int, miss: float):
         minor = block.column("minor").to_numpy()
         ids, comps = block.column("id").to_numpy(), block.column("component").to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in block.column("shingles").to_pylist()]
-        marks = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint32).reshape(-1, HASHES)
+        marks = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint16).reshape(-1, HASHES)
         keys = band_keys(marks)
         centres = np.array(block.column("centres").to_pylist(), dtype=np.int64)
         _, parent = np.unique(comps, return_index=True)
         first_of = dict(zip(comps[parent].tolist(), parent.tolist(), strict=True))
         parent = [first_of[c] for c in comps.tolist()]
-        others, found = np.flatnonzero(~minor), []
+        found = []
         for i in np.flatnonzero(minor).tolist():
-            rows = others[comps[others] != comps[i]]
+            rows = np.flatnonzero(comps != comps[i])
             matches = np.zeros(len(rows), np.int64)
             for k, least in enumerate(needed):
                 own = slice(k * BATCH, (k + 1) * BATCH)
@@ -189,7 +191,9 @@ def _meetings(members: DataFrame, sets: DataFrame) -> DataFrame:
         i, j = ("mine", "theirs") if minor else ("theirs", "mine")
         return df.select("centre", "id", "component", "minor", F.col(i).alias("i"), F.col(j).alias("j"))
 
-    return dealt(rows.where("component != main"), True).unionByName(dealt(rows, False)).join(sets, "id")
+    # In a single block, members outside the largest component meet each other as they are.
+    others = rows.where("component = main OR all_blocks > 1")
+    return dealt(rows.where("component != main"), True).unionByName(dealt(others, False)).join(sets, "id")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -218,8 +222,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         buckets = keys.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last")
         met = scratch.keep(keys.join(buckets.select("key", "centre"), "key").select("id", "band", "centre"), "met")
         pairs = met.where("id != centre").select("id", "centre").distinct()
-        sets = scratch.keep(texts.join(met.select("id").distinct(), "id", "left_semi").mapInArrow(
-            _features(words, True), schema + ", shingles binary").dropDuplicates(["id"]), "sets")
+        wanted = met.select("id").distinct()
+        sets = likely_in(texts, wanted, ["id"]).mapInArrow(_features(words, True), schema + ", shingles binary")
+        sets = scratch.keep(sets.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "sets")
 
         def side(x):
             return sets.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}"), F.col("shingles").alias(f"shingles_{x}"))
