@@ -81,21 +81,21 @@ def _member_names_normalized(payload: Column) -> Column:
 
 
 def envelope_list(payload: Column) -> Column:
-    """The payload parsed as the first item of a list ending in an empty object.
+    """The payload parsed as the first item of a list with an end mark.
 
-    ``[payload,{}]`` has exactly two items when the payload is one JSON
-    object. Trailing text fails the parse; a second value adds an item; a
-    payload that closes the list early (``{}],[{}``) leaves one item, since
-    text after a complete list is not read. A JSON string member gives its
-    text, any other value its JSON text.
+    The list has exactly two items, the second being the mark, when the
+    payload is one JSON object. Trailing text fails the parse; a second value
+    adds an item; a payload that closes the list early lacks the mark, which
+    holds an ampersand and so cannot occur in a scrubbed payload. A JSON
+    string member gives its text, any other value its JSON text.
     """
-    wrapped = F.concat(F.lit("["), _member_names_normalized(payload), F.lit(",{}]"))
+    wrapped = F.concat(F.lit("["), _member_names_normalized(payload), F.lit(',{"logType":"&"}]'))
     return F.from_json(wrapped, _ENVELOPE_LIST_SCHEMA, _JSON_OPTIONS)
 
 
 def single_envelope(parsed: Column) -> Column:
     """The envelope when the payload was exactly one object, else null."""
-    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)["logType"] == "&"), F.get(parsed, 0))
 
 
 def route_of(log_type_code: Column, source_code: Column) -> Column:

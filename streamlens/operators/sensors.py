@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from streamlens.functions import java_trim, strict_decimal, strict_long, with_double_text
 from streamlens.functions.stages import evaluate_once
+from streamlens.schemas import MAX_EPOCH_SECONDS
 from streamlens.sources.topics import distinct_records
 
-# Largest epoch-second magnitude whose microseconds fit a 64-bit timestamp.
-_MAX_EPOCH_SECONDS = 9_223_372_036_854
-
 READING_COLUMNS = ("partition", "offset", "id", "timestamp", "temperature", "event_time")
 
 
@@ -27,15 +25,16 @@ def parse_columns(value: Column) -> dict[str, Column]:
     third are ignored. Each field is trimmed of U+0000 to U+0020 and nothing
     else, so quotes stay. The timestamp is a strict 64-bit integer, the
     temperature a decimal literal or NaN / Infinity / -Infinity. ``ok`` is
-    true exactly when every field parses.
+    true exactly when every field parses. ``event_time`` is null where the
+    timestamp lies outside the range of TIMESTAMP.
     """
     fields = F.split(value, ",", -1)
     sensor_id = java_trim(F.get(fields, 0))
     ts = strict_long(java_trim(F.get(fields, 1)))
     temperature = strict_decimal(java_trim(F.get(fields, 2)))
-    in_range = ts.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
+    in_range = ts.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
     event_time = F.when(in_range, F.timestamp_seconds(ts))
-    ok = value.isNotNull() & ts.isNotNull() & in_range & temperature.isNotNull()
+    ok = value.isNotNull() & ts.isNotNull() & temperature.isNotNull()
     return {
         "id": sensor_id,
         "timestamp": ts,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.operators import scan
+from streamlens.session import checkpointed
 
 # Line order: file in binary string order, then line number.
 LINE_ORDER = ("file", "line_no")
@@ -56,7 +57,8 @@ def running_word_count(lines: DataFrame, ranges: int | None = None) -> DataFrame
     order = ["file", "line_no", "position"]
     tokens = tokenize(lines, drop_empty=True).withColumnRenamed("token", "word")
     n = ranges or int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = tokens.repartitionByRange(n, "word", *order).withColumn(scan.CHUNK, F.spark_partition_id())
+    # Sampled bounds can differ each time the shuffle runs: it runs once, and the range becomes a stored column.
+    ranged = checkpointed(tokens.repartitionByRange(n, "word", *order).withColumn(scan.CHUNK, F.spark_partition_id()))
     local = ranged.withColumn("_in_range", F.row_number().over(scan.chunk_window(["word"], order)))
     carried = scan.carry_from_earlier_chunks(
         local, ["word"],

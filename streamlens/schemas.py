@@ -92,3 +92,6 @@ def string_int_schema(fields, ints) -> StructType:
     return StructType(
         [StructField(name, IntegerType() if name in ints else StringType(), True) for name in fields]
     )
+
+# Largest epoch-second magnitude whose microseconds fit a 64-bit timestamp.
+MAX_EPOCH_SECONDS = 9_223_372_036_854

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC session time, adaptive execution with
 # skew handling, Arrow for the few pandas steps.
@@ -41,7 +41,6 @@ def build_session(master: str | None = None, app_name: str = "streamlens",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     if checkpoint_dir and not checkpoint_root(spark, required=False):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
@@ -50,9 +49,10 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     """The shared folder for streaming state and written intermediate tables.
 
     The folder named by ``spark.checkpoint.dir``; when the session names
-    none, its default streaming checkpoint location, then its warehouse
-    folder, both of which a cluster keeps on shared storage. With
-    ``required=False`` only ``spark.checkpoint.dir`` is consulted.
+    none, its default streaming checkpoint location. A session on a single
+    machine may fall back to its warehouse folder; on a cluster a missing
+    folder is an error. With ``required=False`` only the checkpoint folder is
+    consulted.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -61,7 +61,7 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
         root = spark.sparkContext.getCheckpointDir()
     if not root and required:
         root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-        if not root:
+        if not root and spark.sparkContext.master.split("[")[0] == "local":
             warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
             root = f"{warehouse.rstrip('/')}/_streamlens" if warehouse else None
     if not root and required:
@@ -76,3 +76,11 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/streamlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a checkpoint in the shared folder."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()

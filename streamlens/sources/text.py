@@ -38,7 +38,8 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     a window per split (bounded by the split size), then a running total
     over a file's splits (one row per split).
     """
-    raw = spark.read.text(folder, lineSep="\n").select(
+    # The schema keeps file names such as 007 as they are.
+    raw = spark.read.schema("value string, file string").text(folder, lineSep="\n").select(
         "file",
         F.col("value").alias("line"),
         F.col("_metadata.file_block_start").alias("_split"),

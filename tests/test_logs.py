@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 import brute
 import pytest
 from helpers import data_dir, rows_of
+from pyspark.sql import functions as F
 
 from streamlens.operators import logs
 from streamlens.plans import log_tables
@@ -187,3 +188,11 @@ def test_no_shuffle_before_deduplication(spark, sf001):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("from_json") == 1
+
+
+def test_payload_that_closes_the_list_early_is_no_envelope(spark):
+    """Broken payloads, made up for the test."""
+    payloads = ['{"logType":1},{}]', '{"logType":1},{}] junk', '{"logType":1}', ' {"logType":1} ', '{"logType":1},{"logType":2}']
+    df = spark.createDataFrame([(p,) for p in payloads], "payload string")
+    found = df.select(logs.single_envelope(logs.envelope_list(F.col("payload"))).isNotNull()).collect()
+    assert [r[0] for r in found] == [False, False, True, True, False]

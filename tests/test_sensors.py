@@ -226,3 +226,18 @@ def test_odd_messages(spark):
     seq = feed_of(spark, ["s, 1, 1", "s, 2, 5", "s, 3, 6", "s, 4, 7"])
     mins = rows_of(stateful.count_window_min(sensors.readings(seq, distinct=False)))
     assert [r["min_temperature"] for r in sorted(mins, key=lambda r: r["offset"])] == [1, 1, 1, 5]
+
+
+def test_extreme_timestamps_are_kept_without_event_time(spark):
+    """Timestamps at and beyond the range of TIMESTAMP, made up for the test."""
+    stamps = [1700000000000000, 9223372036854775807, -9223372036854775808, 9223372036854, -9223372036854, 100]
+    rows = [(0, i, f"s, {t}, 1") for i, t in enumerate(stamps)]
+    records = spark.createDataFrame(rows, "partition int, offset long, value string").selectExpr(
+        "partition", "offset", "timestamp_seconds(offset) AS ingest_time", "value")
+    parsed = {r["timestamp"]: r["known"] for r in sensors.readings(records).selectExpr(
+        "timestamp", "event_time IS NOT NULL AS known").collect()}
+    assert parsed == {t: abs(t) <= 9223372036854 for t in stamps}
+    assert windows.sliding_min(sensors.readings(records)).where("window_start < timestamp'3000-01-01'").count() >= 3
+    marked = windows.with_watermark_column(sensors.readings(records), 1)
+    assert marked.count() == len(stamps)
+    assert windows.late_readings(marked).count() >= 1

@@ -104,3 +104,14 @@ def test_sample_text(spark):
     assert counts["tab\tsplit"] == 1 and counts["no break"] == 1
     tokens = rows_of(words.tokenize(lines.where("line_no = 7")))
     assert [t["token"] for t in sorted(tokens, key=lambda t: t["position"])] == ["", "a", "", "b"]
+
+
+def test_running_count_without_exchange_reuse(spark):
+    """Counts do not depend on Spark planning the range shuffle only once."""
+    lines = spark.range(3000).selectExpr("'f' AS file", "cast(id AS int) AS line_no", "concat('a b', id % 7, ' a') AS line")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        found = words.running_word_count(lines, ranges=9).where("word = 'a'").select("count").collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert sorted(r["count"] for r in found) == list(range(1, 6001))
