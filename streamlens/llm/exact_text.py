@@ -26,8 +26,12 @@ from streamlens.llm.prefilter import likely_in, without
 from streamlens.llm.scratch import Scratch
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, closed after each batch: the stream ends once it has caught up,
+# and open stores would hold megabytes of disk for each partition until then.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def plain(text: Column) -> Column:
@@ -73,12 +77,14 @@ def retain(digests: DataFrame, path: str, run_folder: str) -> DataFrame:
     spark = digests.sparkSession
     stream = (spark.readStream.schema(digests.schema).parquet(path).groupBy("digest")
               .agg(F.max(F.struct("id", "file", "row")).alias("keep"), F.count("*").alias("n")))
-    before = spark.conf.get(STATE_PROVIDER)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key) for key in STATE_CONF}
     try:
+        for key, value in STATE_CONF.items():
+            spark.conf.set(key, value)
         _run(stream, "noop", "update", f"{run_folder}/state")
     finally:
-        spark.conf.set(STATE_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     entries = spark.read.format("statestore").load(f"{run_folder}/state")
     return entries.select("key.digest", F.col("value.max").alias("keep"), F.col("value.count").alias("n"))
 
