@@ -347,3 +347,24 @@ def outcome_counts(classified: DataFrame) -> DataFrame:
 def log_route_counts(records: DataFrame) -> DataFrame:
     """Record counts per cleaning outcome."""
     return outcome_counts(classify(records))
+
+
+def sent_at(text: Column, zone: str = "+08:00") -> Column:
+    """The moment that a sender's time text names, null for any other text.
+
+    13 digits are milliseconds and 10 digits seconds after the epoch;
+    ``YYYY-MM-DD HH:MM:SS`` is local time at the offset ``zone``.
+    """
+    local = F.try_to_timestamp(F.concat(text, F.lit(zone)), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    return (
+        F.when(text.rlike(r"\A[0-9]{13}\z"), F.timestamp_millis(text.try_cast("bigint")))
+        .when(text.rlike(r"\A[0-9]{10}\z"), F.timestamp_seconds(text.try_cast("bigint")))
+        .when(text.rlike(r"\A(?!0000)[0-9]{4}(-[0-9]{2}){2} [0-9]{2}(:[0-9]{2}){2}\z"), local)
+    )
+
+
+def log_event_time(records: DataFrame, zone: str = "+08:00") -> DataFrame:
+    """Every typed record with its kind and the event time that its sender gave."""
+    typed = classify(records).where(F.col("outcome").isin(list(PARSED_ROUTES.values())))
+    return distinct_records(typed.select(
+        "partition", "offset", F.col("outcome").alias("kind"), sent_at(F.col("send_time"), zone).alias("event_time")))

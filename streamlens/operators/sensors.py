@@ -167,3 +167,22 @@ def status_feed(tagged: DataFrame) -> DataFrame:
         F.when(high, F.col("temperature")).cast("double").alias("temperature"),
         F.when(high, F.lit("warning")).otherwise(F.lit("healthy")).alias("status"),
     )
+
+
+def routed_lines(tagged: DataFrame) -> DataFrame:
+    """Every line that the routes of a reading print: ``(partition, offset, label, line)``.
+
+    Labels: ``high`` or ``low``, ``all``, ``coMap`` for the status feed, and
+    ``union`` three times for a high reading and twice for a low one. All
+    come from one pass over the readings.
+    """
+    high = F.col("tag") == "high"
+    warning = F.concat(F.lit("("), F.col("id"), F.lit(","), F.col("_temperature_text"), F.lit(",warning)"))
+    status = F.when(high, warning).otherwise(F.concat(F.lit("("), F.col("id"), F.lit(",healthy)")))
+    both = [F.lit(x) for x in ("all", "coMap", "union", "union")]
+    labels = F.when(high, F.array(F.col("tag"), *both, F.lit("union"))).otherwise(F.array(F.col("tag"), *both))
+    routed = with_double_text(tagged, "temperature", "_temperature_text").select(
+        "partition", "offset", render_message(F.col("_temperature_text")).alias("_message"),
+        status.alias("_status"), F.explode(labels).alias("label"))
+    line = F.when(F.col("label") == "coMap", F.col("_status")).otherwise(F.col("_message"))
+    return routed.select("partition", "offset", "label", line.alias("line"))

@@ -38,6 +38,11 @@ def log_route(spark: SparkSession, folder: str) -> DataFrame:
     return logs.log_route(_feed(spark, folder))
 
 
+def log_event_time(spark: SparkSession, folder: str, zone: str = "+08:00") -> DataFrame:
+    """Kind and event time of every typed log record; ``zone`` is the offset of local times."""
+    return logs.log_event_time(_feed(spark, folder), zone)
+
+
 def heartbeat_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Heartbeat device table."""
     return logs.heartbeat_logs(_feed(spark, folder))

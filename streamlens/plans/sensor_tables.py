@@ -141,6 +141,11 @@ def late_data_drop(spark: SparkSession, folder: str) -> DataFrame:
     return windows.late_readings(watermarked(spark, folder, 1))
 
 
+def late_readings_per_sensor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, how many readings came too late for some or all of their windows."""
+    return windows.late_readings_per_sensor(watermarked(spark, folder, 1))
+
+
 def print_sink(spark: SparkSession, folder: str, print_out: bool = True) -> DataFrame:
     """Printed tuple lines of the emitted window minima, printed on the executors."""
     lines = payloads.print_lines(sliding_min_closing(spark, folder, 1))
@@ -270,6 +275,13 @@ counted AS (
 SELECT * FROM counted WHERE windows_missed > 0
 """
 
+LATE_READINGS_PER_SENSOR_SQL = f"""
+SELECT r.id, count(*) AS readings, count(l.windows_missed) AS late_readings,
+       count(*) FILTER (l.windows_missed = 3) AS lost_readings
+FROM ({PARSE_READINGS_SQL}) r LEFT JOIN ({LATE_DATA_DROP_SQL}) l USING ("partition", "offset")
+GROUP BY r.id
+"""
+
 COUNT_WINDOW_MIN_SQL = f"""
 SELECT "partition", "offset", id,
        CASE WHEN bool_or(isnan(temperature)) OVER w THEN 'NaN'::DOUBLE ELSE min(temperature) OVER w END

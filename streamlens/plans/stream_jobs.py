@@ -19,6 +19,7 @@ writes the same files.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from streamlens import catalog
 from streamlens.operators import logs, sensors, windows, words
 from streamlens.plans import sensor_tables
 from streamlens.schemas import TOPIC_RECORD
-from streamlens.session import new_run_folder
+from streamlens.session import new_run_folder, scratch_folder
 from streamlens.sinks import payloads
 from streamlens.sinks.writers import print_partitions
 from streamlens.streaming import keyed_state, replay
@@ -41,6 +42,12 @@ from streamlens.streaming.window_state import SlidingMinState
 SLIDING_MIN_STREAM_SQL = sensor_tables.sliding_min_sql(1)
 SLIDING_MIN_ASCENDING_SQL = sensor_tables.sliding_min_sql(0)
 COUNT_WINDOW_MIN_STREAM_SQL = sensor_tables.COUNT_WINDOW_MIN_SQL
+TOPIC_WORD_COUNT_SQL = """
+SELECT word, count(*) AS count
+FROM (SELECT unnest(string_split(value, ' ')) AS word
+      FROM (SELECT DISTINCT "partition", "offset", value FROM app_log_feed))
+WHERE word <> '' GROUP BY word
+"""
 PRINTED_RECORDS_SQL = """SELECT DISTINCT "partition", "offset", value FROM app_log_feed"""
 
 LINE_SCHEMA = StructType([
@@ -79,11 +86,12 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def _replayed(spark: SparkSession, records: DataFrame, name: str) -> tuple[str, str]:
-    run = new_run_folder(spark, name)
-    landing = f"{run}/landing"
-    replay.land_records(records, landing, REPLAY_SLICES)
-    return run, landing
+@contextmanager
+def _replayed(spark: SparkSession, records: DataFrame, name: str) -> Iterator[tuple[str, str]]:
+    """A new run folder, and a landing folder of ``records`` that goes after the run."""
+    with scratch_folder(spark, f"{name}-landing") as landing:
+        replay.land_records(records, landing, REPLAY_SLICES)
+        yield new_run_folder(spark, name), landing
 
 
 def _records_stream(spark: SparkSession, source) -> DataFrame:
@@ -130,14 +138,14 @@ def run_sliding_min_spark_watermark(spark: SparkSession, source, run: str, delay
 
 def sliding_min_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming sliding minimum with a one second disorder bound."""
-    run, landing = _replayed(spark, catalog.sensor_feed(spark, folder), "sliding-min")
-    return run_sliding_min(spark, landing, run, delay=1)
+    with _replayed(spark, catalog.sensor_feed(spark, folder), "sliding-min") as (run, landing):
+        return run_sliding_min(spark, landing, run, delay=1)
 
 
 def sliding_min_ascending(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming sliding minimum for input assumed to be in event-time order."""
-    run, landing = _replayed(spark, catalog.sensor_feed(spark, folder), "sliding-min-ascending")
-    return run_sliding_min(spark, landing, run, delay=0)
+    with _replayed(spark, catalog.sensor_feed(spark, folder), "sliding-min-ascending") as (run, landing):
+        return run_sliding_min(spark, landing, run, delay=0)
 
 
 # Keyed state --------------------------------------------------------------
@@ -169,14 +177,14 @@ def run_count_window_min(spark: SparkSession, landing: str, run: str) -> DataFra
 
 def rolling_reduce_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming rolling reduce per sensor."""
-    run, landing = _replayed(spark, catalog.sensor_feed(spark, folder), "rolling-reduce")
-    return run_rolling_reduce(spark, landing, run)
+    with _replayed(spark, catalog.sensor_feed(spark, folder), "rolling-reduce") as (run, landing):
+        return run_rolling_reduce(spark, landing, run)
 
 
 def count_window_min_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming minimum of the last three readings per sensor."""
-    run, landing = _replayed(spark, catalog.sensor_feed(spark, folder), "count-window-min")
-    return run_count_window_min(spark, landing, run)
+    with _replayed(spark, catalog.sensor_feed(spark, folder), "count-window-min") as (run, landing):
+        return run_count_window_min(spark, landing, run)
 
 
 # Word count ---------------------------------------------------------------
@@ -185,7 +193,17 @@ def count_window_min_stream(spark: SparkSession, folder: str) -> DataFrame:
 def run_stream_word_count(spark: SparkSession, landing: str, run: str, print_updates: bool = True) -> DataFrame:
     """Running count per non-empty word; updates printed and kept per batch."""
     lines = replay.stream_folder(spark, landing, LINE_SCHEMA)
-    counts = words.count_tokens(words.tokenize(lines, drop_empty=True))
+    return _run_count(spark, words.tokenize(lines, drop_empty=True), run, print_updates)
+
+
+def run_topic_word_count(spark: SparkSession, source, run: str, print_updates: bool = True) -> DataFrame:
+    """Running count per word of a topic's messages; words lie between spaces."""
+    tokens = _records_stream(spark, source).select(F.explode(F.split("value", " ", -1)).alias("token"))
+    return _run_count(spark, tokens.where("token != ''"), run, print_updates)
+
+
+def _run_count(spark: SparkSession, tokens: DataFrame, run: str, print_updates: bool) -> DataFrame:
+    counts = words.count_tokens(tokens)
     updates = f"{run}/updates"
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -203,10 +221,15 @@ def run_stream_word_count(spark: SparkSession, landing: str, run: str, print_upd
 
 def stream_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Whole streaming word count over text lines replayed in line order."""
-    run = new_run_folder(spark, "stream-word-count")
-    landing = f"{run}/landing"
-    replay.land_lines(catalog.text_lines(spark, folder), landing, REPLAY_SLICES)
-    return run_stream_word_count(spark, landing, run)
+    with scratch_folder(spark, "stream-word-count-landing") as landing:
+        replay.land_lines(catalog.text_lines(spark, folder), landing, REPLAY_SLICES)
+        return run_stream_word_count(spark, landing, new_run_folder(spark, "stream-word-count"))
+
+
+def topic_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole streaming word count over the app-log topic."""
+    with _replayed(spark, catalog.app_log_feed(spark, folder), "topic-word-count") as (run, landing):
+        return run_topic_word_count(spark, landing, run)
 
 
 # Topic print ----------------------------------------------------------------
@@ -228,8 +251,68 @@ def run_topic_print(spark: SparkSession, landing: str, run: str, print_values: b
 
 def topic_print_job(spark: SparkSession, folder: str) -> DataFrame:
     """Read the app-log topic from the earliest offset and print every message."""
-    run, landing = _replayed(spark, catalog.app_log_feed(spark, folder), "topic-print")
-    return run_topic_print(spark, landing, run)
+    with _replayed(spark, catalog.app_log_feed(spark, folder), "topic-print") as (run, landing):
+        return run_topic_print(spark, landing, run)
+
+
+# Routed readings ------------------------------------------------------------
+
+
+def _tagged_stream(spark: SparkSession, source) -> DataFrame:
+    records = _records_stream(spark, source)
+    return sensors.tag_threshold(sensors.readings(records, distinct=False, keep=("partition", "offset")))
+
+
+def run_status_feed(spark: SparkSession, source, run: str) -> DataFrame:
+    """Warnings and health notes on the stream, each emitted once."""
+    out = f"{run}/out"
+    feed = sensors.status_feed(_tagged_stream(spark, source))
+    replay.run_available(feed.writeStream.format("parquet").option("path", out), f"{run}/checkpoint")
+    return spark.read.schema(feed.schema).parquet(out)
+
+
+def status_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged warning and health feed, computed on the sensor stream."""
+    with _replayed(spark, catalog.sensor_feed(spark, folder), "status-feed") as (run, landing):
+        return run_status_feed(spark, landing, run)
+
+
+def run_sensor_routing(spark: SparkSession, source, run: str, print_lines: bool = True,
+                       publish: Callable[[DataFrame], None] | None = None) -> dict[str, DataFrame]:
+    """Route readings by temperature, print each route's lines and publish the union.
+
+    Returns ``lines``, every routed line under its label, and ``topic``, the
+    published messages. ``publish`` sends a micro-batch of messages to a
+    broker, for example with :func:`streamlens.sinks.writers.write_topic`; a
+    batch that runs again sends its own messages again and no others.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(sensors.routed_lines(batch), f"{run}/lines", batch_id)
+        lines = spark.read.parquet(f"{run}/lines/batch={batch_id}")
+        if print_lines:
+            print_partitions(lines.select(F.concat_ws("> ", "label", "line").alias("line")))
+        messages = payloads.topic_messages(lines.where("label = 'union'"), "line")
+        _write_batch(messages, f"{run}/{payloads.OUTBOUND_TOPIC}", batch_id)
+        if publish:
+            publish(messages)
+
+    replay.run_available(_tagged_stream(spark, source).writeStream.foreachBatch(each), f"{run}/checkpoint")
+    return {
+        "lines": _read_batches(spark, f"{run}/lines", "partition int, offset bigint, label string, line string"),
+        "topic": _read_batches(spark, f"{run}/{payloads.OUTBOUND_TOPIC}", "value string"),
+    }
+
+
+def sensor_routing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole routing job; returns every routed line under its label."""
+    with _replayed(spark, catalog.sensor_feed(spark, folder), "sensor-routing") as (run, landing):
+        return run_sensor_routing(spark, landing, run)["lines"]
+
+
+def union_to_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The union's messages, published from the sensor stream batch by batch."""
+    with _replayed(spark, catalog.sensor_feed(spark, folder), "union-to-topic") as (run, landing):
+        return run_sensor_routing(spark, landing, run, print_lines=False)["topic"]
 
 
 # Log cleaning ---------------------------------------------------------------
@@ -269,8 +352,8 @@ def log_clean_outputs(spark: SparkSession, run: str) -> dict[str, DataFrame]:
 
 def log_clean_job(spark: SparkSession, folder: str) -> DataFrame:
     """Whole log-cleaning job; returns the outcome of every record."""
-    run, landing = _replayed(spark, catalog.app_log_feed(spark, folder), "log-clean")
-    return run_log_clean(spark, landing, run)["outcomes"]
+    with _replayed(spark, catalog.app_log_feed(spark, folder), "log-clean") as (run, landing):
+        return run_log_clean(spark, landing, run)["outcomes"]
 
 
 # Sensor monitor ---------------------------------------------------------------
@@ -320,6 +403,6 @@ def run_sensor_monitor(spark: SparkSession, landing: str, run: str, prior: DataF
 
 def sensor_monitor_job(spark: SparkSession, folder: str) -> DataFrame:
     """Whole sensor job; returns the sliding-window minima it emitted."""
-    run, landing = _replayed(spark, catalog.sensor_feed(spark, folder), "sensor-monitor")
-    prior = catalog.sensor_temp_prior(spark, folder)
-    return run_sensor_monitor(spark, landing, run, prior)["windows"]
+    with _replayed(spark, catalog.sensor_feed(spark, folder), "sensor-monitor") as (run, landing):
+        prior = catalog.sensor_temp_prior(spark, folder)
+        return run_sensor_monitor(spark, landing, run, prior)["windows"]

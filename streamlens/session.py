@@ -8,6 +8,8 @@ machine-local temporary folder, which other executors could not see.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,6 +80,17 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/streamlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh run folder for intermediate files, removed on leaving the block."""
+    folder = new_run_folder(spark, name)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a checkpoint in the shared folder."""
     context = df.sparkSession.sparkContext

@@ -2,70 +2,78 @@
 
 A live topic delivers each record once, in offset order. A landed table
 holds the same records, possibly with copies. To run a streaming job over
-it, the records are de-duplicated and written into a landing folder as a
-sequence of files, each a contiguous stretch of arrival order, one write
-after another so that file times follow arrival. A file stream that takes
-one file per trigger then sees the feed in micro-batches in arrival order.
+it, the records are de-duplicated, cut into *slices*, contiguous stretches of
+their order, and each slice is written as the same number of files by as many
+tasks. Slices are written one after another, so that file times follow the
+order. A file stream that takes a slice's files per trigger then sees one
+slice per micro-batch, and reads it with many tasks.
+
+A file that would hold no rows would not be written, and the files of later
+slices would move up into the batch before. So every file starts with a blank
+row, which :func:`stream_folder` leaves out.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from streamlens.operators import scan
 from streamlens.schemas import ARRIVAL_ORDER, TOPIC_RECORD
+from streamlens.session import scratch_folder
 from streamlens.sources.topics import distinct_records
 
-
-ROWS_PER_SLICE = 2_000_000
-
-
-def land_records(records: DataFrame, folder: str, slices: int = 4,
-                 rows_per_slice: int = ROWS_PER_SLICE) -> int:
-    """Write distinct topic records into ``folder`` as arrival-ordered files.
-
-    At least ``slices`` files, more when a slice would exceed
-    ``rows_per_slice`` rows. Slice bounds are approximate quantiles of
-    ingest time, so slices hold similar numbers of records. The distinct
-    records are staged once, partitioned by slice, next to ``folder``; each
-    slice is then written as one sorted file, one after another, so that
-    file times follow arrival order. Returns the number of slices.
+ROWS_PER_SLICE = 20_000_000
+FILES_PER_SLICE = 16
+
+
+def _land(rows: DataFrame, order: tuple[str, ...], folder: str, slices: int, files: int) -> None:
+    """Write ``rows`` into ``folder`` as ``slices`` stretches of ``order``, ``files`` files each."""
+    spark = rows.sparkSession
+    place = F.spark_partition_id()
+    placed = rows.repartitionByRange(slices * files, *order).select(
+        "*", F.floor(place / files).cast("int").alias("_slice"), (place % files).alias("_file"))
+    blanks = spark.range(files).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema], F.col("id").cast("int").alias("_file"))
+    with scratch_folder(spark, "slices") as staging:
+        placed.write.partitionBy("_slice").parquet(staging)
+        staged = spark.read.schema(placed.schema).parquet(staging)
+        for k in range(slices):
+            part = staged.where(F.col("_slice") == k).drop("_slice").unionByName(blanks)
+            part = part.repartitionById(files, F.col("_file")).sortWithinPartitions(*order)
+            part.drop("_file").write.mode("append").parquet(folder)
+
+
+def land_records(records: DataFrame, folder: str, slices: int = 4, rows_per_slice: int = ROWS_PER_SLICE,
+                 files: int = FILES_PER_SLICE) -> int:
+    """Write distinct topic records into ``folder`` as slices in arrival order.
+
+    At least ``slices`` slices, more when one would exceed about
+    ``rows_per_slice`` rows, which bounds what a micro-batch holds. Returns
+    the number of slices.
     """
+    slices = max(slices, -(-records.count() // rows_per_slice))
     distinct = distinct_records(records).select(*TOPIC_RECORD.fieldNames())
-    total = distinct.count()
-    per_slice = max(1, min(rows_per_slice, -(-total // max(1, slices))))
-    sliced, n_slices = scan.with_chunks(distinct, scan.time_micros("ingest_time"), per_slice, total=total)
-    staging = f"{folder.rstrip('/')}-staging-{uuid.uuid4().hex[:8]}"
-    sliced.write.partitionBy(scan.CHUNK).mode("errorifexists").parquet(staging)
-    spark = records.sparkSession
-    for k in range(n_slices):
-        part = spark.read.parquet(staging).where(F.col(scan.CHUNK) == k).select(*TOPIC_RECORD.fieldNames())
-        part.coalesce(1).sortWithinPartitions(*ARRIVAL_ORDER).write.mode("append").parquet(folder)
-    return n_slices
-
-
-def land_lines(lines: DataFrame, folder: str, slices: int = 4) -> None:
-    """Write text lines into ``folder`` as ``slices`` files in line order."""
-    (
-        lines.select("file", "line_no", "line")
-        .repartitionByRange(slices, "file", "line_no")
-        .sortWithinPartitions("file", "line_no")
-        .write.mode("append").parquet(folder)
-    )
+    _land(distinct, ARRIVAL_ORDER, folder, slices, files)
+    return slices
+
+
+def land_lines(lines: DataFrame, folder: str, slices: int = 4, rows_per_slice: int = ROWS_PER_SLICE,
+               files: int = FILES_PER_SLICE) -> int:
+    """Write text lines into ``folder`` as slices in line order; see :func:`land_records`."""
+    slices = max(slices, -(-lines.count() // rows_per_slice))
+    _land(lines.select("file", "line_no", "line"), ("file", "line_no"), folder, slices, files)
+    return slices
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType,
-                  files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over a landing folder, ``files_per_trigger`` files per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+                  files_per_trigger: int = FILES_PER_SLICE) -> DataFrame:
+    """A file stream over a landing folder, one slice per micro-batch.
+
+    ``files_per_trigger`` is the number of files per slice of the landing.
+    """
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+    return rows.where(F.col(schema.fieldNames()[0]).isNotNull())
 
 
 def run_available(query_builder, checkpoint: str, name: str | None = None):

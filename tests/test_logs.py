@@ -196,3 +196,24 @@ def test_payload_that_closes_the_list_early_is_no_envelope(spark):
     df = spark.createDataFrame([(p,) for p in payloads], "payload string")
     found = df.select(logs.single_envelope(logs.envelope_list(F.col("payload"))).isNotNull()).collect()
     assert [r[0] for r in found] == [False, False, True, True, False]
+
+
+def test_sent_at(spark):
+    cases = {
+        "1709510400123": 1709510400123000, "1709510400": 1709510400000000, "2024-03-04 08:00:00": 1709510400000000,
+        "2024-02-30 08:00:00": None, "2024-13-01 08:00:00": None, "2024-03-04 24:00:00": None,
+        "2024-03-04 08:00:60": None, "0000-03-04 08:00:00": None, " 1709510400": None, "+170951040": None,
+        "1709510400\n": None, "170951040": None, "": None, None: None,
+    }
+    rows = spark.createDataFrame([(k,) for k in cases], "text string")
+    got = rows_of(rows.select("text", logs.sent_at(F.col("text")).alias("at")))
+    assert {r["text"]: r["at"] for r in got} == cases
+
+
+def test_every_typed_record_has_an_event_time_row(spark, odd):
+    got = log_tables.log_event_time(spark, odd)
+    for kind in ("heartbeat", "client", "web_page"):
+        want = getattr(log_tables, f"{kind}_logs")(spark, odd).select("partition", "offset")
+        own = got.where(F.col("kind") == kind).select("partition", "offset")
+        assert own.exceptAll(want).count() == 0 and want.exceptAll(own).count() == 0
+    assert got.where("event_time IS NOT NULL").count() > 0

@@ -9,6 +9,7 @@ from helpers import data_dir, rows_of, same_double
 from pyspark.sql import functions as F
 
 from streamlens import catalog
+from streamlens.operators import sensors
 from streamlens.plans import log_tables, sensor_tables, stream_jobs, word_tables
 from streamlens.schemas import TOPIC_RECORD
 from streamlens.session import checkpoint_root
@@ -102,12 +103,60 @@ def test_log_clean_job_tables(spark, folder):
 
 def test_jobs_take_a_stream_as_source(spark, folder):
     run = run_folder(spark, "stream-source")
-    replay.land_records(catalog.app_log_feed(spark, folder), f"{run}/landing", 2)
+    log_tables.topic_source(spark, folder).write.parquet(f"{run}/landing")
     source = spark.readStream.schema(TOPIC_RECORD).parquet(f"{run}/landing")
     out = stream_jobs.run_log_clean(spark, source, run)
     assert out["outcomes"].count() == log_tables.topic_source(spark, folder).count()
 
 
+def test_each_slice_is_one_batch_of_many_files(spark, folder):
+    run = run_folder(spark, "slices")
+    landing = f"{run}/landing"
+    feed = catalog.sensor_feed(spark, folder)
+    assert replay.land_records(feed, landing, slices=3, files=5) == 3
+    # Fewer records than files: the files are there all the same.
+    assert replay.land_records(feed.limit(2), landing, slices=1, files=5) == 1
+    spans = {}
+
+    def each(batch, batch_id):
+        row = batch.agg(F.min("ingest_time"), F.max("ingest_time"), F.count("*")).first()
+        spans[batch_id] = (*row, len(batch.select(F.input_file_name()).distinct().collect()))
+
+    stream = replay.stream_folder(spark, landing, TOPIC_RECORD, files_per_trigger=5)
+    replay.run_available(stream.writeStream.foreachBatch(each), f"{run}/checkpoint")
+    assert sorted(spans) == [0, 1, 2, 3]
+    assert spans[0][1] <= spans[1][0] and spans[1][1] <= spans[2][0]
+    assert all(spans[k][3] == 5 for k in range(3)) and spans[3][2] <= 2
+    assert sum(spans[k][2] for k in range(3)) == feed.select("partition", "offset").distinct().count()
+
+
+def test_sensor_routing_survives_restart(spark, folder):
+    run = run_folder(spark, "routing")
+    landing = f"{run}/landing"
+    rest = land_in_two_parts(spark, catalog.sensor_feed(spark, folder), landing)
+    stream_jobs.run_sensor_routing(spark, landing, run, print_lines=False)
+    rest()
+    out = stream_jobs.run_sensor_routing(spark, landing, run, print_lines=False)
+    want = sensor_tables.union_to_topic(spark, folder, publish=False)
+    for got in (out["topic"], out["lines"].where("label = 'union'").selectExpr("line AS value")):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    by_label = {r["label"]: r["count"] for r in out["lines"].groupBy("label").count().collect()}
+    total = sensor_tables.parse_readings(spark, folder).count()
+    assert by_label["all"] == by_label["coMap"] == by_label["high"] + by_label["low"] == total
+    assert by_label["union"] == 2 * total + by_label["high"]
+
+
+def test_routed_lines(spark):
+    tagged = spark.createDataFrame(
+        [(0, 1, "a", 5, 31.5, "high"), (0, 2, "b", 6, 30.0, "low")],
+        "partition int, offset bigint, id string, timestamp bigint, temperature double, tag string")
+    got = sorted((r["offset"], r["label"], r["line"]) for r in sensors.routed_lines(tagged).collect())
+    a, b = "SensorReading(a,5,31.5)", "SensorReading(b,6,30.0)"
+    assert got == [
+        (1, "all", a), (1, "coMap", "(a,31.5,warning)"), (1, "high", a), *[(1, "union", a)] * 3,
+        (2, "all", b), (2, "coMap", "(b,healthy)"), (2, "low", b), *[(2, "union", b)] * 2]
+
+
 def test_topic_print_job(spark, folder):
     got = rows_of(stream_jobs.topic_print_job(spark, folder))
     want = rows_of(log_tables.topic_source(spark, folder).select("partition", "offset", "value"))
