@@ -35,6 +35,7 @@ HASHES, BANDS, BAND_ROWS, BATCH = 128, 25, 5, 32
 MISS = 1e-5
 # A block of texts that one task holds: at most so many, with so many shingles.
 BLOCK_TEXTS, BLOCK_SHINGLES = 4096, 2_000_000
+CENTRE_PARTS = 64
 
 _FACTORS = (_stream(3, HASHES) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = (_stream(4, HASHES) >> np.uint64(32)).astype(np.uint32)
@@ -181,7 +182,10 @@ def _meetings(members: DataFrame, sets: DataFrame) -> DataFrame:
 
     open_ = largest.select("centre", "main", blocks(F.col("texts"), F.col("shingles")).alias("all_blocks"), blocks(
         F.col("texts") - F.col("top.texts"), F.col("shingles") - F.col("top.shingles")).alias("minor_blocks"))
-    rows = members.join(open_, "centre").withColumn("deal", F.xxhash64("id"))
+    # A centre's members are spread over several tasks, each with its own copy of the centre's row.
+    spread = open_.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(CENTRE_PARTS - 1))))
+    rows = members.withColumn("deal", F.xxhash64("id")).withColumn("part", F.pmod("deal", F.lit(CENTRE_PARTS)).cast("int"))
+    rows = rows.join(spread, ["centre", "part"])
 
     def dealt(df, minor):
         own, other = ("minor_blocks", "all_blocks") if minor else ("all_blocks", "minor_blocks")
