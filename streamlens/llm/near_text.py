@@ -36,6 +36,8 @@ MISS = 1e-5
 # A block of texts that one task holds: at most so many, with so many shingles.
 BLOCK_TEXTS, BLOCK_SHINGLES = 4096, 2_000_000
 CENTRE_PARTS = 64
+# Texts or pairs, with their whole sets, that a task holds outside such blocks.
+BATCH_TEXTS = 1000
 
 _FACTORS = (_stream(3, HASHES) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = (_stream(4, HASHES) >> np.uint64(32)).astype(np.uint32)
@@ -217,7 +219,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id IS NOT NULL")
     schema = "id long, n_shingles long, signature binary"
-    with Scratch(spark, "near-text") as scratch:
+    with Scratch(spark, "near-text", BATCH_TEXTS) as scratch:
         marked = scratch.keep(texts.mapInArrow(
             _features(words, False), schema + ", set_id binary, bands array<long>"), "signatures")
         classes = scratch.keep(marked.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("id")), "classes")

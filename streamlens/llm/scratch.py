@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.session import checkpoint_root, new_run_folder
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 class Scratch:
     """A fresh run folder for intermediate Parquet tables, removed on exit.
@@ -13,16 +15,24 @@ class Scratch:
     ``keep`` writes a table and reads it back, so that a lost executor costs
     its running tasks and not the work before. ``result`` ends a run: it
     checkpoints the final table, which then no longer reads the folder.
+
+    ``batch_rows`` sets how many rows a Python function gets at once during
+    the run, where rows are wide.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, batch_rows: int | None = None):
         self.spark = spark
         self.folder = new_run_folder(spark, name)
+        self.batch_rows = batch_rows
 
     def __enter__(self) -> Scratch:
+        self.rows_before = self.spark.conf.get(BATCH_ROWS)
+        if self.batch_rows:
+            self.spark.conf.set(BATCH_ROWS, self.batch_rows)
         return self
 
     def __exit__(self, *_) -> None:
+        self.spark.conf.set(BATCH_ROWS, self.rows_before)
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
