@@ -37,12 +37,14 @@ from streamlens.schemas import (
 )
 from streamlens.sources.topics import distinct_records
 
-ENVELOPE_MEMBERS = ("logType", "source", "line", "sendTime")
-_ENVELOPE_LIST_SCHEMA = "array<struct<logType:string,source:string,line:string,sendTime:string>>"
+# Column of each envelope member.
+ENVELOPE_MEMBERS = {"logType": "log_type", "source": "source", "line": "line", "sendTime": "send_time"}
+_ENVELOPE_LIST_SCHEMA = "array<map<string,string>>"
 # Strict JSON: no single quotes, no NaN or Infinity tokens.
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
-# A member name spelled with other letter case than the envelope's own.
-_OTHER_CASE_MEMBER = r'"(?!(?:logType|source|line|sendTime)")(?i:logtype|source|line|sendtime)"\s*:'
+# A JSON number, and a sign that a payload holds one whose text a parser would change.
+_NUMBER = r"(?<![^\s:,\[])-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?![^\s,}\]])"
+_CHANGING_NUMBER = r"[:,\[]\s*-?(?:[0-9]+[.eE]|0)"
 
 
 def scrub(value: Column) -> Column:
@@ -68,16 +70,16 @@ def log_prefilter(records: DataFrame) -> DataFrame:
     return log_scrub(records).where(passes_prefilter(F.col("payload")))
 
 
-def _member_names_normalized(payload: Column) -> Column:
-    """Rewrite envelope member names to their canonical case.
+def _numbers_as_text(payload: Column) -> Column:
+    """Turn the payload's numbers into strings between ampersands.
 
-    Scrubbed payloads hold no backslashes, so a quoted name followed by a
-    colon is always a member name, never text inside a string.
+    A parser would give ``1e3`` as ``1000.0`` and ``2.50`` as ``2.5``. Scrubbed
+    payloads hold no backslashes, so every second part between quotes lies
+    outside strings, and no ampersands, so the marks can be told apart.
     """
-    fixed = payload
-    for name in ENVELOPE_MEMBERS:
-        fixed = F.regexp_replace(fixed, rf'"(?i:{name})"(\s*):', f'"{name}"$1:')
-    return F.when(payload.rlike(_OTHER_CASE_MEMBER), fixed).otherwise(payload)
+    marked = F.transform(F.split(payload, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.regexp_replace(part, _NUMBER, '"&$0&"')).otherwise(part))
+    return F.when(payload.rlike(_CHANGING_NUMBER), F.array_join(marked, '"')).otherwise(payload)
 
 
 def envelope_list(payload: Column) -> Column:
@@ -86,16 +88,25 @@ def envelope_list(payload: Column) -> Column:
     The list has exactly two items, the second being the mark, when the
     payload is one JSON object. Trailing text fails the parse; a second value
     adds an item; a payload that closes the list early lacks the mark, which
-    holds an ampersand and so cannot occur in a scrubbed payload. A JSON
-    string member gives its text, any other value its JSON text.
+    holds an ampersand and so cannot occur in a scrubbed payload.
     """
-    wrapped = F.concat(F.lit("["), _member_names_normalized(payload), F.lit(',{"logType":"&"}]'))
+    wrapped = F.concat(F.lit("["), _numbers_as_text(payload), F.lit(',{"end":"&"}]'))
     return F.from_json(wrapped, _ENVELOPE_LIST_SCHEMA, _JSON_OPTIONS)
 
 
 def single_envelope(parsed: Column) -> Column:
-    """The envelope when the payload was exactly one object, else null."""
-    return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)["logType"] == "&"), F.get(parsed, 0))
+    """The envelope's members when the payload was exactly one object, else null."""
+    return F.when((F.size(parsed) == 2) & (F.try_element_at(F.get(parsed, 1), F.lit("end")) == "&"), F.get(parsed, 0))
+
+
+def envelope_member(envelope: Column, name: str) -> Column:
+    """A member's text: of a JSON string its content, of any other value its JSON text.
+
+    Letter case of the name is ignored, and the last repeat wins.
+    """
+    named = F.filter(F.map_entries(envelope), lambda e: F.lower(e["key"]) == name.lower())
+    text = F.try_element_at(named, F.lit(-1))["value"]
+    return F.when(text.contains("&"), F.regexp_replace(text, '"?&([^&"]*)&"?', "$1")).otherwise(text)
 
 
 def route_of(log_type_code: Column, source_code: Column) -> Column:
@@ -185,17 +196,13 @@ def open_envelopes(records: DataFrame) -> DataFrame:
     opened = evaluate_once(
         scrubbed.select("*", ok.alias("prefilter_ok"), F.when(ok, envelope_list(F.col("payload"))).alias("_envs"))
     )
-    env = single_envelope(F.col("_envs"))
-    return opened.select(
-        "partition", "offset", "value", "payload", "prefilter_ok",
-        env.isNotNull().alias("json_ok"),
-        env["logType"].alias("log_type"),
-        env["source"].alias("source"),
-        env["line"].alias("line"),
-        env["sendTime"].alias("send_time"),
-        strict_int(env["logType"]).alias("log_type_code"),
-        strict_int(env["source"]).alias("source_code"),
+    members = evaluate_once(
+        opened.withColumn("_env", single_envelope(F.col("_envs"))).select(
+            "partition", "offset", "value", "payload", "prefilter_ok", F.col("_env").isNotNull().alias("json_ok"),
+            *[envelope_member(F.col("_env"), name).alias(column) for name, column in ENVELOPE_MEMBERS.items()])
     )
+    return members.select(
+        "*", strict_int(F.col("log_type")).alias("log_type_code"), strict_int(F.col("source")).alias("source_code"))
 
 
 def classify(records: DataFrame) -> DataFrame:

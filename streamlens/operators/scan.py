@@ -5,99 +5,63 @@ of the last three readings, the greatest event time seen so far) are
 naturally a window ``partitionBy(key).orderBy(arrival)``. That puts every
 row of a key into one task, and one sensor may carry a third of a feed.
 
-Here the arrival order is cut into *chunks*: contiguous ranges of the order
-column whose bounds are approximate quantiles over all rows, so each chunk
-holds about ``rows_per_chunk`` rows whatever the key distribution. Work is
-then done in two levels:
+Here the order is cut into *chunks*: contiguous stretches that hold about
+``rows_per_chunk`` rows each, whatever the key distribution. Work is then done
+in two levels:
 
 1. a window per ``(key, chunk)``, bounded by the chunk size;
 2. a small table with one row per ``(key, chunk)``, where a window per key
    carries totals from earlier chunks. A key has at most as many rows there
-   as there are chunks, so this level is bounded too.
+   as there are chunks.
 
 The carry is joined back on ``(key, chunk)``; the big side is already
 hash-partitioned on those columns by the first window, so only the small
-side moves. When the whole input fits in one chunk the second level is
-skipped and the result is an ordinary window, evaluated in exact order.
+side moves. The plan is the same for every size of input.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlens.session import checkpointed
+
 CHUNK = "_chunk"
 
 # Rows per chunk: a chunk of one key is sorted and windowed by one task.
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
+# Tasks that deal the rows of one chunk.
+RANGES_PER_CHUNK = 8
 
 
-def time_micros(c: Column | str) -> Column:
-    """Microseconds since the epoch of a timestamp column, as a double."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.unix_micros(c).cast("double")
-
+def with_chunks(df: DataFrame, order: list[str], rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Add ``_chunk``: the index of the stretch of ``order`` each row falls in.
 
-def chunk_bounds(df: DataFrame, order_value: Column, rows_per_chunk: int,
-                 total: int | None = None) -> list[float]:
-    """Inner chunk bounds over ``order_value``: approximate quantiles.
-
-    Two light passes over one column: a count (skipped when ``total`` is
-    given), then, only when more than one chunk is needed, the quantiles.
-    The driver receives at most one number per chunk.
-    """
-    if total is None:
-        total = df.count()
-    chunks = max(1, math.ceil(total / max(1, rows_per_chunk)))
-    if chunks == 1:
-        return []
-    probs = [i / chunks for i in range(1, chunks)]
-    accuracy = max(10_000, 8 * chunks)
-    row = df.select(F.percentile_approx(order_value, probs, accuracy).alias("q")).first()
-    bounds = sorted({float(b) for b in (row["q"] or []) if b is not None})
-    return bounds
-
-
-def with_chunks(df: DataFrame, order_value: Column, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                bounds: list[float] | None = None, total: int | None = None) -> tuple[DataFrame, int]:
-    """Add ``_chunk``: the index of the arrival range each row falls in.
-
-    ``order_value`` must be numeric and non-decreasing along the order of the
-    scan (ties share a chunk). Returns the frame and the number of chunks.
+    Spark samples the order columns and picks bounds for ranges of similar
+    size; several neighbouring ranges make a chunk. Only rows that agree in all
+    order columns, copies of a record, are sure to share one. Sampled bounds
+    can differ each time the shuffle runs, so it runs once and the result is
+    checkpointed.
     """
-    if bounds is None:
-        bounds = chunk_bounds(df, order_value, rows_per_chunk, total)
-    if not bounds:
-        return df.withColumn(CHUNK, F.lit(0)), 1
-    value_col = "_chunk_value"
-    splits = [-math.inf, *bounds, math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol=value_col, outputCol=CHUNK).transform(
-        df.withColumn(value_col, order_value)
-    )
-    return bucketed.withColumn(CHUNK, F.col(CHUNK).cast("int")).drop(value_col), len(splits) - 1
+    chunks = max(1, -(-df.count() // rows_per_chunk))
+    ranged = df.repartitionByRange(chunks * RANGES_PER_CHUNK, *order)
+    return checkpointed(ranged.withColumn(CHUNK, F.floor(F.spark_partition_id() / RANGES_PER_CHUNK).cast("int")))
 
 
 def carry_from_earlier_chunks(windowed: DataFrame, keys: list[str], chunk_totals: dict[str, Column],
-                              carries: dict[str, tuple[Column, str]], n_chunks: int) -> DataFrame:
+                              carries: dict[str, Column]) -> DataFrame:
     """Join per-row carries computed from the chunks before each row's chunk.
 
     ``chunk_totals`` are aggregate expressions per ``(keys, chunk)`` (for
-    example ``F.count("*")``). ``carries`` maps a name to a window
-    expression over those totals, built with :func:`earlier`, and its SQL
-    type. A row in a key's first chunk gets null carries; with a single
-    chunk every carry is null and no join is planned.
+    example ``F.count("*")``). ``carries`` maps a name to an expression over
+    those totals and the carries named before it, usually over the window
+    :func:`earlier`.
     """
-    if n_chunks == 1:
-        return windowed.select("*", *[F.lit(None).cast(t).alias(n) for n, (_, t) in carries.items()])
     group = [*keys, CHUNK]
-    totals = windowed.groupBy(*group).agg(*[e.alias(n) for n, e in chunk_totals.items()])
-    carried = totals.select(*group, *[e.cast(t).alias(n) for n, (e, t) in carries.items()])
-    # Without keys the carry table has one row per chunk: a proven bound.
-    small = F.broadcast(carried) if not keys else carried
-    return windowed.join(small, on=group, how="left")
+    carried = windowed.groupBy(*group).agg(*[e.alias(n) for n, e in chunk_totals.items()])
+    for name, expression in carries.items():
+        carried = carried.withColumn(name, expression)
+    return windowed.join(carried.select(*group, *carries), on=group, how="left")
 
 
 def earlier(keys: list[str]):

@@ -24,7 +24,7 @@ The streaming forms are in :mod:`streamlens.streaming.keyed_state`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.operators import scan
@@ -57,39 +57,42 @@ def rolling_reduce(readings: DataFrame, step: int = ROLLING_STEP,
     partition, offset, id, timestamp, temperature.
     """
     keys, order = ["id"], list(ARRIVAL_ORDER)
-    chunked, n_chunks = scan.with_chunks(readings, scan.time_micros("ingest_time"), rows_per_chunk)
     w = scan.chunk_window(keys, order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = _drop_copies(chunked, w).withColumn("_j", F.row_number().over(w))
-
-    # Level 1: each reading's position i within its key.
-    positioned = scan.carry_from_earlier_chunks(
-        rows, keys,
-        chunk_totals={"_rows": F.count(F.lit(1))},
-        carries={"_before": (F.sum("_rows").over(scan.earlier(keys)), "bigint")},
-        n_chunks=n_chunks,
-    ).withColumn("_i", F.coalesce(F.col("_before"), F.lit(0)) + F.col("_j"))
-
-    # Level 2: running sum and running minimum of the unrolled timestamp term.
-    term = F.col("timestamp") - F.lit(step) * F.greatest(F.col("_i") - 1, F.lit(1))
-    local = positioned.select(
+    rows = _drop_copies(scan.with_chunks(readings, order, rows_per_chunk), w).withColumn("_j", F.row_number().over(w))
+
+    # With ``before`` readings of the key in earlier chunks, i = before + j: the
+    # chunk's own minimum uses j and is lowered by step * before afterwards. Its
+    # first reading is kept apart, since it may be the key's first.
+    later = F.when(F.col("_j") > 1, F.col("timestamp") - F.lit(step) * (F.col("_j") - 1))
+    first = F.when(F.col("_j") == 1, F.col("timestamp"))
+    local = rows.select(
         "*",
         F.sum("temperature").over(running).alias("_local_sum"),
-        F.min(term).over(running).alias("_local_min"),
+        F.min(later).over(running).alias("_later_min"),
+        F.min(first).over(running).alias("_first"),
     )
+
+    def least_term() -> Column:
+        head = F.col("_first") - F.when(F.col("_before") == 0, F.lit(step)).otherwise(0)
+        return F.least(head, F.col("_later_min")) - F.lit(step) * F.col("_before")
+
     carried = scan.carry_from_earlier_chunks(
         local, keys,
-        chunk_totals={"_chunk_sum": F.sum("temperature"), "_chunk_min": F.min(term)},
+        chunk_totals={
+            "_rows": F.count(F.lit(1)), "_chunk_sum": F.max_by("_local_sum", "_j"),
+            "_later_min": F.min("_later_min"), "_first": F.min("_first"),
+        },
         carries={
-            "_sum_before": (F.sum("_chunk_sum").over(scan.earlier(keys)), "double"),
-            "_min_before": (F.min("_chunk_min").over(scan.earlier(keys)), "bigint"),
+            "_before": F.coalesce(F.sum("_rows").over(scan.earlier(keys)), F.lit(0)),
+            "_sum_before": F.sum("_chunk_sum").over(scan.earlier(keys)),
+            "_chunk_min": least_term(),
+            "_min_before": F.min("_chunk_min").over(scan.earlier(keys)),
         },
-        n_chunks=n_chunks,
-    )
-    first = F.col("_i") == 1
-    timestamp = F.when(first, F.col("timestamp")).otherwise(
-        F.lit(step) * F.col("_i") + F.least(F.col("_local_min"), F.col("_min_before"))
     )
+    i = F.col("_before") + F.col("_j")
+    timestamp = F.when(i == 1, F.col("timestamp")).otherwise(
+        F.lit(step) * i + F.least(least_term(), F.col("_min_before")))
     temperature = F.when(F.col("_sum_before").isNull(), F.col("_local_sum")).otherwise(
         F.col("_sum_before") + F.col("_local_sum")
     )
@@ -109,9 +112,8 @@ def count_window_min(readings: DataFrame, size: int = COUNT_WINDOW,
     min_temperature.
     """
     keys, order = ["id"], list(ARRIVAL_ORDER)
-    chunked, n_chunks = scan.with_chunks(readings, scan.time_micros("ingest_time"), rows_per_chunk)
     w = scan.chunk_window(keys, order)
-    rows = _drop_copies(chunked, w)
+    rows = _drop_copies(scan.with_chunks(readings, order, rows_per_chunk), w)
     local = rows.select(
         "*",
         F.collect_list("temperature").over(w.rowsBetween(-(size - 1), Window.currentRow)).alias("_recent"),
@@ -126,14 +128,10 @@ def count_window_min(readings: DataFrame, size: int = COUNT_WINDOW,
         local, keys,
         chunk_totals={"_chunk_tail": last_of_chunk},
         carries={
-            "_carry": (
-                F.flatten(F.collect_list("_chunk_tail").over(
-                    Window.partitionBy(*keys).orderBy(scan.CHUNK).rowsBetween(-(size - 1), -1)
-                )),
-                "array<double>",
-            )
+            "_carry": F.flatten(F.collect_list("_chunk_tail").over(
+                Window.partitionBy(*keys).orderBy(scan.CHUNK).rowsBetween(-(size - 1), -1)
+            )),
         },
-        n_chunks=n_chunks,
     )
     window_values = _last(
         F.concat(F.coalesce(F.col("_carry"), F.array().cast("array<double>")), F.col("_recent")), size

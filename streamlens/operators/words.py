@@ -63,8 +63,7 @@ def running_word_count(lines: DataFrame, ranges: int | None = None) -> DataFrame
     carried = scan.carry_from_earlier_chunks(
         local, ["word"],
         chunk_totals={"_range_count": F.count(F.lit(1))},
-        carries={"_before": (F.sum("_range_count").over(scan.earlier(["word"])), "bigint")},
-        n_chunks=n,
+        carries={"_before": F.sum("_range_count").over(scan.earlier(["word"]))},
     )
     return carried.select(
         "file", "line_no", "position", "word",

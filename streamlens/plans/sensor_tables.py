@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamlens import catalog
 from streamlens.operators import sensors, stateful, windows
-from streamlens.session import new_run_folder
+from streamlens.session import checkpointed, new_run_folder
 from streamlens.sinks import payloads, writers
 
 
@@ -85,30 +85,32 @@ def document_sink(spark: SparkSession, folder: str, index: bool = True) -> DataF
     return documents
 
 
-def latest_value_sink(spark: SparkSession, folder: str, write: bool = True) -> DataFrame:
-    """Each sensor's last-arrived temperature, as hash fields.
+def _new_hash(spark: SparkSession) -> str:
+    return f"{new_run_folder(spark, 'hashes')}/{payloads.HASH_NAME}"
 
-    With ``write`` the fields are also set in a table-backed hash under a
-    fresh run folder; a key-value server takes them through
+
+def latest_value_sink(spark: SparkSession, folder: str, hash_folder: str | None = None) -> DataFrame:
+    """Each sensor's last-arrived temperature, set as fields of a hash.
+
+    ``hash_folder`` holds the hash as a table and defaults to a new one; a
+    key-value server takes the fields through
     :func:`streamlens.sinks.writers.write_hash_fields`.
     """
-    fields = payloads.latest_values(sensors.readings(_feed(spark, folder), distinct=False))
-    if write:
-        writers.write_table_hash(fields, f"{new_run_folder(spark, 'hashes')}/{payloads.HASH_NAME}")
+    fields = checkpointed(payloads.latest_values(sensors.readings(_feed(spark, folder), distinct=False)))
+    writers.update_table_hash(fields, hash_folder or _new_hash(spark))
     return fields
 
 
-def latest_value_merge(spark: SparkSession, folder: str, write: bool = True) -> DataFrame:
-    """The hash after upserting the feed's latest temperatures into the prior one.
+def latest_value_merge(spark: SparkSession, folder: str, hash_folder: str | None = None) -> DataFrame:
+    """The hash after the feed's latest temperatures were set in it.
 
-    With ``write`` the merged hash replaces a table-backed copy of the prior
-    hash under a fresh run folder.
+    A hash that does not exist yet starts with the fields of the prior table.
     """
-    updates = payloads.latest_values(sensors.readings(_feed(spark, folder), distinct=False))
-    merged = payloads.merge_hash(catalog.sensor_temp_prior(spark, folder), updates)
-    if write:
-        writers.write_table_hash(merged, f"{new_run_folder(spark, 'hashes')}/{payloads.HASH_NAME}")
-    return merged
+    hash_folder = hash_folder or _new_hash(spark)
+    if not writers.table_exists(spark, hash_folder):
+        writers.update_table_hash(catalog.sensor_temp_prior(spark, folder), hash_folder)
+    latest_value_sink(spark, folder, hash_folder)
+    return writers.read_table_hash(spark, hash_folder)
 
 
 def sliding_min(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,7 @@ from streamlens.schemas import TOPIC_RECORD
 from streamlens.session import new_run_folder, scratch_folder
 from streamlens.sinks import payloads
 from streamlens.sinks.writers import print_partitions
+from streamlens.sources.topics import distinct_records
 from streamlens.streaming import keyed_state, replay
 from streamlens.streaming.window_state import SlidingMinState
 
@@ -320,14 +321,30 @@ def union_to_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
 LOG_TABLES = ("heartbeat", "client", "web_page")
 
 
+def _new_records(spark: SparkSession, batch: DataFrame, batch_id: int, done: str) -> DataFrame:
+    """A micro-batch's records, once each, without those of earlier batches listed in ``done``.
+
+    A consumer that restarts may deliver a stretch again. Offsets rise, so of
+    the earlier list only rows from the batch's lowest offset on are read.
+    """
+    batch = distinct_records(batch)
+    lowest = batch.agg(F.min("offset")).first()[0]
+    if batch_id == 0 or lowest is None:
+        return batch
+    earlier = spark.read.schema("partition int, offset bigint, batch bigint").parquet(done)
+    earlier = earlier.where((F.col("batch") < batch_id) & (F.col("offset") >= lowest))
+    return batch.join(earlier, ["partition", "offset"], "left_anti")
+
+
 def run_log_clean(spark: SparkSession, landing: str, run: str) -> dict[str, DataFrame]:
     """Clean app-log records into typed tables and quarantine, batch by batch.
 
+    A record that the stream delivers again has no effect.
     Each micro-batch is classified once and kept in memory while the four
     tables and the outcome list are written from it.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        classified = logs.classify(batch).persist()
+        classified = logs.classify(_new_records(spark, batch, batch_id, f"{run}/outcomes")).persist()
         for table in LOG_TABLES:
             rows = classified.where(F.col("outcome") == table).select("partition", "offset", f"{table}.*")
             _write_batch(rows, f"{run}/{table}", batch_id)
@@ -396,13 +413,19 @@ def run_sensor_monitor(spark: SparkSession, landing: str, run: str, prior: DataF
     hash_now = prior if last is None else spark.read.parquet(f"{hash_root}/batch={last}")
     return {
         "windows": windows_state.final(),
+        "open_windows": windows_state.still_open(),
         "quarantine": _read_batches(spark, f"{run}/quarantine", "partition int, offset bigint, value string"),
         "hash": hash_now,
     }
 
 
 def sensor_monitor_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole sensor job; returns the sliding-window minima it emitted."""
+    """Whole sensor job; returns the sliding-window minima it emitted.
+
+    The input ends here, so the windows still open are printed as well.
+    """
     with _replayed(spark, catalog.sensor_feed(spark, folder), "sensor-monitor") as (run, landing):
         prior = catalog.sensor_temp_prior(spark, folder)
-        return run_sensor_monitor(spark, landing, run, prior)["windows"]
+        found = run_sensor_monitor(spark, landing, run, prior)
+        print_partitions(payloads.print_lines(found["open_windows"]), ["line"])
+        return found["windows"]

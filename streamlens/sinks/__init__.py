@@ -13,8 +13,6 @@ from streamlens.sinks.payloads import (
     topic_messages,
 )
 from streamlens.sinks.writers import (
-    FolderDocumentIndex,
-    FolderHash,
     print_partitions,
     write_documents,
     write_hash_fields,
@@ -22,8 +20,6 @@ from streamlens.sinks.writers import (
 )
 
 __all__ = [
-    "FolderDocumentIndex",
-    "FolderHash",
     "latest_values",
     "merge_hash",
     "print_lines",

@@ -2,8 +2,8 @@
 
 Each writer takes a *client factory*: a picklable callable that returns a
 client on the executor. Real clients (a Redis or Elasticsearch library)
-are imported lazily by their factories; the folder-backed clients here need
-nothing beyond a shared file system and serve as the default and in tests.
+are imported lazily by their factories. Where no server is reachable, a
+table in shared storage can take the payloads instead.
 
 Delivery is at least once, as with any ``foreachPartition`` writer: a
 retried task sends its rows again. Hash fields and documents with a fixed
@@ -19,13 +19,16 @@ import os
 import uuid
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 # Functions here run on executors; ship them by value so that executors
 # need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_HASH_SCHEMA = "sensor_id string, temperature string, version bigint"
+
 def print_partitions(df: DataFrame, columns: list[str] | None = None) -> None:
     """Print every row on the executor that holds it, like a stream's print sink."""
     cols = columns or df.columns
@@ -38,12 +41,31 @@ def print_partitions(df: DataFrame, columns: list[str] | None = None) -> None:
     df.select(*cols).foreachPartition(_print)
 
 
-def write_table_hash(fields: DataFrame, folder: str) -> None:
-    """Set hash fields in a hash kept as a table: one row per field, replaced whole.
+def table_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether anything was written to ``folder`` yet."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def read_table_hash(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields of a hash kept as a table: each field with its latest value."""
+    written = spark.read.schema(_HASH_SCHEMA).parquet(folder)
+    latest = F.max_by("temperature", F.struct("version", "temperature"))
+    return written.groupBy("sensor_id").agg(latest.alias("temperature"))
+
+
+def update_table_hash(fields: DataFrame, folder: str) -> None:
+    """Set fields of the hash kept in ``folder``; the first call creates it.
 
-    Writing the same fields again leaves the table unchanged.
+    Fields whose value changes are added under a new version, so other fields
+    keep theirs and writing the same fields again adds nothing.
     """
-    fields.select("sensor_id", "temperature").write.mode("overwrite").parquet(folder)
+    spark, version = fields.sparkSession, 0
+    fields = fields.select("sensor_id", "temperature")
+    if table_exists(spark, folder):
+        version = 1 + (spark.read.schema(_HASH_SCHEMA).parquet(folder).agg(F.max("version")).first()[0] or 0)
+        fields = fields.subtract(read_table_hash(spark, folder))
+    fields.withColumn("version", F.lit(version).cast("bigint")).write.mode("append").parquet(folder)
 
 
 def write_folder_index(documents: DataFrame, folder: str) -> None:
@@ -69,27 +91,6 @@ def write_topic(messages: DataFrame, servers: str, topic: str) -> None:
     )
 
 
-class FolderHash:
-    """A hash kept as files: one JSON object of fields per written batch.
-
-    Stands in for a key-value server where none is reachable. Reading the
-    files in name order and letting later fields win gives the hash.
-    """
-
-    def __init__(self, folder: str, name: str):
-        self.folder = folder
-        self.name = name
-
-    def __call__(self):
-        return self
-
-    def hset_many(self, fields: dict[str, str]) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        path = os.path.join(self.folder, f"{self.name}-{uuid.uuid4().hex}.json")
-        with open(path, "w", encoding="utf-8") as out:
-            json.dump(fields, out, ensure_ascii=False)
-
-
 def write_hash_fields(fields: DataFrame, client_factory, key: str = "sensor_id",
                       value: str = "temperature", batch_size: int = 1000) -> None:
     """``HSET`` every ``(key, value)`` row, batched per partition.
@@ -113,24 +114,6 @@ def write_hash_fields(fields: DataFrame, client_factory, key: str = "sensor_id",
     fields.select(key, value).foreachPartition(_write)
 
 
-class FolderDocumentIndex:
-    """A search index kept as newline-delimited JSON bulk files."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def __call__(self):
-        return self
-
-    def bulk(self, actions: list[tuple[dict, str]]) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        path = os.path.join(self.folder, f"bulk-{uuid.uuid4().hex}.ndjson")
-        with open(path, "w", encoding="utf-8") as out:
-            for meta, source in actions:
-                out.write(json.dumps({"index": meta}, ensure_ascii=False) + "\n")
-                out.write(source + "\n")
-
-
 def write_documents(documents: DataFrame, client_factory, id_column: str | None = None,
                     batch_size: int = 500) -> None:
     """Index documents in bulk requests, one client per partition.

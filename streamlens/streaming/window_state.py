@@ -122,5 +122,8 @@ class SlidingMinState:
 
     def final(self) -> DataFrame:
         """Emitted windows plus the windows still open: the result once input ends."""
-        _, still_open = self._state(self.last_batch())
-        return self.emitted().unionByName(self._as_minima(still_open))
+        return self.emitted().unionByName(self.still_open())
+
+    def still_open(self) -> DataFrame:
+        """The minima so far of windows that no watermark has closed yet."""
+        return self._as_minima(self._state(self.last_batch())[1])

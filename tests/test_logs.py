@@ -11,15 +11,17 @@ from helpers import data_dir, rows_of
 from pyspark.sql import functions as F
 
 from streamlens.operators import logs
-from streamlens.plans import log_tables
+from streamlens.plans import log_tables, stream_jobs
 from streamlens.schemas import (
     CLIENT_FIELDS,
     CLIENT_INTS,
     HEARTBEAT_FIELDS,
     HEARTBEAT_INTS,
+    TOPIC_RECORD,
     WEB_PAGE_FIELDS,
     WEB_PAGE_INTS,
 )
+from streamlens.session import new_run_folder
 
 LAYOUTS = {
     "app_heartbeat": (HEARTBEAT_FIELDS, HEARTBEAT_INTS, "heartbeat"),
@@ -217,3 +219,30 @@ def test_every_typed_record_has_an_event_time_row(spark, odd):
         own = got.where(F.col("kind") == kind).select("partition", "offset")
         assert own.exceptAll(want).count() == 0 and want.exceptAll(own).count() == 0
     assert got.where("event_time IS NOT NULL").count() > 0
+
+
+def test_envelope_keeps_the_text_of_its_members(spark):
+    payloads = [
+        '{"logType":1e3,"source":2.50,"line":{"LogType":"x","n":[1.0, -0]},"sendTime":"at:5.0, 1e3"}',
+        '{"LOGTYPE":"1","source":3,"logtype":"2","sendTime":-0.10}',
+        '{"logType":01.5}', '{"logType":"1"},{}]', '{"logType":"1"},{}] junk', '{"logType":1.}',
+    ]
+    rows = [(0, i, None, p) for i, p in enumerate(payloads)]
+    feed = spark.createDataFrame(rows, "partition int, offset bigint, ingest_time timestamp, value string")
+    found = {r["offset"]: (r["log_type"], r["source"], r["line"], r["send_time"]) for r in logs.log_envelope(feed).collect()}
+    assert found == {
+        0: ("1e3", "2.50", '{"LogType":"x","n":[1.0,-0]}', "at:5.0, 1e3"),
+        1: ("2", "3", None, "-0.10"),
+    }
+
+
+def test_stream_with_copies_gives_one_outcome_per_record(spark):
+    # Made-up messages; the second file delivers a stretch of the first again.
+    run = new_run_folder(spark, "copies")
+    for numbers in (range(0, 8), range(5, 12), range(5, 12)):
+        rows = [(0, i, datetime(2024, 3, 4, tzinfo=timezone.utc), '{"logType":"9"}') for i in numbers]
+        feed = spark.createDataFrame(rows, TOPIC_RECORD)
+        feed.coalesce(1).write.mode("append").parquet(f"{run}/landing")
+    stream = spark.readStream.schema(TOPIC_RECORD).option("maxFilesPerTrigger", 1).parquet(f"{run}/landing")
+    outcomes = stream_jobs.run_log_clean(spark, stream, run)["outcomes"]
+    assert sorted(r["offset"] for r in outcomes.collect()) == list(range(12))

@@ -4,20 +4,66 @@ from __future__ import annotations
 
 import glob
 import json
+import os
+import sys
+import uuid
 from datetime import datetime, timedelta, timezone
 
-from helpers import rows_of
+from helpers import data_dir, rows_of
+from pyspark import cloudpickle
 
 from streamlens.operators import sensors, windows
-from streamlens.plans import stream_jobs
+from streamlens.plans import sensor_tables, stream_jobs
 from streamlens.session import new_run_folder
 from streamlens.sinks import payloads
-from streamlens.sinks.writers import FolderDocumentIndex, FolderHash, write_documents, write_hash_fields
+from streamlens.sinks.writers import read_table_hash, write_documents, write_hash_fields
 from streamlens.streaming import replay
 
+# Executors cannot import the test module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BASE = datetime(2024, 3, 4, tzinfo=timezone.utc)
 
 
+class FolderHash:
+    """A hash kept as files: one JSON object of fields per written batch.
+
+    Stands in for a key-value server where none is reachable. Reading the
+    files in name order and letting later fields win gives the hash.
+    """
+
+    def __init__(self, folder: str, name: str):
+        self.folder = folder
+        self.name = name
+
+    def __call__(self):
+        return self
+
+    def hset_many(self, fields: dict[str, str]) -> None:
+        os.makedirs(self.folder, exist_ok=True)
+        path = os.path.join(self.folder, f"{self.name}-{uuid.uuid4().hex}.json")
+        with open(path, "w", encoding="utf-8") as out:
+            json.dump(fields, out, ensure_ascii=False)
+
+
+class FolderDocumentIndex:
+    """A search index kept as newline-delimited JSON bulk files."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def __call__(self):
+        return self
+
+    def bulk(self, actions: list[tuple[dict, str]]) -> None:
+        os.makedirs(self.folder, exist_ok=True)
+        path = os.path.join(self.folder, f"bulk-{uuid.uuid4().hex}.ndjson")
+        with open(path, "w", encoding="utf-8") as out:
+            for meta, source in actions:
+                out.write(json.dumps({"index": meta}, ensure_ascii=False) + "\n")
+                out.write(source + "\n")
+
+
 def feed_of(spark, values, start=0):
     rows = [(0, start + i, BASE + timedelta(seconds=start + i), v) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, "partition int, offset bigint, ingest_time timestamp, value string")
@@ -77,3 +123,12 @@ def test_late_readings_over_micro_batches(spark):
     marked = windows.with_watermark_column(sensors.readings(everything, distinct=False), 1)
     late = {r["offset"]: r["windows_missed"] for r in rows_of(windows.late_readings(marked))}
     assert late == {3: 1, 4: 3}
+
+
+def test_hash_is_updated_in_place(spark):
+    tables, hash_folder = str(data_dir() / "sf0.01"), f"{new_run_folder(spark, 'hash')}/sensor_temp"
+    first = {tuple(r) for r in sensor_tables.latest_value_merge(spark, tables, hash_folder).collect()}
+    written = spark.read.parquet(hash_folder).count()
+    again = {tuple(r) for r in sensor_tables.latest_value_merge(spark, tables, hash_folder).collect()}
+    assert again == first and spark.read.parquet(hash_folder).count() == written
+    assert {tuple(r) for r in read_table_hash(spark, hash_folder).collect()} == first
