@@ -15,8 +15,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Training text for each language: passages taken from so many documents.
-DOCUMENTS, PASSAGE_CHARS = 192, 250
+# Letters that each training text gives, where a language has enough texts.
+PASSAGE_CHARS = 250
 # Dictionaries are cut to one size: a larger one would have an advantage.
 DICTIONARY_BYTES = 24_000
 # Long texts are compressed piece by piece: in a longer piece, what the text
@@ -42,24 +42,36 @@ def letters(text: str) -> str:
 def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> dict[str, bytes]:
     """One dictionary of raw text for each value of ``lang_col``.
 
-    The fit reads a bounded sample: about ``DOCUMENTS`` documents a language,
-    picked by a hash of their text, so that copies count once, and
-    ``PASSAGE_CHARS`` characters of each from a place that the hash picks too.
-    Rows without language or text are left out.
+    The fit reads a bounded sample of the distinct texts of each language,
+    picked by a hash: copies count once. ``PASSAGE_CHARS`` letters of each come
+    from a place that the hash picks too. A language whose texts are few gives
+    longer passages, so that its dictionary reaches the full size wherever its
+    texts hold that much. Rows without language or letters are left out.
     """
-    known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.lit("sample"), text_col).alias("pick"))
-    known = known.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    if not counts:
+    known = docs.select(
+        F.col(lang_col).alias("lang"), F.regexp_replace(text_col, r"[^\p{L}]+", " ").alias("text"),
+        F.xxhash64(F.lit("sample"), text_col).alias("pick")).where("lang IS NOT NULL AND text RLIKE '[^ ]'")
+    lengths = [PASSAGE_CHARS << k for k in range((DICTIONARY_BYTES // PASSAGE_CHARS).bit_length() + 1)]
+    texts = known.groupBy("lang", "pick").agg(F.max(F.char_length(F.trim("text"))).alias("n"))
+    # One less for each passage: both its ends can fall on a space.
+    sums = texts.groupBy("lang").agg(*[F.sum(F.least("n", F.lit(most)) - 1).alias(str(most)) for most in lengths]).collect()
+    if not sums:
         return {}
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, DOCUMENTS / n))])
-    chosen = known.where(F.pmod("pick", F.lit(1 << 20)) < F.try_element_at(share, F.col("lang")) * (1 << 20))
-    start = F.pmod(F.xxhash64("pick"), F.greatest(F.char_length("text") - PASSAGE_CHARS, F.lit(0)) + 1) + 1
-    rows = chosen.select("lang", "pick", F.substring("text", start.cast("int"), F.lit(PASSAGE_CHARS)).alias("text")).distinct().collect()
-    texts: dict[str, list[str]] = {lang: [] for lang in counts}
+    chars = {r["lang"]: next((most for most in lengths if r[str(most)] > DICTIONARY_BYTES), lengths[-1]) for r in sums}
+    # Twice the size of a dictionary, as the sampled passages differ in length.
+    shares = {r["lang"]: min(1.0, 2 * DICTIONARY_BYTES / max(r[str(chars[r["lang"]])], 1)) for r in sums}
+
+    def of_language(values: dict) -> Column:
+        return F.try_element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col("lang"))
+
+    chosen = known.where(F.pmod("pick", F.lit(1 << 20)) < of_language(shares) * (1 << 20))
+    chosen = chosen.select("lang", "pick", F.trim("text").alias("text"), of_language(chars).alias("most"))
+    start = F.pmod(F.xxhash64("pick"), F.greatest(F.char_length("text") - F.col("most"), F.lit(0)) + 1) + 1
+    rows = chosen.select("lang", "pick", F.substring("text", start.cast("int"), F.col("most")).alias("text")).distinct().collect()
+    passages: dict[str, list[str]] = {lang: [] for lang in chars}
     for row in sorted(rows, key=lambda r: (r["lang"], r["pick"], r["text"])):
-        texts[row["lang"]].append(letters(row["text"]))
-    return {lang: " ".join(parts).encode()[:DICTIONARY_BYTES] for lang, parts in texts.items() if any(parts)}
+        passages[row["lang"]].append(letters(row["text"]))
+    return {lang: " ".join(parts).encode()[:DICTIONARY_BYTES] for lang, parts in passages.items() if any(parts)}
 
 
 def _classifier(dictionaries: dict[str, bytes], text_col: str = "text", keep_accepted: bool = False):
