@@ -1,8 +1,9 @@
 """Language of whole texts by compression.
 
 Each language has a dictionary of raw text. A text is compressed once with
-every dictionary; the language whose dictionary leaves the fewest bytes wins,
-and the lead over the second decides how far to trust it.
+every dictionary; the language whose dictionary leaves the fewest bytes wins, and
+the lead over the second, in bytes and as a share of the compressed text,
+decides how far to trust it.
 """
 
 from __future__ import annotations
@@ -29,6 +30,11 @@ LEAD_BYTES = 128
 # Bytes of lead that halve the odds of the second language, and the least
 # probability with which a language is accepted.
 HALVING_BYTES, LEAST_SCORE = 2.0, 0.4
+# The limit for the lead as a share of the compressed text is half the lead that
+# all but this share of the training passages reach; it is never below the floor.
+NARROW_SHARE, LEAST_LEAD = 0.02, 0.01
+# Passages that the limit is fitted to, over all languages.
+FITTED_PASSAGES = 2000
 UNKNOWN = "und"
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -74,24 +80,56 @@ def learn(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> di
     return {lang: " ".join(parts).encode()[:DICTIONARY_BYTES] for lang, parts in passages.items() if any(parts)}
 
 
+def _packers(dictionaries: dict[str, bytes]) -> dict[str, tuple[bytes, zstandard.ZstdCompressor]]:
+    packers = {}
+    for lang, data in sorted(dictionaries.items()):
+        words = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        words.precompute_compress(level=LEVEL)
+        packers[lang] = data[-LEAD_BYTES:], zstandard.ZstdCompressor(
+            level=LEVEL, dict_data=words, write_content_size=False, write_dict_id=False)
+    return packers
+
+
+def _leads(packers: dict, pieces: list[bytes]) -> tuple[str, int, list[int]]:
+    """The best language, its compressed size, and its lead over each of the others."""
+    sizes = {lang: sum(len(p.compress(lead + x)) for x in pieces) for lang, (lead, p) in packers.items()}
+    best = min(sizes, key=sizes.get)
+    return best, sizes[best], [n - sizes[best] for lang, n in sizes.items() if lang != best]
+
+
+def least_lead(dictionaries: dict[str, bytes]) -> float:
+    """The lead, as a share of the compressed text, below which a language is in doubt.
+
+    It is fitted to the training text: passages from one half of each dictionary
+    are compressed with the other halves, so that no passage meets itself.
+    """
+    halves = [{lang: data[:len(data) // 2] for lang, data in dictionaries.items()},
+              {lang: data[len(data) // 2:] for lang, data in dictionaries.items()}]
+    each = max(FITTED_PASSAGES // (2 * max(len(dictionaries), 1)), 1)
+    found = []
+    for own, other in (halves, halves[::-1]):
+        packers = _packers({lang: data for lang, data in other.items() if data})
+        for lang, data in own.items():
+            for i in range(0, len(data) - PASSAGE_CHARS + 1, PASSAGE_CHARS)[:each]:
+                best, size, behind = _leads(packers, [data[i:i + PASSAGE_CHARS]])
+                if best == lang and behind:
+                    found.append(min(behind) / size)
+    return max(sorted(found)[int(len(found) * NARROW_SHARE)] / 2, LEAST_LEAD) if found else LEAST_LEAD
+
+
 def _classifier(dictionaries: dict[str, bytes], text_col: str = "text", keep_accepted: bool = False):
+    limit = least_lead(dictionaries)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packers = {}
-        for lang, data in sorted(dictionaries.items()):
-            words = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            words.precompute_compress(level=LEVEL)
-            packers[lang] = data[-LEAD_BYTES:], zstandard.ZstdCompressor(
-                level=LEVEL, dict_data=words, write_content_size=False, write_dict_id=False)
+        packers = _packers(dictionaries)
 
         def judge(text: str | None) -> tuple[str, float, bool]:
             text = letters(text or "")
             if not text or not packers:
                 return UNKNOWN, 0.0, True
-            pieces = [text[i:i + PIECE_CHARS].encode() for i in range(0, len(text), PIECE_CHARS)]
-            sizes = {lang: sum(len(p.compress(lead + x)) for x in pieces) for lang, (lead, p) in packers.items()}
-            best = min(sizes, key=sizes.get)
-            score = 1 / sum(2 ** (-min(n - sizes[best], 1000) / HALVING_BYTES) for n in sizes.values())
-            return best, score, score < LEAST_SCORE
+            best, size, behind = _leads(packers, [text[i:i + PIECE_CHARS].encode() for i in range(0, len(text), PIECE_CHARS)])
+            score = 1 / (1 + sum(2 ** -min(n / HALVING_BYTES, n / size / limit, 500) for n in behind))
+            return best, score, score < LEAST_SCORE or min(behind, default=size) < limit * size
 
         for batch in batches:
             found = [judge(text.as_py()) for text in batch.column(text_col)]
@@ -110,9 +148,11 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc
 
     One row for each row of ``docs``. ``score`` is the probability of the best
     language, from 1 / languages to 1. Texts that are null or hold no letter
-    are ``und`` with score 0. ``rejected`` marks those and the texts whose
-    score is below ``LEAST_SCORE``; their best language is still named. Ties go
-    to the first language in alphabetical order. Other columns are ignored.
+    are ``und`` with score 0. ``rejected`` marks those, the texts whose score is
+    below ``LEAST_SCORE``, and those whose lead over the second language is
+    narrow for their length (see ``least_lead``); their best language is still
+    named. Ties go to the first language in alphabetical order and are rejected.
+    Other columns are ignored.
 
     With ``keep_accepted``, the rows of ``docs`` that are not rejected are
     returned instead, with all their columns.
