@@ -1,10 +1,11 @@
-"""Find licence notices in texts, paragraph by paragraph.
-
-A multinomial logistic regression over hashed words and word pairs names the
-licence family of each paragraph, or ``unknown``. It is trained on variations
-of short standard notices against ordinary paragraphs of the corpus. A
-prediction only counts if the paragraph also holds most of the words and word
-pairs of a notice of that family.
+"""Find licence notices in texts, wherever they stand in a line.
+
+Word pairs of short standard notices point to the stretches of a line where a
+notice may stand; each stretch is as long as that notice. A multinomial
+logistic regression over hashed words and word pairs names the licence family
+of each stretch, or ``unknown``. It is trained on variations of the notices
+against ordinary stretches of the corpus. A prediction only counts if the
+stretch also holds most of the words and word pairs of a notice of that family.
 """
 
 from __future__ import annotations
@@ -39,12 +40,18 @@ NOTICES = {
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v N", "Licensed under the Mozilla Public License N"],
+    "Reserved": ["All rights reserved", "All rights reserved.", "All rights reserved,", "All rights reserved;"],
 }
 UNKNOWN = "unknown"
 BUCKETS = 1 << 14
 #: Variations of each notice and paragraphs of the corpus that the model is fitted to.
 VARIATIONS, CORPUS_PARAGRAPHS = 60, 3000
-LEAST_PROBABILITY, LEAST_OVERLAP = 0.5, 0.6
+#: Share of a notice's terms that must be there; notices of up to so many words must be there whole.
+LEAST_OVERLAP, WHOLE_WORDS = 0.6, 3
+#: Words of a corpus paragraph that the model is fitted to, and lost or added words that a notice's places may shift by.
+STRETCH_WORDS, SHIFT = 20, 3
+#: One of so many examples is kept from the fit, to set the limit for ``unknown``.
+HELD_OUT = 5
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
@@ -71,12 +78,50 @@ def _vary(notice: str, rng: random.Random, filler: list[str]) -> str:
     return text.upper() if rng.random() < 0.1 else text
 
 
+class Notice:
+    """A standard notice: its terms, and the places of the terms that point to it."""
+
+    def __init__(self, family: str, text: str):
+        self.family, self.length = family, len(text.split())
+        parts = re.split(r"\S*\bN\b\S*", text)
+        self.terms = _terms(parts)
+        words = word_hashes(pa.array([text]))[0]
+        pairs = _pairs(words)
+        self.by_pairs = bool(np.isin(pairs, self.terms).any())
+        self.places = {int(h): i for i, h in enumerate(pairs if self.by_pairs else words) if h in self.terms}
+        self.least_terms = (1 if self.length <= WHOLE_WORDS else LEAST_OVERLAP) * len(self.terms)
+        # So many of its pairs must be there even if all of its words are.
+        self.least = max(int(np.ceil(self.least_terms - 1e-9)) - int(np.isin(np.unique(words), self.terms).sum()), 1)
+
+    def stretches(self, words: np.ndarray, pairs: np.ndarray, line: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Bounds of each stretch of words that may be this notice, and of its part between known terms."""
+        hashes = pairs if self.by_pairs else words
+        at = np.flatnonzero(np.isin(hashes, np.fromiter(self.places, np.uint64)))
+        if not len(at):
+            return
+        place = np.array([self.places[h] for h in hashes[at].tolist()])
+        fresh = (np.diff(line[at]) != 0) | (np.diff(place) <= 0) | (np.abs(np.diff(at - place)) > SHIFT)
+        first = np.flatnonzero(np.concatenate([[True], fresh]))
+        last = np.append(first[1:], len(at)) - 1
+        for i, k in zip(first.tolist(), last.tolist(), strict=True):
+            if k - i + 1 >= self.least:
+                low, high = np.searchsorted(line, line[at[i]]), np.searchsorted(line, line[at[i]], "right")
+                yield (max(int(at[i] - place[i]), int(low)), min(int(at[k] - place[k]) + self.length, int(high)),
+                       int(at[i]), int(at[k]) + 1 + self.by_pairs)
+
+
 class LicenceModel:
-    """Weights of the classifier, and the words and word pairs of the notices."""
+    """Weights of the classifier, its limit for ``unknown``, and the notices."""
 
-    def __init__(self, families: list[str], weights: np.ndarray, intercepts: np.ndarray):
+    def __init__(self, families: list[str], weights: np.ndarray, intercepts: np.ndarray, least_probability: float = 0.0):
         self.families, self.weights, self.intercepts = families, weights, intercepts
-        self.notices = {f: [_terms(re.split(r"\S*\bN\b\S*", notice)) for notice in notices] for f, notices in NOTICES.items()}
+        self.least_probability = least_probability
+        self.notices = [Notice(f, notice) for f, notices in NOTICES.items() for notice in notices]
+
+    def probabilities(self, features: np.ndarray) -> np.ndarray:
+        scores = self.weights[features].sum(axis=0) + self.intercepts
+        scores = np.exp(scores - scores.max())
+        return scores / scores.sum()
 
     def scan(self, text: pa.Array) -> Iterator[tuple[int, int, int, int, str, float]]:
         """Row, paragraph, start and end byte, family and probability of each notice."""
@@ -84,28 +129,40 @@ class LicenceModel:
         words, of_row, places = word_hashes(text)
         if not len(words):
             return
-        ends = np.union1d(np.flatnonzero(data == 10), bounds[1:])  # each paragraph ends at a line break or with its text
-        paragraph = np.searchsorted(ends, places, "right")  # a text can begin where the one before it ends
-        first = np.flatnonzero(np.diff(paragraph, prepend=-1))
+        breaks = np.flatnonzero(data == 10)
+        ends = np.union1d(breaks, bounds[1:])  # each paragraph ends at a line break or with its text
+        line = np.searchsorted(ends, places, "right")  # a text can begin where the one before it ends
         pairs = np.append(_pairs(words), np.uint64(0))
-        last = np.append(first[1:], len(words)) - 1
-        scores = self.weights[words % np.uint64(BUCKETS)]
-        joined = self.weights[pairs % np.uint64(BUCKETS)]
-        joined[last] = 0  # a pair does not reach over the end of a paragraph
-        scores = np.add.reduceat(scores + joined, first, axis=0) + self.intercepts
-        scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-        scores /= scores.sum(axis=1, keepdims=True)
-        best = scores.argmax(axis=1)
-        for k in np.flatnonzero((best != self.families.index(UNKNOWN)) & (scores.max(axis=1) >= LEAST_PROBABILITY)).tolist():
-            family = self.families[best[k]]
-            own = np.concatenate([words[first[k]:last[k] + 1], pairs[first[k]:last[k]]])
-            if max(np.isin(notice, own).mean() for notice in self.notices[family]) < LEAST_OVERLAP:
-                continue
-            row = int(np.searchsorted(of_row, first[k], "right")) - 1
-            before = data[bounds[row]:places[first[k]]]
-            number = int((before == 10).sum())
-            start = bounds[row] + (np.flatnonzero(before == 10)[-1] + 1 if number else 0)
-            yield row, number, int(start - bounds[row]), int(ends[paragraph[first[k]]] - bounds[row]), family, float(scores[k].max())
+        pairs[np.append(np.flatnonzero(np.diff(line)), len(words) - 1)] = 0  # a pair does not reach over the end of a paragraph
+        found = []
+        for notice in self.notices:
+            for start, stop, *core in notice.stretches(words, pairs, line):
+                own = np.unique(np.concatenate([words[start:stop], pairs[start:stop - 1]]))
+                hits = int(np.isin(notice.terms, own).sum())
+                if hits < notice.least_terms:
+                    continue
+                chances = self.probabilities(np.unique(own % np.uint64(BUCKETS)))
+                best = int(chances.argmax())
+                if self.families[best] == notice.family and chances[best] >= self.least_probability:
+                    found.append((-hits, start, stop, *core, notice.family, float(chances[best])))
+        taken, kept = np.zeros(len(words) + 1, dtype=bool), []
+        for _, start, stop, first, last, family, chance in sorted(found):
+            if not taken[first:last].any():
+                taken[first:last] = True
+                kept.append((first, last, start, stop, family, chance))
+        for first, last, start, stop, family, chance in sorted(kept):
+            while first > start and not taken[first - 1]:
+                first -= 1
+            while last < stop and not taken[last]:
+                last += 1
+            taken[first:last] = True
+            row = int(np.searchsorted(of_row, first, "right")) - 1
+            begin, end = int(places[first]), int(ends[line[first]])
+            if last < len(words):
+                end = min(end, int(places[last]))
+            end = begin + len(bytes(data[begin:end]).rstrip(b" \t\n\v\f\r"))
+            number = int(np.searchsorted(breaks, begin) - np.searchsorted(breaks, bounds[row]))
+            yield row, number, begin - int(bounds[row]), end - int(bounds[row]), family, chance
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LicenceModel:
@@ -120,18 +177,41 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Li
     rows = rows.where(F.pmod("pick", F.lit(1 << 20)) < share * (1 << 20))
     lines = rows.select("pick", F.split("text", "\n").alias("lines")).select(F.expr(
         "substring(lines[cast(pmod(pick, size(lines)) as int)], 1, 2000)").alias("line")).limit(CORPUS_PARAGRAPHS).collect()
-    known = re.compile(r"licen[sc]ed? |permission is hereby|redistribution and use", re.IGNORECASE)
+    known = re.compile(r"licen[sc]ed? |permission is hereby|redistribution and use|rights reserved", re.IGNORECASE)
     plain = sorted(r["line"] for r in lines if r["line"] and not known.search(r["line"]))
     filler = [w for line in plain[:200] for w in line.split()[:20]]
     talk = ["the license of this car has run out", "you need a licence to drive", "ask for permission before you copy the work",
-            "this work was released last year", "the general public is welcome", "version 2.0 of the software is out"]
+            "this work was released last year", "the general public is welcome", "version 2.0 of the software is out",
+            "all rights of the workers were respected", "the seats on the right are reserved"]
     families = [UNKNOWN, *sorted(NOTICES)]
-    labelled = [(0, t) for t in plain] + [(0, _vary(t, rng, filler)) for t in talk for _ in range(VARIATIONS)]
+    labelled = [(0, _stretch(t, rng)) for t in plain] + [(0, _vary(t, rng, filler)) for t in talk for _ in range(VARIATIONS)]
     labelled += [(families.index(f), _vary(n, rng, filler)) for f in sorted(NOTICES) for n in NOTICES[f] for _ in range(VARIATIONS)]
-    data = spark.createDataFrame([(float(y), Vectors.sparse(BUCKETS, [(int(i), 1.0) for i in _features(t)])) for y, t in labelled], ["label", "features"]).coalesce(1)
+    examples = [(y, _features(t)) for y, t in labelled]
+    held_out = examples[::HELD_OUT]
+    del examples[::HELD_OUT]
+    data = spark.createDataFrame([(float(y), Vectors.sparse(BUCKETS, [(int(i), 1.0) for i in x])) for y, x in examples], ["label", "features"]).coalesce(1)
     fitted = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=30, standardization=False).fit(data)
     weights = np.ascontiguousarray(fitted.coefficientMatrix.toArray().T.astype(np.float32))
-    return LicenceModel(families, weights, fitted.interceptVector.toArray().astype(np.float32))
+    model = LicenceModel(families, weights, fitted.interceptVector.toArray().astype(np.float32))
+    model.least_probability = _limit(model, held_out)
+    return model
+
+
+def _stretch(line: str, rng: random.Random) -> str:
+    words = line.split()
+    start = rng.randint(0, max(len(words) - STRETCH_WORDS, 0))
+    return " ".join(words[start:start + STRETCH_WORDS])
+
+
+def _limit(model: LicenceModel, held_out: list[tuple[int, np.ndarray]]) -> float:
+    """The least probability of a family that tells held-out notices from other held-out text.
+
+    It lies midway between what 99 % of the other text stays below and what 99 % of the notices reach.
+    """
+    chances = [(y, model.probabilities(x)) for y, x in held_out]
+    other = [float(p[1:].max()) for y, p in chances if not y]
+    notices = [float(p[y]) for y, p in chances if y]
+    return float(np.quantile(other, 0.99) + np.quantile(notices, 0.01)) / 2
 
 
 def _scan(model: LicenceModel):
@@ -153,8 +233,9 @@ def licence_notices(docs: DataFrame, model: LicenceModel | None = None, id_col:
     """Every licence notice in the whole texts of ``docs``.
 
     Returns ``(id_col, paragraph, start, end, family, probability, notice)``:
-    the number of the paragraph from 0, its place in UTF-8 bytes, and its text.
-    Paragraphs are lines. Texts without a notice, null and empty ones included,
+    the number of the paragraph from 0, and the notice's place in the text in
+    UTF-8 bytes and its words. Paragraphs are lines; one line can hold several
+    notices, each with its own row. Texts without a notice, null and empty ones included,
     have no row; repeated rows of ``docs`` are scanned one by one. Other
     columns are ignored.
     """
