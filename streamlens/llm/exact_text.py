@@ -126,7 +126,8 @@ def exact_duplicates(spark: SparkSession, path: str, run_folder: str | None = No
     with Scratch(spark, "exact-text") as scratch:
         run_folder = run_folder or scratch.path("run")
         table = spark.read.parquet(path)
-        arriving = spark.readStream.schema(table.select(id_col, text_col).schema).parquet(_files(path))
+        # A file can arrive with a time far older than that of the newest one.
+        arriving = spark.readStream.schema(table.select(id_col, text_col).schema).option("maxFileAge", "36500d").parquet(_files(path))
         marked = _marked(arriving, id_col, text_col, digest)
         _run(marked, "parquet", "append", f"{run_folder}/digest-progress", f"{run_folder}/digests")
         digests = spark.read.schema(marked.schema).parquet(f"{run_folder}/digests")
