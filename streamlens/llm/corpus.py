@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.catalog import table_path
+from streamlens.llm.centroids import cluster_vectors
 from streamlens.llm.conversations import longest_conversations
 from streamlens.llm.exact_text import exact_duplicates
 from streamlens.llm.language import held_out, identify, learn
@@ -22,6 +23,7 @@ from streamlens.llm.near_vectors import near_duplicate_vectors
 from streamlens.llm.packing import pack
 from streamlens.llm.sharding import assign_shards
 from streamlens.llm.token_counts import token_counts
+from streamlens.llm.vector_search import largest_products
 
 SHARDS = 40
 TOKENIZER = "piece_bpe_32k.model"
@@ -32,6 +34,11 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 
 
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of labelled vectors."""
+    return spark.read.parquet(table_path(folder, "embeddings"))
+
+
 def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Conversations that are no snapshot of a longer one, in the chat template."""
     return longest_conversations(spark.read.parquet(table_path(folder, "conversations")))
@@ -83,4 +90,14 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies_of_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For each vector, its links and its group of near copies by cosine."""
-    return near_duplicate_vectors(spark.read.parquet(table_path(folder, "embeddings")))
+    return near_duplicate_vectors(embeddings(spark, folder))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors of 64 components in eight clusters, with their squared distances."""
+    return cluster_vectors(embeddings(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the largest inner products."""
+    return largest_products(embeddings(spark, folder), F.col("vec_id") % 50 == 0)
