@@ -183,30 +183,30 @@ def _web_page_columns(attrs: Column) -> tuple[list[Column], Column]:
     return cols, bad
 
 
-def open_envelopes(records: DataFrame) -> DataFrame:
+def open_envelopes(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Records with payload, envelope members and route codes, one parse each.
 
-    Columns: partition, offset, value, payload, prefilter_ok, json_ok,
+    Columns: partition, offset, those in ``keep``, value, payload, prefilter_ok, json_ok,
     log_type, source, line, send_time, log_type_code, source_code. Copies of
     a record are kept; callers drop them after narrowing their columns.
     """
     payload = scrub(F.col("value"))
-    scrubbed = records.select("partition", "offset", "value", payload.alias("payload"))
+    scrubbed = records.select("partition", "offset", *keep, "value", payload.alias("payload"))
     ok = passes_prefilter(F.col("payload"))
     opened = evaluate_once(
         scrubbed.select("*", ok.alias("prefilter_ok"), F.when(ok, envelope_list(F.col("payload"))).alias("_envs"))
     )
     members = evaluate_once(
         opened.withColumn("_env", single_envelope(F.col("_envs"))).select(
-            "partition", "offset", "value", "payload", "prefilter_ok", F.col("_env").isNotNull().alias("json_ok"),
+            "partition", "offset", *keep, "value", "payload", "prefilter_ok", F.col("_env").isNotNull().alias("json_ok"),
             *[envelope_member(F.col("_env"), name).alias(column) for name, column in ENVELOPE_MEMBERS.items()])
     )
     return members.select(
         "*", strict_int(F.col("log_type")).alias("log_type_code"), strict_int(F.col("source")).alias("source_code"))
 
 
-def classify(records: DataFrame) -> DataFrame:
-    """Every record with its outcome and typed columns.
+def classify(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every record with its outcome and typed columns, and the record columns in ``keep``.
 
     ``outcome`` is ``heartbeat``, ``client``, ``web_page`` or a reject
     reason. ``heartbeat``, ``client`` and ``web_page`` are structs holding
@@ -217,7 +217,7 @@ def classify(records: DataFrame) -> DataFrame:
     the split line or the attribute map; then the typed columns and the
     outcome, which only index into what the earlier stages built.
     """
-    opened = open_envelopes(records)
+    opened = open_envelopes(records, keep)
     route = F.when(
         F.col("log_type_code").isNotNull() & F.col("source_code").isNotNull(),
         route_of(F.col("log_type_code"), F.col("source_code")),
@@ -265,7 +265,7 @@ def classify(records: DataFrame) -> DataFrame:
     )
     sent = F.col("send_time").alias("logSentTime")
     return staged.select(
-        "partition", "offset", "value", "log_type", "source", "line", "send_time",
+        "partition", "offset", *keep, "value", "log_type", "source", "line", "send_time",
         "log_type_code", "source_code", "route", "attrs", outcome.alias("outcome"),
         F.struct(*hb_cols, sent).alias("heartbeat"),
         F.struct(*cl_cols, sent).alias("client"),

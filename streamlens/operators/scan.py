@@ -48,6 +48,15 @@ def with_chunks(df: DataFrame, order: list[str], rows_per_chunk: int = DEFAULT_R
     return checkpointed(ranged.withColumn(CHUNK, F.floor(F.spark_partition_id() / RANGES_PER_CHUNK).cast("int")))
 
 
+def stretch_of(at: Column, span: int) -> Column:
+    """The stretch of ``span`` in which a time lies, named by the multiples of ``span`` before it.
+
+    Where the order is one of time, stretches can serve as chunks, and need no pass
+    over the data to find them.
+    """
+    return F.floor(at.cast("decimal(20,0)") / F.lit(span)).cast("bigint")
+
+
 def carry_from_earlier_chunks(windowed: DataFrame, keys: list[str], chunk_totals: dict[str, Column],
                               carries: dict[str, Column]) -> DataFrame:
     """Join per-row carries computed from the chunks before each row's chunk.

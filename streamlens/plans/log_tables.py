@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlens import catalog
-from streamlens.operators import logs
+from streamlens.operators import activity, logs
 from streamlens.sources import topics
 
 
@@ -73,6 +73,21 @@ def log_route_counts(spark: SparkSession, folder: str) -> DataFrame:
     return logs.log_route_counts(_feed(spark, folder))
 
 
+def action_device_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every app and web-page action with the last known state of its device."""
+    return activity.with_device_state(_feed(spark, folder))
+
+
+def user_sessions_job(spark: SparkSession, folder: str, gap_seconds: int = activity.SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of each user's actions, separated by inactivity."""
+    return activity.user_sessions(_feed(spark, folder), gap_seconds)
+
+
+def page_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between app frames, with the number of users that made them."""
+    return activity.page_moves(_feed(spark, folder))
+
+
 # Reference SQL (DuckDB) ---------------------------------------------------------
 
 TOPIC_RECORDS_SQL = """SELECT DISTINCT "partition", "offset", ingest_time, value FROM app_log_feed"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlens import catalog
-from streamlens.operators import sensors, stateful, windows
+from streamlens.operators import episodes, sensors, stateful, windows
 from streamlens.session import checkpointed, new_run_folder
 from streamlens.sinks import payloads, writers
 
@@ -53,6 +53,11 @@ def union_streams(spark: SparkSession, folder: str) -> DataFrame:
     return sensors.union_streams(sensors.threshold_split(_feed(spark, folder)))
 
 
+def warning_episodes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each unbroken run of hot readings of a sensor."""
+    return episodes.warning_episodes(sensors.tag_threshold(sensors.readings(_feed(spark, folder))))
+
+
 def union_to_topic(spark: SparkSession, folder: str, publish: bool = True) -> DataFrame:
     """Messages for the outbound topic: one per row of the union, no key.
 
@@ -284,6 +289,20 @@ FROM ({PARSE_READINGS_SQL}) r LEFT JOIN ({LATE_DATA_DROP_SQL}) l USING ("partiti
 GROUP BY r.id
 """
 
+WARNING_EPISODES_SQL = f"""
+WITH placed AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp", ingest_time, "partition", "offset") AS n,
+           temperature > 30 AND NOT isnan(temperature) AS high
+    FROM ({READINGS_SQL})
+), runs AS (
+    SELECT *, n - row_number() OVER (PARTITION BY id ORDER BY n) AS run FROM placed WHERE high
+)
+SELECT id, arg_min("partition", n) AS start_partition, arg_min("offset", n) AS start_offset,
+       min("timestamp") AS start_timestamp, max("timestamp") AS end_timestamp, count(*) AS readings,
+       max(temperature) AS peak_temperature
+FROM runs GROUP BY id, run
+"""
+
 COUNT_WINDOW_MIN_SQL = f"""
 SELECT "partition", "offset", id,
        CASE WHEN bool_or(isnan(temperature)) OVER w THEN 'NaN'::DOUBLE ELSE min(temperature) OVER w END

@@ -13,6 +13,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Lets Spark delete a checkpoint once no DataFrame refers to it.
+CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 # Settings every job expects: UTC session time, adaptive execution with
 # skew handling, Arrow for the few pandas steps.
 RECOMMENDED_CONF = {
@@ -22,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    CLEAN_CHECKPOINTS: "true",
 }
 
 

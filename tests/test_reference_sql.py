@@ -32,6 +32,7 @@ CASES = {
     "late_readings_per_sensor": (sensor_tables.late_readings_per_sensor, sensor_tables.LATE_READINGS_PER_SENSOR_SQL),
     "status_feed_stream": (stream_jobs.status_feed_stream, sensor_tables.STATUS_FEED_SQL),
     "topic_word_count_job": (stream_jobs.topic_word_count_job, stream_jobs.TOPIC_WORD_COUNT_SQL),
+    "warning_episodes_job": (sensor_tables.warning_episodes_job, sensor_tables.WARNING_EPISODES_SQL),
     "count_window_min": (sensor_tables.count_window_min, sensor_tables.COUNT_WINDOW_MIN_SQL),
     "text_scan": (word_tables.text_scan, word_tables.TEXT_LINES_SQL),
     "tokenize": (word_tables.tokenize, word_tables.TOKENIZE_SQL),
