@@ -21,6 +21,8 @@ side moves. The plan is the same for every size of input.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,18 +36,25 @@ DEFAULT_ROWS_PER_CHUNK = 4_000_000
 RANGES_PER_CHUNK = 8
 
 
-def with_chunks(df: DataFrame, order: list[str], rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def dealt(records: DataFrame, order: list[str], rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+          then: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Add ``_chunk``: the index of the stretch of ``order`` each row falls in.
 
     Spark samples the order columns and picks bounds for ranges of similar
     size; several neighbouring ranges make a chunk. Only rows that agree in all
-    order columns, copies of a record, are sure to share one. Sampled bounds
-    can differ each time the shuffle runs, so it runs once and the result is
-    checkpointed.
+    order columns, copies of a record, are sure to share one. ``then`` is work
+    on the rows, such as parsing them, that need not run for the count and the
+    sample; it keeps ``_chunk``. Sampled bounds can differ each time the shuffle
+    runs, so it runs once and the result is checkpointed.
     """
-    chunks = max(1, -(-df.count() // rows_per_chunk))
-    ranged = df.repartitionByRange(chunks * RANGES_PER_CHUNK, *order)
-    return checkpointed(ranged.withColumn(CHUNK, F.floor(F.spark_partition_id() / RANGES_PER_CHUNK).cast("int")))
+    chunks = max(1, -(-records.count() // rows_per_chunk))
+    ranged = records.repartitionByRange(chunks * RANGES_PER_CHUNK, *order)
+    return checkpointed(then(ranged.withColumn(CHUNK, F.floor(F.spark_partition_id() / RANGES_PER_CHUNK).cast("int"))))
+
+
+def with_chunks(df: DataFrame, order: list[str], rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """``df`` with ``_chunk``, which :func:`dealt` adds where the rows do not have it yet."""
+    return df if CHUNK in df.columns else dealt(df, order, rows_per_chunk)
 
 
 def stretch_of(at: Column, span: int) -> Column:

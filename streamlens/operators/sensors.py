@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from streamlens.functions import java_trim, strict_decimal, strict_long, with_double_text
 from streamlens.functions.stages import evaluate_once
-from streamlens.schemas import MAX_EPOCH_SECONDS
+from streamlens.operators import scan
+from streamlens.schemas import ARRIVAL_ORDER, MAX_EPOCH_SECONDS
 from streamlens.sources.topics import distinct_records
 
 READING_COLUMNS = ("partition", "offset", "id", "timestamp", "temperature", "event_time")
@@ -74,6 +75,15 @@ def readings(records: DataFrame, distinct: bool = True,
     return distinct_records(parsed) if distinct else parsed
 
 
+def chunked_readings(records: DataFrame, rows_per_chunk: int = scan.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Readings in chunks of arrival order, for the ordered scans; copies of a record are kept.
+
+    Messages are parsed once, after their records were dealt.
+    """
+    keep = ("partition", "offset", "ingest_time", scan.CHUNK)
+    return scan.dealt(records, list(ARRIVAL_ORDER), rows_per_chunk, lambda rows: readings(rows, distinct=False, keep=keep))
+
+
 def parse_readings(records: DataFrame) -> DataFrame:
     """One row per record whose message parses, with event time."""
     return readings(records).select(*READING_COLUMNS)

@@ -54,7 +54,8 @@ def rolling_reduce(readings: DataFrame, step: int = ROLLING_STEP,
 
     Input: readings with copies allowed (see
     :func:`streamlens.operators.sensors.readings`). Output columns:
-    partition, offset, id, timestamp, temperature.
+    partition, offset, id, timestamp, temperature. An output timestamp that does
+    not fit 64 bits is null; the next ones are not affected.
     """
     keys, order = ["id"], list(ARRIVAL_ORDER)
     w = scan.chunk_window(keys, order)
@@ -64,8 +65,10 @@ def rolling_reduce(readings: DataFrame, step: int = ROLLING_STEP,
     # With ``before`` readings of the key in earlier chunks, i = before + j: the
     # chunk's own minimum uses j and is lowered by step * before afterwards. Its
     # first reading is kept apart, since it may be the key's first.
-    later = F.when(F.col("_j") > 1, F.col("timestamp") - F.lit(step) * (F.col("_j") - 1))
-    first = F.when(F.col("_j") == 1, F.col("timestamp"))
+    # Near the ends of the 64-bit range the terms leave it.
+    stamp = F.col("timestamp").cast("decimal(20,0)")
+    later = F.when(F.col("_j") > 1, stamp - F.lit(step) * (F.col("_j") - 1))
+    first = F.when(F.col("_j") == 1, stamp)
     local = rows.select(
         "*",
         F.sum("temperature").over(running).alias("_local_sum"),
@@ -91,14 +94,14 @@ def rolling_reduce(readings: DataFrame, step: int = ROLLING_STEP,
         },
     )
     i = F.col("_before") + F.col("_j")
-    timestamp = F.when(i == 1, F.col("timestamp")).otherwise(
+    timestamp = F.when(i == 1, F.col("timestamp").cast("decimal(20,0)")).otherwise(
         F.lit(step) * i + F.least(least_term(), F.col("_min_before")))
     temperature = F.when(F.col("_sum_before").isNull(), F.col("_local_sum")).otherwise(
         F.col("_sum_before") + F.col("_local_sum")
     )
     return carried.select(
         "partition", "offset", "id",
-        timestamp.cast("bigint").alias("timestamp"),
+        timestamp.try_cast("bigint").alias("timestamp"),
         temperature.alias("temperature"),
     )
 

@@ -18,6 +18,11 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.sensor_feed(spark, folder)
 
 
+def _in_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    # Dealing the records spreads them, however few splits the table has.
+    return sensors.chunked_readings(spark.read.parquet(catalog.table_path(folder, "sensor_feed")))
+
+
 def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Typed readings with event time, one per parsable record."""
     return sensors.parse_readings(_feed(spark, folder))
@@ -61,15 +66,17 @@ def warning_episodes_job(spark: SparkSession, folder: str) -> DataFrame:
 def union_to_topic(spark: SparkSession, folder: str, publish: bool = True) -> DataFrame:
     """Messages for the outbound topic: one per row of the union, no key.
 
-    With ``publish`` they are also written to a folder standing in for the
-    topic, under a fresh run folder; with a broker, pass the same messages to
-    :func:`streamlens.sinks.writers.write_topic`.
+    With ``publish`` they are written to a folder standing in for the topic,
+    under a fresh run folder, and read from there; with a broker, pass the same
+    messages to :func:`streamlens.sinks.writers.write_topic`.
     """
     union = sensors.union_streams(sensors.threshold_split(_feed(spark, folder)))
     messages = payloads.topic_messages(sensors.render_readings(union))
-    if publish:
-        writers.write_folder_topic(messages, f"{new_run_folder(spark, 'topics')}/{payloads.OUTBOUND_TOPIC}")
-    return messages
+    if not publish:
+        return messages
+    topic = f"{new_run_folder(spark, 'topics')}/{payloads.OUTBOUND_TOPIC}"
+    writers.write_folder_topic(messages, topic)
+    return writers.read_folder_topic(spark, topic)
 
 
 def status_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,14 +87,16 @@ def status_feed(spark: SparkSession, folder: str) -> DataFrame:
 def document_sink(spark: SparkSession, folder: str, index: bool = True) -> DataFrame:
     """Search documents, one per reading, for index ``sensor``.
 
-    With ``index`` they are also written into a folder-backed index under a
-    fresh run folder; a search cluster takes them through
+    With ``index`` they are written into a folder-backed index under a fresh
+    run folder and read from there; a search cluster takes them through
     :func:`streamlens.sinks.writers.write_documents`.
     """
     documents = payloads.reading_documents(sensors.parse_readings(_feed(spark, folder)))
-    if index:
-        writers.write_folder_index(documents, new_run_folder(spark, "indexes"))
-    return documents
+    if not index:
+        return documents
+    indexes = new_run_folder(spark, "indexes")
+    writers.write_folder_index(documents, indexes)
+    return writers.read_folder_index(spark, indexes, payloads.DOCUMENT_INDEX).select(documents.columns)
 
 
 def _new_hash(spark: SparkSession) -> str:
@@ -125,7 +134,7 @@ def sliding_min(spark: SparkSession, folder: str) -> DataFrame:
 
 def watermarked(spark: SparkSession, folder: str, delay_seconds: int = 1) -> DataFrame:
     """Readings with their per-arrival watermark (see :mod:`streamlens.operators.windows`)."""
-    return windows.with_watermark_column(sensors.readings(_feed(spark, folder), distinct=False), delay_seconds)
+    return windows.with_watermark_column(_in_chunks(spark, folder), delay_seconds)
 
 
 def bounded_watermark(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +164,7 @@ def late_readings_per_sensor(spark: SparkSession, folder: str) -> DataFrame:
 
 def print_sink(spark: SparkSession, folder: str, print_out: bool = True) -> DataFrame:
     """Printed tuple lines of the emitted window minima, printed on the executors."""
-    lines = payloads.print_lines(sliding_min_closing(spark, folder, 1))
+    lines = checkpointed(payloads.print_lines(sliding_min_closing(spark, folder, 1)))
     if print_out:
         writers.print_partitions(lines, ["line"])
     return lines
@@ -163,12 +172,12 @@ def print_sink(spark: SparkSession, folder: str, print_out: bool = True) -> Data
 
 def rolling_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, running temperature sum and stepped timestamp after each reading."""
-    return stateful.rolling_reduce(sensors.readings(_feed(spark, folder), distinct=False))
+    return stateful.rolling_reduce(_in_chunks(spark, folder))
 
 
 def count_window_min(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, minimum temperature of the last three readings after each reading."""
-    return stateful.count_window_min(sensors.readings(_feed(spark, folder), distinct=False))
+    return stateful.count_window_min(_in_chunks(spark, folder))
 
 
 # Reference SQL (DuckDB) ---------------------------------------------------------

@@ -19,13 +19,13 @@ writes the same files.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
-from pyspark.errors import AnalysisException
 
 from streamlens import catalog
 from streamlens.operators import logs, sensors, windows, words
@@ -33,11 +33,16 @@ from streamlens.plans import sensor_tables
 from streamlens.schemas import TOPIC_RECORD
 from streamlens.session import new_run_folder, scratch_folder
 from streamlens.sinks import payloads
-from streamlens.sinks.writers import print_partitions
+from streamlens.sinks.writers import print_partitions, read_table_hash, table_exists, update_table_hash
 from streamlens.sources.topics import distinct_records
-from streamlens.streaming import keyed_state, replay
-from streamlens.streaming.window_state import SlidingMinState
+from streamlens.streaming import keyed_state, replay, window_minima
+from streamlens.streaming.progress import new_records
 
+WINDOW_REPAIR_SQL = f"""
+SELECT c.id, c.window_start, c.window_end, e.min_temperature AS emitted_min, c.min_temperature
+FROM ({sensor_tables.SLIDING_MIN_SQL}) c LEFT JOIN ({sensor_tables.sliding_min_sql(1)}) e USING (id, window_start)
+WHERE e.id IS NULL OR e.min_temperature <> c.min_temperature
+"""
 # Reference SQL (DuckDB) for the final results of the streaming jobs: a
 # stream of every record, in arrival order, ends where the table forms do.
 SLIDING_MIN_STREAM_SQL = sensor_tables.sliding_min_sql(1)
@@ -56,6 +61,7 @@ LINE_SCHEMA = StructType([
     StructField("line_no", IntegerType()),
     StructField("line", StringType()),
 ])
+WINDOW_MINIMA = "id string, window_start timestamp, window_end timestamp, min_temperature double"
 REPLAY_SLICES = 4
 
 
@@ -76,11 +82,10 @@ def state_partitions(spark: SparkSession, partitions: int | None = None):
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Union of everything written under ``path/batch=*``."""
-    try:
-        return spark.read.schema(f"{schema}, batch bigint").parquet(path).drop("batch")
-    except AnalysisException:
+    """Union of everything written under ``path/batch=*``; empty before the first micro-batch."""
+    if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch bigint").parquet(path).drop("batch")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -110,15 +115,39 @@ def _records_stream(spark: SparkSession, source) -> DataFrame:
 # Sliding minimum --------------------------------------------------------
 
 
-def run_sliding_min(spark: SparkSession, landing: str, run: str, delay: int = 1) -> DataFrame:
-    """Stream sensor records from ``landing``; return the windows once input ends."""
-    state = SlidingMinState(spark, f"{run}/windows", delay=delay)
+def _run_watermarks(spark: SparkSession, source, run: str, delay: int,
+                    also: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Land the readings of a stream with their watermark; ``also`` gets the new records of each micro-batch."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = new_records(batch, batch_id, f"{run}/offsets").persist()
+        if also:
+            also(batch, batch_id)
+        window_minima.write_watermarked(sensors.chunked_readings(batch), f"{run}/watermarked", batch_id, delay)
+        batch.unpersist()
+
+    replay.run_available(_records_stream(spark, source).writeStream.foreachBatch(each), f"{run}/checkpoint")
+
 
+def _run_minima(spark: SparkSession, run: str, delay: int, print_windows: bool = False) -> dict[str, DataFrame]:
+    """Minima of the landed readings: those of closed windows, ``emitted`` once each, and those still ``open``."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        state.process(sensors.readings(batch, distinct=False), batch_id)
+        _write_batch(batch, f"{run}/emitted", batch_id)
+        if print_windows:
+            emitted = spark.read.schema(WINDOW_MINIMA).parquet(f"{run}/emitted/batch={batch_id}")
+            print_partitions(payloads.print_lines(emitted), ["line"])
 
-    replay.run_available(_records_stream(spark, landing).writeStream.foreachBatch(each), f"{run}/checkpoint")
-    return state.final()
+    minima = window_minima.open_minima(spark, f"{run}/watermarked", delay)
+    with state_partitions(spark):
+        replay.run_available(minima.writeStream.outputMode("append").foreachBatch(each), f"{run}/minima")
+    return {"emitted": _read_batches(spark, f"{run}/emitted", WINDOW_MINIMA),
+            "open": window_minima.still_open(spark, f"{run}/minima")}
+
+
+def run_sliding_min(spark: SparkSession, source, run: str, delay: int = 1) -> DataFrame:
+    """Stream sensor records; return the windows once input ends."""
+    _run_watermarks(spark, source, run, delay)
+    found = _run_minima(spark, run, delay)
+    return found["emitted"].unionByName(found["open"])
 
 
 def run_sliding_min_spark_watermark(spark: SparkSession, source, run: str, delay: int = 1) -> DataFrame:
@@ -133,8 +162,7 @@ def run_sliding_min_spark_watermark(spark: SparkSession, source, run: str, delay
     with state_partitions(spark):
         writer = minima.writeStream.format("parquet").option("path", out).outputMode("append")
         replay.run_available(writer, f"{run}/checkpoint")
-    schema = "id string, window_start timestamp, window_end timestamp, min_temperature double"
-    return spark.read.schema(schema).parquet(out)
+    return spark.read.schema(WINDOW_MINIMA).parquet(out)
 
 
 def sliding_min_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,6 +177,29 @@ def sliding_min_ascending(spark: SparkSession, folder: str) -> DataFrame:
         return run_sliding_min(spark, landing, run, delay=0)
 
 
+def run_window_repair(spark: SparkSession, source, run: str) -> dict[str, DataFrame]:
+    """Stream the sliding minima, then correct those that readings came too late for.
+
+    Returns ``repairs``, the windows that the stream missed or got wrong, and
+    ``windows``, the written minima after their correction. The readings that the
+    stream landed are read again, not the topic.
+    """
+    run_sliding_min(spark, source, run).write.mode("overwrite").parquet(f"{run}/streamed")
+    streamed = spark.read.schema(WINDOW_MINIMA).parquet(f"{run}/streamed")
+    landed = spark.read.schema(window_minima.WATERMARKED).parquet(f"{run}/watermarked").where("id IS NOT NULL")
+    repairs = windows.window_repairs(streamed, windows.sliding_min(landed))
+    repairs.write.mode("overwrite").parquet(f"{run}/repairs")
+    repairs = spark.read.schema(repairs.schema).parquet(f"{run}/repairs")
+    windows.repaired(streamed, repairs).write.mode("overwrite").parquet(f"{run}/windows")
+    return {"repairs": repairs, "windows": spark.read.schema(WINDOW_MINIMA).parquet(f"{run}/windows")}
+
+
+def window_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows whose streamed minimum was missing or wrong, with the right one."""
+    with _replayed(spark, catalog.sensor_feed(spark, folder), "window-repair") as (run, landing):
+        return run_window_repair(spark, landing, run)["repairs"]
+
+
 # Keyed state --------------------------------------------------------------
 
 
@@ -241,10 +292,9 @@ def run_topic_print(spark: SparkSession, landing: str, run: str, print_values: b
     printed = f"{run}/printed"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        values = batch.select("partition", "offset", "value")
-        _write_batch(values, printed, batch_id)
+        _write_batch(new_records(batch, batch_id, f"{run}/offsets").select("partition", "offset", "value"), printed, batch_id)
         if print_values:
-            print_partitions(values, ["value"])
+            print_partitions(spark.read.schema("value string").parquet(f"{printed}/batch={batch_id}"))
 
     replay.run_available(_records_stream(spark, landing).writeStream.foreachBatch(each), f"{run}/checkpoint")
     return _read_batches(spark, printed, "partition int, offset bigint, value string")
@@ -259,17 +309,19 @@ def topic_print_job(spark: SparkSession, folder: str) -> DataFrame:
 # Routed readings ------------------------------------------------------------
 
 
-def _tagged_stream(spark: SparkSession, source) -> DataFrame:
-    records = _records_stream(spark, source)
+def _tagged(batch: DataFrame, batch_id: int, run: str) -> DataFrame:
+    """The new readings of a micro-batch with their threshold tag."""
+    records = new_records(batch, batch_id, f"{run}/offsets")
     return sensors.tag_threshold(sensors.readings(records, distinct=False, keep=("partition", "offset")))
 
 
 def run_status_feed(spark: SparkSession, source, run: str) -> DataFrame:
     """Warnings and health notes on the stream, each emitted once."""
-    out = f"{run}/out"
-    feed = sensors.status_feed(_tagged_stream(spark, source))
-    replay.run_available(feed.writeStream.format("parquet").option("path", out), f"{run}/checkpoint")
-    return spark.read.schema(feed.schema).parquet(out)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(sensors.status_feed(_tagged(batch, batch_id, run)), f"{run}/out", batch_id)
+
+    replay.run_available(_records_stream(spark, source).writeStream.foreachBatch(each), f"{run}/checkpoint")
+    return _read_batches(spark, f"{run}/out", "partition int, offset bigint, id string, temperature double, status string")
 
 
 def status_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,7 +340,7 @@ def run_sensor_routing(spark: SparkSession, source, run: str, print_lines: bool
     batch that runs again sends its own messages again and no others.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(sensors.routed_lines(batch), f"{run}/lines", batch_id)
+        _write_batch(sensors.routed_lines(_tagged(batch, batch_id, run)), f"{run}/lines", batch_id)
         lines = spark.read.parquet(f"{run}/lines/batch={batch_id}")
         if print_lines:
             print_partitions(lines.select(F.concat_ws("> ", "label", "line").alias("line")))
@@ -297,7 +349,7 @@ def run_sensor_routing(spark: SparkSession, source, run: str, print_lines: bool
         if publish:
             publish(messages)
 
-    replay.run_available(_tagged_stream(spark, source).writeStream.foreachBatch(each), f"{run}/checkpoint")
+    replay.run_available(_records_stream(spark, source).writeStream.foreachBatch(each), f"{run}/checkpoint")
     return {
         "lines": _read_batches(spark, f"{run}/lines", "partition int, offset bigint, label string, line string"),
         "topic": _read_batches(spark, f"{run}/{payloads.OUTBOUND_TOPIC}", "value string"),
@@ -316,24 +368,51 @@ def union_to_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
         return run_sensor_routing(spark, landing, run, print_lines=False)["topic"]
 
 
-# Log cleaning ---------------------------------------------------------------
+# Search documents -----------------------------------------------------------
 
-LOG_TABLES = ("heartbeat", "client", "web_page")
+DOCUMENTS = "partition int, offset bigint, doc_id string, index string, doc_type string, source string"
 
 
-def _new_records(spark: SparkSession, batch: DataFrame, batch_id: int, done: str) -> DataFrame:
-    """A micro-batch's records, once each, without those of earlier batches listed in ``done``.
+def run_document_index(spark: SparkSession, source, run: str, index_folder: str | None = None,
+                       deliver: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Index a document for each reading of the stream, under an id that names its record.
 
-    A consumer that restarts may deliver a stretch again. Offsets rise, so of
-    the earlier list only rows from the batch's lowest offset on are read.
+    A batch that runs again replaces its own documents, and the whole feed again
+    writes the same ids. The index is kept in ``index_folder``; ``deliver`` also sends
+    each batch to a search cluster, for example with
+    :func:`streamlens.sinks.writers.write_documents` and ``id_column="doc_id"``.
+    Returns the content of the index, the fields of each document as columns.
     """
-    batch = distinct_records(batch)
-    lowest = batch.agg(F.min("offset")).first()[0]
-    if batch_id == 0 or lowest is None:
-        return batch
-    earlier = spark.read.schema("partition int, offset bigint, batch bigint").parquet(done)
-    earlier = earlier.where((F.col("batch") < batch_id) & (F.col("offset") >= lowest))
-    return batch.join(earlier, ["partition", "offset"], "left_anti")
+    index_folder = index_folder or f"{run}/indexes"
+    # Several streams can write to one index, each to its own part.
+    own = f"{index_folder}/stream=s{zlib.crc32(run.encode()):08x}"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        readings = sensors.readings(distinct_records(batch), distinct=False)
+        documents = payloads.reading_documents(readings).withColumn("doc_id", payloads.document_id())
+        _write_batch(documents, own, batch_id)
+        if deliver:
+            deliver(spark.read.schema(DOCUMENTS).parquet(f"{own}/batch={batch_id}"))
+
+    replay.run_available(_records_stream(spark, source).writeStream.foreachBatch(each), f"{run}/checkpoint")
+    if not table_exists(spark, index_folder):
+        written = spark.createDataFrame([], DOCUMENTS)
+    else:
+        written = spark.read.schema(f"{DOCUMENTS}, stream string, batch bigint").parquet(index_folder)
+    fields = F.from_json("source", "sensor_id string, timestamp string, temperature string")
+    return written.dropDuplicates(["doc_id"]).select("partition", "offset", "doc_id", fields.alias("_fields")).select(
+        "partition", "offset", "doc_id", "_fields.*")
+
+
+def document_sink_idempotent(spark: SparkSession, folder: str) -> DataFrame:
+    """The search index after the sensor stream has written a document for each reading."""
+    with _replayed(spark, catalog.sensor_feed(spark, folder), "document-index") as (run, landing):
+        return run_document_index(spark, landing, run)
+
+
+# Log cleaning ---------------------------------------------------------------
+
+LOG_TABLES = ("heartbeat", "client", "web_page")
 
 
 def run_log_clean(spark: SparkSession, landing: str, run: str) -> dict[str, DataFrame]:
@@ -344,7 +423,7 @@ def run_log_clean(spark: SparkSession, landing: str, run: str) -> dict[str, Data
     tables and the outcome list are written from it.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        classified = logs.classify(_new_records(spark, batch, batch_id, f"{run}/outcomes")).persist()
+        classified = logs.classify(new_records(batch, batch_id, f"{run}/offsets")).persist()
         for table in LOG_TABLES:
             rows = classified.where(F.col("outcome") == table).select("partition", "offset", f"{table}.*")
             _write_batch(rows, f"{run}/{table}", batch_id)
@@ -359,10 +438,9 @@ def run_log_clean(spark: SparkSession, landing: str, run: str) -> dict[str, Data
 def log_clean_outputs(spark: SparkSession, run: str) -> dict[str, DataFrame]:
     """The tables written by :func:`run_log_clean` under ``run``."""
     def table(name: str) -> DataFrame:
-        try:
-            return spark.read.parquet(f"{run}/{name}").drop("batch")
-        except AnalysisException:
+        if not table_exists(spark, f"{run}/{name}"):
             return spark.createDataFrame([], "partition int, offset bigint")
+        return spark.read.parquet(f"{run}/{name}").drop("batch")
 
     return {name: table(name) for name in (*LOG_TABLES, "rejects", "outcomes")}
 
@@ -376,46 +454,30 @@ def log_clean_job(spark: SparkSession, folder: str) -> DataFrame:
 # Sensor monitor ---------------------------------------------------------------
 
 
-def run_sensor_monitor(spark: SparkSession, landing: str, run: str, prior: DataFrame,
+def run_sensor_monitor(spark: SparkSession, source, run: str, prior: DataFrame,
                        print_windows: bool = True) -> dict[str, DataFrame]:
     """The sensor job over a stream of sensor records.
 
-    Per micro-batch: quarantine unparsable messages with their raw text;
-    fold readings into the sliding-minimum state and print each window it
-    emits; upsert the latest temperature per sensor into the hash, which
-    starts as ``prior``.
+    Per micro-batch: quarantine unparsable messages with their raw text, set
+    the latest temperature of each sensor in the hash, which starts as
+    ``prior``, and fold the readings into the sliding minima; windows are printed
+    as they are emitted.
     """
-    windows_state = SlidingMinState(spark, f"{run}/windows", delay=1)
-    hash_root = f"{run}/hash"
-
-    def hash_before(batch_id: int) -> DataFrame:
-        last = windows_state.last_batch(before=batch_id)
-        if last is None:
-            return prior.select("sensor_id", "temperature")
-        return spark.read.schema("sensor_id string, temperature string").parquet(f"{hash_root}/batch={last}")
+    hash_folder = f"{run}/hash"
+    if not table_exists(spark, hash_folder):
+        update_table_hash(prior, hash_folder)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        attempts = sensors.parse_attempts(batch)
-        _write_batch(attempts.where(~F.col("ok")).select("partition", "offset", "value"),
-                     f"{run}/quarantine", batch_id)
-        readings = attempts.where("ok").drop("ok", "value")
-        merged = payloads.merge_hash(hash_before(batch_id), payloads.latest_values(readings))
-        _write_batch(merged, hash_root, batch_id)
-        windows_state.process(readings, batch_id)
-        if print_windows:
-            emitted = spark.read.parquet(f"{run}/windows/emitted/batch={batch_id}")
-            print_partitions(payloads.print_lines(emitted), ["line"])
-        batch.unpersist()
+    def also(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(sensors.reading_rejects(batch), f"{run}/quarantine", batch_id)
+        update_table_hash(payloads.latest_values(sensors.readings(batch, distinct=False)), hash_folder)
 
-    replay.run_available(_records_stream(spark, landing).writeStream.foreachBatch(each), f"{run}/checkpoint")
-    last = windows_state.last_batch()
-    hash_now = prior if last is None else spark.read.parquet(f"{hash_root}/batch={last}")
+    _run_watermarks(spark, source, run, 1, also)
+    found = _run_minima(spark, run, 1, print_windows)
     return {
-        "windows": windows_state.final(),
-        "open_windows": windows_state.still_open(),
+        "windows": found["emitted"].unionByName(found["open"]),
+        "open_windows": found["open"],
         "quarantine": _read_batches(spark, f"{run}/quarantine", "partition int, offset bigint, value string"),
-        "hash": hash_now,
+        "hash": read_table_hash(spark, hash_folder),
     }
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamlens import catalog
 from streamlens.operators import words
-from streamlens.session import new_run_folder
+from streamlens.session import checkpointed, new_run_folder
 from streamlens.sinks.writers import print_partitions
 from streamlens.sources.text import read_text_folder, write_text_folder
 
@@ -47,7 +47,7 @@ def batch_word_count_job(spark: SparkSession, folder: str, print_counts: bool =
     job meets its input; the counts are printed on the executors and
     returned.
     """
-    counts = words.word_count(text_scan(spark, folder))
+    counts = checkpointed(words.word_count(text_scan(spark, folder)))
     if print_counts:
         print_partitions(counts, ["word", "count"])
     return counts

@@ -13,10 +13,7 @@ id are idempotent under replay; topic messages are not.
 from __future__ import annotations
 
 import sys
-
-import json
-import os
-import uuid
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +26,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _HASH_SCHEMA = "sensor_id string, temperature string, version bigint"
 
-def print_partitions(df: DataFrame, columns: list[str] | None = None) -> None:
-    """Print every row on the executor that holds it, like a stream's print sink."""
+
+def print_partitions(df: DataFrame, columns: list[str] | None = None, write: Callable[[object], None] = print) -> None:
+    """Print every row on the executor that holds it, like a stream's print sink.
+
+    A row of one column is printed as its value, any other as a tuple. ``write``
+    takes the place of ``print``, for example to log the lines.
+    """
     cols = columns or df.columns
 
     def _print(rows):
         for row in rows:
             values = [row[c] for c in cols]
-            print(values[0] if len(values) == 1 else tuple(values))
+            write(values[0] if len(values) == 1 else tuple(values))
 
     df.select(*cols).foreachPartition(_print)
 
@@ -69,13 +71,23 @@ def update_table_hash(fields: DataFrame, folder: str) -> None:
 
 
 def write_folder_index(documents: DataFrame, folder: str) -> None:
-    """Index documents into a folder of JSON files, one folder per index."""
-    documents.select("index", "doc_type", "source").write.mode("append").partitionBy("index").json(folder)
+    """Index documents into a folder standing in for a search server, one subfolder per index."""
+    documents.write.mode("append").partitionBy("index").parquet(folder)
+
+
+def read_folder_index(spark: SparkSession, folder: str, index: str) -> DataFrame:
+    """The documents of one index, with the columns that were written."""
+    return spark.read.parquet(folder).where(F.col("index") == index)
 
 
 def write_folder_topic(messages: DataFrame, folder: str) -> None:
-    """Publish messages into a folder standing in for a topic, one text line each."""
-    messages.select("value").write.mode("append").text(folder)
+    """Publish messages into a folder standing in for a topic, one row each."""
+    messages.select("value").write.mode("append").parquet(folder)
+
+
+def read_folder_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages published into ``folder``, whatever characters they hold."""
+    return spark.read.schema("value string").parquet(folder)
 
 
 def write_topic(messages: DataFrame, servers: str, topic: str) -> None:

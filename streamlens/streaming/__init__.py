@@ -4,7 +4,7 @@
   each record once, in arrival order.
 - :mod:`streamlens.streaming.keyed_state`: per-sensor state with
   ``applyInPandasWithState`` (rolling reduce, count windows).
-- :mod:`streamlens.streaming.window_state`: the sliding minimum with a
-  per-reading watermark shared by all sensors, kept as tables between
-  micro-batches.
+- :mod:`streamlens.streaming.progress`: records that a stream delivers again.
+- :mod:`streamlens.streaming.window_minima`: the sliding minimum with a watermark
+  for each reading, its minima in Spark's state store.
 """

@@ -36,7 +36,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # in the output and as text in the state.
 ROLLING_OUTPUT = ("partition int, offset bigint, id string, timestamp bigint, "
                   "temperature double, temperature_nan boolean")
-ROLLING_STATE = "n bigint, min_term bigint, total string"
+# Near the ends of the 64-bit range a term can leave it, so it travels as text.
+ROLLING_STATE = "n bigint, min_term string, total string"
+INNER_RANGE = 2**62
 COUNT_WINDOW_OUTPUT = "partition int, offset bigint, id string, min_temperature double, min_temperature_nan boolean"
 COUNT_WINDOW_STATE = "recent array<string>"
 
@@ -50,13 +52,14 @@ def rolling_step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iter
     """One micro-batch of the rolling reduce for one sensor."""
     rows = _sorted_group(chunks)
     if state.exists:
-        n_before, min_before, total_text = state.get
-        total_before = float(total_text)
+        n_before, min_before, total_before = state.get[0], int(state.get[1]), float(state.get[2])
     else:
         n_before, min_before, total_before = 0, None, 0.0
     ts = rows["timestamp"].to_numpy(dtype=np.int64)
     temps = rows["temperature"].to_numpy(dtype=np.float64)
     i = np.arange(n_before + 1, n_before + len(rows) + 1, dtype=np.int64)
+    if max(abs(int(ts.min())), abs(int(ts.max())), abs(min_before or 0)) > INNER_RANGE:
+        ts, i = ts.astype(object), i.astype(object)
     term = ts - ROLLING_STEP * np.maximum(i - 1, 1)
     running_min = np.minimum.accumulate(term)
     if min_before is not None:
@@ -65,7 +68,9 @@ def rolling_step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iter
     stamped[i == 1] = ts[i == 1]
     # Strictly left to right, starting from the carried sum.
     sums = np.cumsum(np.concatenate([[total_before], temps]))[1:] if n_before else np.cumsum(temps)
-    state.update((int(i[-1]), int(running_min[-1]), repr(float(sums[-1]))))
+    state.update((int(i[-1]), str(running_min[-1]), repr(float(sums[-1]))))
+    if stamped.dtype == object:
+        stamped = pd.array([t if t < 2**63 else None for t in stamped], dtype="Int64")
     yield pd.DataFrame({
         "partition": rows["partition"].astype("int32"),
         "offset": rows["offset"].astype("int64"),

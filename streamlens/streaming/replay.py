@@ -27,14 +27,25 @@ ROWS_PER_SLICE = 20_000_000
 FILES_PER_SLICE = 16
 
 
+def _blanks(rows: DataFrame, files: int) -> DataFrame:
+    """A row without values for each file of a slice."""
+    return rows.sparkSession.range(files).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema], F.col("id").cast("int").alias("_file"))
+
+
+def write_slice(rows: DataFrame, folder: str, files: int = FILES_PER_SLICE) -> None:
+    """Write ``rows`` as the files of one slice, in a folder of its own that is replaced."""
+    placed = rows.withColumn("_file", F.pmod(F.xxhash64(*rows.columns), F.lit(files)).cast("int"))
+    placed.unionByName(_blanks(rows, files)).repartitionById(files, F.col("_file")).drop("_file").write.mode("overwrite").parquet(folder)
+
+
 def _land(rows: DataFrame, order: tuple[str, ...], folder: str, slices: int, files: int) -> None:
     """Write ``rows`` into ``folder`` as ``slices`` stretches of ``order``, ``files`` files each."""
     spark = rows.sparkSession
     place = F.spark_partition_id()
     placed = rows.repartitionByRange(slices * files, *order).select(
         "*", F.floor(place / files).cast("int").alias("_slice"), (place % files).alias("_file"))
-    blanks = spark.range(files).select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema], F.col("id").cast("int").alias("_file"))
+    blanks = _blanks(rows, files)
     with scratch_folder(spark, "slices") as staging:
         placed.write.partitionBy("_slice").parquet(staging)
         staged = spark.read.schema(placed.schema).parquet(staging)

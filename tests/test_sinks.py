@@ -16,7 +16,7 @@ from streamlens.operators import sensors, windows
 from streamlens.plans import sensor_tables, stream_jobs
 from streamlens.session import new_run_folder
 from streamlens.sinks import payloads
-from streamlens.sinks.writers import read_table_hash, write_documents, write_hash_fields
+from streamlens.sinks.writers import print_partitions, read_table_hash, write_documents, write_hash_fields
 from streamlens.streaming import replay
 
 # Executors cannot import the test module.
@@ -132,3 +132,29 @@ def test_hash_is_updated_in_place(spark):
     again = {tuple(r) for r in sensor_tables.latest_value_merge(spark, tables, hash_folder).collect()}
     assert again == first and spark.read.parquet(hash_folder).count() == written
     assert {tuple(r) for r in read_table_hash(spark, hash_folder).collect()} == first
+
+
+def test_topic_and_index_hold_what_was_written(spark):
+    """A sensor id with a line break, made up for the test, stays one message and one document."""
+    tables = new_run_folder(spark, "tables")
+    feed_of(spark, ["a\nb, 1, 31.5", "c, 2, 3.0"]).write.parquet(f"{tables}/sensor_feed.parquet")
+    messages = sorted(r["value"] for r in sensor_tables.union_to_topic(spark, tables).collect())
+    assert messages == ["SensorReading(a\nb,1,31.5)"] * 3 + ["SensorReading(c,2,3.0)"] * 2
+    documents = sensor_tables.document_sink(spark, tables)
+    assert documents.columns == ["partition", "offset", "index", "doc_type", "source"]
+    assert sorted(json.loads(r["source"])["sensor_id"] for r in documents.collect()) == ["a\nb", "c"]
+
+
+def test_printed_lines(spark, tmp_path):
+    feed = feed_of(spark, ["a, 100, 20", "b, 100, NaN"])
+    lines = payloads.print_lines(windows.sliding_min(sensors.readings(feed)))
+    printed = str(tmp_path / "printed")
+
+    def write(line):
+        with open(printed, "a", encoding="utf-8") as out:
+            out.write(f"{line}\n")
+
+    print_partitions(lines, ["line"], write)
+    print_partitions(spark.createDataFrame([("x", 2)], "word string, count long"), write=write)
+    with open(printed, encoding="utf-8") as f:
+        assert sorted(f.read().splitlines()) == sorted(["(a,20.0)"] * 3 + ["(b,NaN)"] * 3 + ["('x', 2)"])

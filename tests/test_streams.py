@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from datetime import datetime, timezone
 
 import pytest
 from helpers import data_dir, rows_of, same_double
 from pyspark.sql import functions as F
 
 from streamlens import catalog
-from streamlens.operators import sensors
+from streamlens.operators import sensors, stateful, windows
 from streamlens.plans import log_tables, sensor_tables, stream_jobs, word_tables
 from streamlens.schemas import TOPIC_RECORD
 from streamlens.session import checkpoint_root
@@ -59,6 +61,48 @@ def test_sliding_min_ascending(spark, folder):
     assert_same_windows(got, windows_of(sensor_tables.sliding_min_closing(spark, folder, 0)))
 
 
+def test_repaired_windows_are_the_complete_ones(spark, folder):
+    run = run_folder(spark, "repair")
+    replay.land_records(catalog.sensor_feed(spark, folder), f"{run}/landing", 2)
+    found = stream_jobs.run_window_repair(spark, f"{run}/landing", run)
+    complete = windows_of(sensor_tables.sliding_min(spark, folder))
+    assert_same_windows(windows_of(found["windows"]), complete)
+    streamed = windows_of(sensor_tables.sliding_min_closing(spark, folder, 1))
+    want = {k: (streamed.get(k), v) for k, v in complete.items() if k not in streamed or not same_double(streamed[k], v)}
+    got = {(r["id"], r["window_start"]): (r["emitted_min"], r["min_temperature"]) for r in rows_of(found["repairs"])}
+    assert got.keys() == want.keys() and len(want) > 0
+    assert all(same_double(a, b) for k in want for a, b in zip(got[k], want[k], strict=True))
+
+
+def test_repairs_compare_minima_by_value(spark):
+    """NaN equals NaN and 0.0 equals -0.0; a missing window has no emitted minimum."""
+    nan, columns = float("nan"), "id string, window_start int, window_end int, min_temperature double"
+    emitted = spark.createDataFrame([("a", 0, 15, nan), ("b", 0, 15, 0.0), ("c", 0, 15, nan), ("d", 0, 15, 2.0)], columns)
+    complete = spark.createDataFrame(
+        [("a", 0, 15, nan), ("b", 0, 15, -0.0), ("c", 0, 15, 1.0), ("d", 0, 15, 1.0), ("e", 0, 15, nan)], columns)
+    repairs = windows.window_repairs(emitted, complete)
+    assert sorted(r["id"] for r in repairs.collect()) == ["c", "d", "e"]
+    assert [r["emitted_min"] for r in repairs.where("id = 'e'").collect()] == [None]
+    assert windows_of(windows.repaired(emitted, repairs)).keys() == windows_of(complete).keys()
+
+
+def test_documents_keep_their_ids_when_batches_repeat(spark, folder):
+    run, index = run_folder(spark, "documents"), run_folder(spark, "index")
+    rest = land_in_two_parts(spark, catalog.sensor_feed(spark, folder), f"{run}/landing")
+    stream_jobs.run_document_index(spark, f"{run}/landing", run, index)
+    rest()
+    first = rows_of(stream_jobs.run_document_index(spark, f"{run}/landing", run, index))
+    want = {(r["partition"], r["offset"]): json.loads(r["source"]) for r in rows_of(sensor_tables.document_sink(spark, folder))}
+    assert {(r["partition"], r["offset"]): {k: r[k] for k in ("sensor_id", "timestamp", "temperature")} for r in first} == want
+    assert len({r["doc_id"] for r in first}) == len(first) == len(want)
+    # The whole feed again, by another stream in other batches.
+    again = run_folder(spark, "documents-again")
+    replay.land_records(catalog.sensor_feed(spark, folder), f"{again}/landing", 2)
+    second = rows_of(stream_jobs.run_document_index(spark, f"{again}/landing", again, index))
+    key = lambda r: r["doc_id"]
+    assert sorted(second, key=key) == sorted(first, key=key)
+
+
 @pytest.mark.parametrize("kind", ["rolling_reduce", "count_window_min"])
 def test_keyed_state_survives_restart(spark, folder, kind):
     run = run_folder(spark, kind)
@@ -76,6 +120,26 @@ def test_keyed_state_survives_restart(spark, folder, kind):
             assert same_double(value, w[col]) if isinstance(value, float) else value == w[col]
 
 
+def test_rolling_reduce_at_the_ends_of_the_range(spark):
+    """Timestamps at both ends of 64 bits: tables and streams follow the recurrence, null where it leaves the range."""
+    least, most = -(2**63), 2**63 - 1
+    stamps = {"low": [5, least, least + 3, 7], "high": [most, most, most - 9, 0], "first": [least, 9, least]}
+    values = [f"{name}, {t}, 1.5" for name, times in stamps.items() for t in times]
+    feed = spark.createDataFrame(
+        [(0, i, datetime(2024, 3, 4, tzinfo=timezone.utc), v) for i, v in enumerate(values)], TOPIC_RECORD)
+    want = []
+    for times in stamps.values():
+        out = times[:1]
+        for t in times[1:]:
+            out.append(min(out[-1], t) + 5)
+        want += [t if t <= most else None for t in out]
+    run = run_folder(spark, "extremes")
+    replay.land_records(feed, f"{run}/landing", 3)
+    table = stateful.rolling_reduce(sensors.readings(feed), rows_per_chunk=2)
+    for found in (table, stateful.rolling_reduce(sensors.readings(feed)), stream_jobs.run_rolling_reduce(spark, f"{run}/landing", run)):
+        assert [r["timestamp"] for r in sorted(found.collect(), key=lambda r: r["offset"])] == want
+
+
 def test_log_clean_job_tables(spark, folder):
     run = run_folder(spark, "logs")
     landing = f"{run}/landing"
