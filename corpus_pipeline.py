@@ -2,8 +2,8 @@
 
 Each stage takes the documents that the stage before kept and returns those
 that go on, with the columns of the documents table; the last one returns the
-packed sequences. Results are written between stages, so a stage that fails is
-run again by itself.
+packed sequences. Results are written between stages; a run that stopped goes on
+at the stage that did not finish when it is given the same run folder.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.catalog import table_path
+from streamlens.llm import language
 from streamlens.llm.exact_text import keep_first_copies
-from streamlens.llm.language import held_out, identify, learn
 from streamlens.llm.mixing import mix_sources
 from streamlens.llm.near_text import near_duplicates
 from streamlens.llm.packing import pack
@@ -22,7 +22,7 @@ from streamlens.session import new_run_folder
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents without letters or whose language is in doubt."""
-    return identify(docs, learn(docs.where(~held_out())), keep_accepted=True)
+    return language.in_known_language(docs, language.learn(docs.where(~language.held_out())))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,12 +54,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    folder = new_run_folder(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+def run(spark: SparkSession, sf_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a folder.
+
+    With a ``run_folder``, a second call after a failure starts behind the last
+    stage that finished. What a stage wrote is removed once the next one has used it.
+    """
+    files = spark._jvm.org.apache.hadoop.fs.Path(run_folder or new_run_folder(spark, "corpus"))
+    paths = [f"{files}/{number}" for number in range(len(STAGES))]
+    system = files.getFileSystem(spark._jsc.hadoopConfiguration())
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    done = max((n for n, path in enumerate(paths) if system.exists(path_of(f"{path}/_SUCCESS"))), default=-1)
+    docs = spark.read.parquet(paths[done] if done >= 0 else table_path(sf_dir, "documents"))
+    for number, (_, stage) in list(enumerate(STAGES))[done + 1:]:
+        stage(spark, docs, sf_dir).write.mode("overwrite").parquet(paths[number])
+        docs = spark.read.parquet(paths[number])
+        if number > done + 1:
+            system.delete(path_of(paths[number - 1]), True)
     return docs

@@ -8,14 +8,17 @@ decides how far to trust it.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.llm.prefilter import without
+from streamlens.llm.scratch import Scratch
+
 # Letters that each training text gives, where a language has enough texts.
 PASSAGE_CHARS = 250
 # Dictionaries are cut to one size: a larger one would have an advantage.
@@ -37,7 +40,7 @@ NARROW_SHARE, LEAST_LEAD = 0.02, 0.01
 FITTED_PASSAGES = 2000
 UNKNOWN = "und"
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def letters(text: str) -> str:
@@ -117,7 +120,7 @@ def least_lead(dictionaries: dict[str, bytes]) -> float:
     return max(sorted(found)[int(len(found) * NARROW_SHARE)] / 2, LEAST_LEAD) if found else LEAST_LEAD
 
 
-def _classifier(dictionaries: dict[str, bytes], text_col: str = "text", keep_accepted: bool = False):
+def _classifier(dictionaries: dict[str, bytes]):
     limit = least_lead(dictionaries)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,18 +135,14 @@ def _classifier(dictionaries: dict[str, bytes], text_col: str = "text", keep_acc
             return best, score, score < LEAST_SCORE or min(behind, default=size) < limit * size
 
         for batch in batches:
-            found = [judge(text.as_py()) for text in batch.column(text_col)]
-            if keep_accepted:
-                yield batch.take(pa.array([i for i, x in enumerate(found) if not x[2]], pa.int64()))
-                continue
+            found = [judge(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column("id"), "lang_pred": pa.array([x[0] for x in found], pa.string()),
                 "score": pa.array([x[1] for x in found], pa.float64()), "rejected": pa.array([x[2] for x in found], pa.bool_())})
     return run
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc_id", text_col: str = "text",
-             keep_accepted: bool = False) -> DataFrame:
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The language of each whole text: ``(id_col, lang_pred, score, rejected)``.
 
     One row for each row of ``docs``. ``score`` is the probability of the best
@@ -153,18 +152,24 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc
     narrow for their length (see ``least_lead``); their best language is still
     named. Ties go to the first language in alphabetical order and are rejected.
     Other columns are ignored.
-
-    With ``keep_accepted``, the rows of ``docs`` that are not rejected are
-    returned instead, with all their columns.
     """
-    if keep_accepted:
-        return docs.mapInArrow(_classifier(dictionaries, text_col, True), docs.schema)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(
         _classifier(dictionaries), f"id {kind}, lang_pred string, score double, rejected boolean").withColumnRenamed("id", id_col)
 
 
+def in_known_language(docs: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose language is not in doubt, with all their columns.
+
+    Only ids and texts go through Python, in small batches; the other rows are
+    then left out by their ids, which are unique.
+    """
+    with Scratch(docs.sparkSession, "languages") as scratch:
+        judged = identify(docs, dictionaries, id_col, text_col)
+        return without(docs, scratch.result(judged.where("rejected").select(id_col)), [id_col])
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """Whether a document is kept from training, to measure accuracy on."""
     return F.coalesce(F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(3)) == 1, F.lit(False))

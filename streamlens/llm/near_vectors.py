@@ -85,69 +85,82 @@ class MultiIndex:
         return near_one[np.arange(len(rows))[:, None], a[best]] * two.shape[1] + near_two[np.arange(len(rows))[:, None], b[best]]
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
+def _matrix(column: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1).astype(np.float64)
 
 
-def _pack_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Vectors as bytes of doubles; null for those that have no direction."""
-    for batch in batches:
-        packed = []
-        for vector in batch.column("vector"):
-            values = np.array(vector.as_py() or [np.nan], dtype=np.float64) + 0.0
-            packed.append(values.tobytes() if np.isfinite(values).all() and values.any() else None)
-        yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "vector": pa.array(packed, pa.binary())})
+def _pack_vectors(kind: type):
+    """Vectors as bytes of ``kind``; null for those that have no direction."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = []
+            for vector in batch.column("vector"):
+                values = np.array(vector.as_py() or [np.nan], dtype=kind) + kind(0)
+                packed.append(values.tobytes() if np.isfinite(values).all() and values.any() else None)
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "vector": pa.array(packed, pa.binary())})
+    return run
 
 
-def _visit(index: MultiIndex):
+def _visit(index: MultiIndex, kind: type):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                cells = index.traverse(_unit(_matrix(part.column("vector")))).astype(np.int64)
+                cells = index.traverse(_unit(_matrix(part.column("vector"), kind))).astype(np.int64)
                 bounds = np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32)
                 yield pa.RecordBatch.from_pydict({
                     **{c: part.column(c) for c in ("id", "copies", "vector")}, "cells": pa.ListArray.from_arrays(bounds, cells.ravel())})
     return run
 
 
-def _compare(cosine: float):
+def _unvisited(cells: list[list[int]], homes: np.ndarray) -> np.ndarray:
+    """For each home cell and listed row, whether the row does not visit that cell."""
+    visited = np.array(cells, np.int64).reshape(len(cells), -1)
+    return np.stack([(visited != home).all(axis=1) for home in homes.tolist()]) if len(homes) else np.zeros((0, len(cells)), bool)
+
+
+def _compare(cosine: float, kind: type):
     """Compare a block's visitors with its listed rows.
 
-    Gives each visitor the number of vectors linked with it and one of them,
-    and joins listed rows that a visitor links, so that a block of any shape
-    returns no more rows than it received.
+    Gives each visitor the number of vectors linked with it and one of them.
+    A listed row that does not visit the visitor's own cell would miss the link,
+    so it is counted for that row here. Listed rows that a visitor links are
+    joined, so that a block of any shape returns few more rows than it received.
     """
     def run(block: pa.Table) -> pa.Table:
         visiting = block.column("visitor").to_numpy()
         ids, copies = block.column("id").to_numpy(), block.column("copies").to_numpy()
-        units = _unit(_matrix(block.column("vector").combine_chunks()))
+        units = _unit(_matrix(block.column("vector").combine_chunks(), kind))
         listed, listed_copies, targets = ids[~visiting], copies[~visiting], units[~visiting]
-        visitors, sources = ids[visiting], units[visiting]
-        group = np.arange(len(listed))
+        visitors, visitor_copies, sources = ids[visiting], copies[visiting], units[visiting]
+        homes, home = np.unique(block.column("home").to_numpy()[visiting], return_inverse=True)
+        unvisited = _unvisited(block.column("cells").filter(pa.array(~visiting)).to_pylist(), homes)
+        group, owed = np.arange(len(listed)), np.zeros(len(listed), np.int64)
         out: list[tuple[int, int, int]] = []
         for start in range(0, len(visitors), 256) if len(listed) else ():
-            alike = sources[start:start + 256] @ targets.T >= cosine
-            alike &= visitors[start:start + 256, None] != listed[None]
+            part = slice(start, start + 256)
+            alike = sources[part] @ targets.T >= cosine
+            alike &= visitors[part, None] != listed[None]
+            owed += (visitor_copies[part, None] * (alike & unvisited[home[part]])).sum(axis=0)
             for row in np.flatnonzero(alike.any(axis=1)).tolist():
                 linked = np.flatnonzero(alike[row])
                 groups = np.unique(group[linked])
                 if len(groups) > 1:
                     group[np.isin(group, groups)] = groups[0]
                 out.append((int(visitors[start + row]), int(listed_copies[linked].sum()), int(listed[linked[0]])))
-        moved = np.flatnonzero(group != np.arange(len(listed)))
-        out += [(int(listed[i]), 0, int(listed[group[i]])) for i in moved]
+        more = np.flatnonzero((group != np.arange(len(listed))) | (owed > 0))
+        out += [(int(listed[i]), int(owed[i]), int(listed[group[i]])) for i in more]
         return pa.table({name: pa.array([x[k] for x in out], pa.int64()) for k, name in enumerate(("id", "n", "other"))})
     return run
 
 
-def fit_index(classes: DataFrame, rows: int, cosine: float) -> MultiIndex:
+def fit_index(classes: DataFrame, rows: int, cosine: float, kind: type = np.float64) -> MultiIndex:
     """Fit the codebooks to a bounded sample; their size follows the number of rows."""
     share = min(1.0, 0.9 * SAMPLE / max(rows, 1))
     picked = classes.where(F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1 << 20)) < share * (1 << 20))
     sample = picked.select("vector").limit(SAMPLE).toArrow().column("vector").combine_chunks()
     size = min(LARGEST_CODEBOOK, max(1, round(math.sqrt(rows / CELL_ROWS))))
-    return MultiIndex(_unit(_matrix(sample)), size, cosine)
+    return MultiIndex(_unit(_matrix(sample, kind)), size, cosine)
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -166,8 +179,10 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).where("id IS NOT NULL")
+    # Vectors travel as they are stored, and are compared as doubles.
+    kind = np.float32 if rows.schema["vector"].dataType.simpleString() == "array<float>" else np.float64
     with Scratch(spark, "near-vectors") as scratch:
-        packed = scratch.keep(rows.mapInArrow(_pack_vectors, "id long, vector binary"), "packed")
+        packed = scratch.keep(rows.mapInArrow(_pack_vectors(kind), "id long, vector binary"), "packed")
         lengths = packed.where("vector IS NOT NULL").groupBy(F.length("vector").alias("bytes")).count()
         common = lengths.orderBy(F.desc("count"), "bytes").first()
         alone = packed.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
@@ -175,8 +190,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str
             return scratch.result(alone.withColumn("kept", F.lit(True)))
         usable = F.coalesce(F.length("vector") == common["bytes"], F.lit(False))
         classes = scratch.keep(packed.where(usable).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "classes")
-        index = fit_index(classes, classes.count(), cosine)
-        listed = scratch.keep(classes.mapInArrow(_visit(index), "id long, copies long, vector binary, cells array<long>"), "cells")
+        index = fit_index(classes, classes.count(), cosine, kind)
+        listed = scratch.keep(classes.mapInArrow(_visit(index, kind), "id long, copies long, vector binary, cells array<long>"), "cells")
         sizes = (listed.select(F.posexplode("cells").alias("place", "cell")).groupBy("cell")
                  .agg(F.sum((F.col("place") == 0).cast("long")).alias("rows"), F.count("*").alias("visits")).where("rows > 0"))
         sizes = scratch.keep(sizes.select("cell", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("row_blocks"),
@@ -186,12 +201,14 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str
             df = df.join(sizes, "cell").withColumn("mine", F.pmod(F.xxhash64("id"), F.col(own)).cast("int"))
             df = df.withColumn("theirs", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             i, j = ("theirs", "mine") if visitor else ("mine", "theirs")
-            return df.select("cell", F.col(i).alias("i"), F.col(j).alias("j"), F.lit(visitor).alias("visitor"), "id", "copies", "vector")
+            return df.select("cell", F.col(i).alias("i"), F.col(j).alias("j"), F.lit(visitor).alias("visitor"), "id", "copies", "vector", "home", "cells")
 
-        homes = listed.select("id", "copies", "vector", F.col("cells")[0].alias("cell"))
-        visits = listed.select("id", "copies", "vector", F.explode("cells").alias("cell"))
+        home = F.col("cells")[0]
+        homes = listed.select("id", "copies", "vector", home.alias("home"), "cells", home.alias("cell"))
+        visits = listed.select("id", "copies", "vector", home.alias("home"), F.explode("cells").alias("cell")).withColumn(
+            "cells", F.lit(None).cast("array<long>"))
         blocks = dealt(homes, False, "row_blocks", "visit_blocks").unionByName(dealt(visits, True, "visit_blocks", "row_blocks"))
-        links = scratch.keep(blocks.groupBy("cell", "i", "j").applyInArrow(_compare(cosine), "id long, n long, other long"), "links")
+        links = scratch.keep(blocks.groupBy("cell", "i", "j").applyInArrow(_compare(cosine, kind), "id long, n long, other long"), "links")
         found = connected_components(links, "id", "other").withColumnRenamed("component", "component_id")
         counts = links.groupBy("id").agg(F.sum("n").alias("n"))
         judged = classes.join(counts, "id", "left").join(found, "id", "left").select(

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamlens.session import checkpoint_root, new_run_folder
+from streamlens.session import checkpointed, new_run_folder
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Scratch:
@@ -16,23 +17,27 @@ class Scratch:
     its running tasks and not the work before. ``result`` ends a run: it
     checkpoints the final table, which then no longer reads the folder.
 
-    ``batch_rows`` sets how many rows a Python function gets at once during
-    the run, where rows are wide.
+    During the run, a Python function gets at most ``batch_bytes`` of rows at
+    once (or a single larger row), and at most ``batch_rows`` where that is given.
     """
 
-    def __init__(self, spark: SparkSession, name: str, batch_rows: int | None = None):
+    def __init__(self, spark: SparkSession, name: str, batch_rows: int | None = None, batch_bytes: int = 4 << 20):
         self.spark = spark
         self.folder = new_run_folder(spark, name)
-        self.batch_rows = batch_rows
+        self.settings = {BATCH_BYTES: batch_bytes} | ({BATCH_ROWS: batch_rows} if batch_rows else {})
 
     def __enter__(self) -> Scratch:
-        self.rows_before = self.spark.conf.get(BATCH_ROWS)
-        if self.batch_rows:
-            self.spark.conf.set(BATCH_ROWS, self.batch_rows)
+        self.before = {key: self.spark.conf.get(key, None) for key in self.settings}
+        for key, value in self.settings.items():
+            self.spark.conf.set(key, value)
         return self
 
     def __exit__(self, *_) -> None:
-        self.spark.conf.set(BATCH_ROWS, self.rows_before)
+        for key, value in self.before.items():
+            if value is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, value)
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
@@ -45,11 +50,3 @@ class Scratch:
 
     def result(self, df: DataFrame) -> DataFrame:
         return checkpointed(df)
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a checkpoint in the shared folder."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint()
