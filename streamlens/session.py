@@ -96,8 +96,13 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a checkpoint in the shared folder."""
+    """Cut the lineage of ``df`` with a checkpoint in the shared folder.
+
+    Its files go once nothing refers to the result any more.
+    """
     context = df.sparkSession.sparkContext
+    # Sessions that were not built here may lack the setting; Spark reads it with each checkpoint.
+    context._jsc.sc().conf().set(CLEAN_CHECKPOINTS, "true")
     if not context.getCheckpointDir():
         context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint()
