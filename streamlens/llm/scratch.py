@@ -21,7 +21,7 @@ class Scratch:
     once (or a single larger row), and at most ``batch_rows`` where that is given.
     """
 
-    def __init__(self, spark: SparkSession, name: str, batch_rows: int | None = None, batch_bytes: int = 4 << 20):
+    def __init__(self, spark: SparkSession, name: str, batch_rows: int | None = None, batch_bytes: int = 1 << 20):
         self.spark = spark
         self.folder = new_run_folder(spark, name)
         self.settings = {BATCH_BYTES: batch_bytes} | ({BATCH_ROWS: batch_rows} if batch_rows else {})
