@@ -5,7 +5,8 @@ notice may stand; each stretch is as long as that notice. A multinomial
 logistic regression over hashed words and word pairs names the licence family
 of each stretch, or ``unknown``. It is trained on variations of the notices
 against ordinary stretches of the corpus. A prediction only counts if the
-stretch also holds most of the words and word pairs of a notice of that family.
+stretch also holds most of the words and word pairs of a notice of that family,
+among them one that no other family's notices have.
 """
 
 from __future__ import annotations
@@ -26,21 +27,34 @@ from streamlens.llm.shingles import mix, slices, text_bytes, word_hashes
 
 #: Standard notices of each family; N stands for a version number.
 NOTICES = {
+    "AGPL": ["This work is licensed under the GNU Affero General Public License, version N", "Licensed under the AGPLv3",
+             "SPDX-License-Identifier: AGPL-3.0-only", "SPDX-License-Identifier: AGPL-3.0-or-later"],
     "Apache": ["Licensed under the Apache License, Version N", "This project is released under the Apache License N",
-               "SPDX-License-Identifier: Apache-N"],
+               "SPDX-License-Identifier: Apache-2.0", "licensed under Apache-2.0", "and Apache-2.0", "or Apache-2.0"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
-            "Licensed under the BSD License", "Released under the N-Clause BSD License"],
+            "Licensed under the BSD License", "Released under the N-Clause BSD License",
+            "SPDX-License-Identifier: BSD-2-Clause", "SPDX-License-Identifier: BSD-3-Clause"],
     "CC-BY": ["This work is licensed under a Creative Commons Attribution N International License", "Licensed under CC BY N",
-              "Licensed under CC BY-SA N"],
+              "Licensed under CC BY-SA N", "SPDX-License-Identifier: CC-BY-4.0", "SPDX-License-Identifier: CC-BY-SA-4.0"],
     "CC-BY-NC": ["This work is licensed under a Creative Commons Attribution-NonCommercial N International License",
-                 "Licensed under CC BY-NC N", "Licensed under CC BY-NC-SA N"],
+                 "Licensed under CC BY-NC N", "Licensed under CC BY-NC-SA N", "SPDX-License-Identifier: CC-BY-NC-4.0"],
+    "EPL": ["made available under the terms of the Eclipse Public License N", "Licensed under the Eclipse Public License N",
+            "SPDX-License-Identifier: EPL-2.0"],
     "GPL": ["This work is licensed under the GNU General Public License, version N",
             "you can redistribute it and/or modify it under the terms of the GNU General Public License",
-            "Licensed under the GNU Lesser General Public License, version N"],
-    "MIT": ["Released under the MIT License", "Licensed under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v N", "Licensed under the Mozilla Public License N"],
+            "Licensed under the GNU Lesser General Public License, version N", "Licensed under the GPLv2", "Licensed under the GPLv3",
+            "SPDX-License-Identifier: GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0-or-later",
+            "SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "ISC": ["Licensed under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose",
+            "SPDX-License-Identifier: ISC"],
+    "MIT": ["Released under the MIT License", "Licensed under the MIT License", "The MIT License (MIT)", "licensed under MIT",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+            "SPDX-License-Identifier: MIT"],
+    "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v N", "Licensed under the Mozilla Public License N",
+            "SPDX-License-Identifier: MPL-2.0"],
     "Reserved": ["All rights reserved", "All rights reserved.", "All rights reserved,", "All rights reserved;"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain", "Released under the Unlicense",
+                  "SPDX-License-Identifier: Unlicense"],
 }
 UNKNOWN = "unknown"
 BUCKETS = 1 << 14
@@ -89,6 +103,7 @@ class Notice:
         pairs = _pairs(words)
         self.by_pairs = bool(np.isin(pairs, self.terms).any())
         self.places = {int(h): i for i, h in enumerate(pairs if self.by_pairs else words) if h in self.terms}
+        self.own_terms = self.terms
         self.least_terms = (1 if self.length <= WHOLE_WORDS else LEAST_OVERLAP) * len(self.terms)
         # So many of its pairs must be there even if all of its words are.
         self.least = max(int(np.ceil(self.least_terms - 1e-9)) - int(np.isin(np.unique(words), self.terms).sum()), 1)
@@ -117,6 +132,10 @@ class LicenceModel:
         self.families, self.weights, self.intercepts = families, weights, intercepts
         self.least_probability = least_probability
         self.notices = [Notice(f, notice) for f, notices in NOTICES.items() for notice in notices]
+        # What names the family: terms of a notice that the other families' notices lack.
+        of_family = {f: np.concatenate([n.terms for n in self.notices if n.family == f]) for f in NOTICES}
+        for notice in self.notices:
+            notice.own_terms = np.setdiff1d(notice.terms, np.concatenate([x for f, x in of_family.items() if f != notice.family]))
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         scores = self.weights[features].sum(axis=0) + self.intercepts
@@ -139,7 +158,7 @@ class LicenceModel:
             for start, stop, *core in notice.stretches(words, pairs, line):
                 own = np.unique(np.concatenate([words[start:stop], pairs[start:stop - 1]]))
                 hits = int(np.isin(notice.terms, own).sum())
-                if hits < notice.least_terms:
+                if hits < notice.least_terms or not np.isin(notice.own_terms, own).any():
                     continue
                 chances = self.probabilities(np.unique(own % np.uint64(BUCKETS)))
                 best = int(chances.argmax())
