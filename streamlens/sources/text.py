@@ -1,8 +1,8 @@
 """Folders of text files, one row per line.
 
 Files are written with Spark's text writer, one folder per source file
-(``file=<path>``), and read back by splits with line numbers restored from
-each line's position in its file.
+(``file=<path>``) with one or more parts, and read back by splits with line
+numbers restored from each line's position in its file.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 def write_text_folder(lines: DataFrame, folder: str) -> None:
     """Write ``(file, line_no, line)`` rows as UTF-8 text files.
 
-    Each file's lines end up in one task, in ``line_no`` order, each
-    followed by a newline. The hash shuffle on ``file`` keeps files whole;
-    files are small, so the shuffle spreads evenly.
+    Lines are dealt by ranges of ``(file, line_no)``, so a large file is written
+    by several tasks, as parts whose names follow the order of their lines. Each
+    line is followed by a newline.
     """
     (
         lines.select("file", "line_no", "line")
-        .repartition("file")
+        .repartitionByRange("file", "line_no")
         .sortWithinPartitions("file", "line_no")
         .select("file", "line")
         .write.mode("errorifexists")
@@ -42,7 +42,7 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     raw = spark.read.schema("value string, file string").text(folder, lineSep="\n").select(
         "file",
         F.col("value").alias("line"),
-        F.col("_metadata.file_block_start").alias("_split"),
+        F.struct("_metadata.file_name", "_metadata.file_block_start").alias("_split"),
         # Rows of a split are read in file order; this id keeps that order.
         F.monotonically_increasing_id().alias("_read_order"),
     )

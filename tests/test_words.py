@@ -115,3 +115,19 @@ def test_running_count_without_exchange_reuse(spark):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert sorted(r["count"] for r in found) == list(range(1, 6001))
+
+
+def test_a_large_file_is_written_in_parts(spark):
+    """Lines made up for the test; one file holds nearly all of them."""
+    rows = [("big", i, f"line {i}" if i % 7 else "") for i in range(1, 4001)] + [("small", 1, "x"), ("007", 1, "\t"), ("007", 2, "")]
+    lines = spark.createDataFrame(rows, "file string, line_no int, line string").repartition(6)
+    folder = new_run_folder(spark, "large-file")
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_text_folder(lines, folder)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    written = spark.read.text(f"{folder}/file=big").select("_metadata.file_name").distinct().count()
+    assert written > 1
+    assert sorted(tuple(r) for r in read_text_folder(spark, folder).collect()) == sorted(rows)
