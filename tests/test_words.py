@@ -91,15 +91,15 @@ def test_batch_job_equals_word_count(spark, case):
 
 
 def test_sample_text(spark):
-    # The sample text that ships with the batch word count, plus made-up lines.
-    sample = ["hello world", "hello flink", "hello spark", "how are you", "fine thank you", "and you"]
+    # Lines made up for the test: plain ones, then some with odd white space.
+    sample = ["red kite", "red barn", "red hill", "see the kite", "fly that kite", "old mill"]
     extra = [" a  b  ", "", "  ", "tab\tsplit", "no break", "中文　文"]
     rows = [("f", i + 1, line) for i, line in enumerate(sample + extra)]
     lines = spark.createDataFrame(rows, "file string, line_no int, line string")
     counts = {r["word"]: r["count"] for r in rows_of(words.word_count(lines))}
     base = {w: c for w, c in counts.items() if w in {t for s in sample for t in s.split(" ")}}
     assert sum(base.values()) == 14 and len(base) == 10
-    assert base["hello"] == 3 and base["you"] == 3
+    assert base["red"] == 3 and base["kite"] == 3
     assert counts[""] == 3 and counts["a"] == 1 and counts["b"] == 1
     assert counts["tab\tsplit"] == 1 and counts["no break"] == 1
     tokens = rows_of(words.tokenize(lines.where("line_no = 7")))
