@@ -57,6 +57,17 @@ def rolling_reduce(readings: DataFrame, step: int = ROLLING_STEP,
     partition, offset, id, timestamp, temperature. An output timestamp that does
     not fit 64 bits is null; the next ones are not affected.
     """
+    return rolled(rolling_rows(readings, step, rows_per_chunk))
+
+
+def rolled(rows: DataFrame) -> DataFrame:
+    """The columns of :func:`rolling_reduce` from those of :func:`rolling_rows`."""
+    return rows.select("partition", "offset", "id", F.col("timestamp").try_cast("bigint").alias("timestamp"), "temperature")
+
+
+def rolling_rows(readings: DataFrame, step: int = ROLLING_STEP,
+                 rows_per_chunk: int = scan.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """The running reduce with the ingest time, and timestamps as decimals that can exceed 64 bits."""
     keys, order = ["id"], list(ARRIVAL_ORDER)
     w = scan.chunk_window(keys, order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -100,10 +111,7 @@ def rolling_reduce(readings: DataFrame, step: int = ROLLING_STEP,
         F.col("_sum_before") + F.col("_local_sum")
     )
     return carried.select(
-        "partition", "offset", "id",
-        timestamp.try_cast("bigint").alias("timestamp"),
-        temperature.alias("temperature"),
-    )
+        *ARRIVAL_ORDER, "id", timestamp.cast("decimal(20,0)").alias("timestamp"), temperature.alias("temperature"))
 
 
 def count_window_min(readings: DataFrame, size: int = COUNT_WINDOW,
@@ -114,6 +122,19 @@ def count_window_min(readings: DataFrame, size: int = COUNT_WINDOW,
     the readings so far. Output columns: partition, offset, id,
     min_temperature.
     """
+    return least_recent(recent_temperatures(readings, size, rows_per_chunk))
+
+
+def least_recent(rows: DataFrame) -> DataFrame:
+    """The columns of :func:`count_window_min` from those of :func:`recent_temperatures`."""
+    has_nan = F.exists("recent", lambda x: F.isnan(x))
+    least = F.when(has_nan, F.lit(float("nan"))).otherwise(F.array_min("recent"))
+    return rows.select("partition", "offset", "id", least.alias("min_temperature"))
+
+
+def recent_temperatures(readings: DataFrame, size: int = COUNT_WINDOW,
+                        rows_per_chunk: int = scan.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Each reading with ``recent``: its temperature and those of up to ``size - 1`` before it, oldest first."""
     keys, order = ["id"], list(ARRIVAL_ORDER)
     w = scan.chunk_window(keys, order)
     rows = _drop_copies(scan.with_chunks(readings, order, rows_per_chunk), w)
@@ -139,9 +160,4 @@ def count_window_min(readings: DataFrame, size: int = COUNT_WINDOW,
     window_values = _last(
         F.concat(F.coalesce(F.col("_carry"), F.array().cast("array<double>")), F.col("_recent")), size
     )
-    has_nan = F.exists(window_values, lambda x: F.isnan(x))
-    least = F.array_min(window_values)
-    return carried.select(
-        "partition", "offset", "id",
-        F.when(has_nan, F.lit(float("nan"))).otherwise(least).alias("min_temperature"),
-    )
+    return carried.select(*ARRIVAL_ORDER, "id", window_values.alias("recent"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from streamlens import catalog
-from streamlens.operators import logs, sensors, windows, words
+from streamlens.operators import logs, sensors, stateful, windows, words
 from streamlens.plans import sensor_tables
 from streamlens.schemas import TOPIC_RECORD
 from streamlens.session import new_run_folder, scratch_folder
@@ -203,28 +203,23 @@ def window_repair_job(spark: SparkSession, folder: str) -> DataFrame:
 # Keyed state --------------------------------------------------------------
 
 
-def _run_keyed(spark: SparkSession, landing: str, run: str, operator, schema: str) -> DataFrame:
-    # Event time is not needed here, and stamps far in the future do not fit pandas.
-    readings = sensors.readings(_records_stream(spark, landing), distinct=False).select(
-        "partition", "offset", "ingest_time", "id", "timestamp", "temperature"
-    )
-    out = f"{run}/out"
-    with state_partitions(spark):
-        writer = operator(readings).writeStream.format("parquet").option("path", out).outputMode("append")
-        replay.run_available(writer, f"{run}/checkpoint")
-    return spark.read.schema(schema).parquet(out)
+def _run_keyed(spark: SparkSession, source, run: str, write: Callable[[DataFrame, str, int], None], schema: str) -> DataFrame:
+    """Write per-sensor rows for each micro-batch; return those that stand for a reading."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write(sensors.chunked_readings(new_records(batch, batch_id, f"{run}/offsets")), f"{run}/out", batch_id)
+
+    replay.run_available(_records_stream(spark, source).writeStream.foreachBatch(each), f"{run}/checkpoint")
+    return _read_batches(spark, f"{run}/out", schema).where(F.col("partition") != keyed_state.CARRIED)
 
 
-def run_rolling_reduce(spark: SparkSession, landing: str, run: str) -> DataFrame:
+def run_rolling_reduce(spark: SparkSession, source, run: str) -> DataFrame:
     """Stream sensor records; per-sensor rolling reduce; return all output rows."""
-    schema = "partition int, offset bigint, id string, timestamp bigint, temperature double"
-    return _run_keyed(spark, landing, run, keyed_state.rolling_reduce_stream, schema)
+    return stateful.rolled(_run_keyed(spark, source, run, keyed_state.write_rolling, keyed_state.ROLLING_ROWS))
 
 
-def run_count_window_min(spark: SparkSession, landing: str, run: str) -> DataFrame:
+def run_count_window_min(spark: SparkSession, source, run: str) -> DataFrame:
     """Stream sensor records; per-sensor count-window minimum; return all output rows."""
-    schema = "partition int, offset bigint, id string, min_temperature double"
-    return _run_keyed(spark, landing, run, keyed_state.count_window_min_stream, schema)
+    return stateful.least_recent(_run_keyed(spark, source, run, keyed_state.write_recent, keyed_state.RECENT_ROWS))
 
 
 def rolling_reduce_stream(spark: SparkSession, folder: str) -> DataFrame:

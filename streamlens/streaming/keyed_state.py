@@ -1,125 +1,59 @@
-"""Per-sensor state across micro-batches, with ``applyInPandasWithState``.
+"""Per-sensor results that depend on arrival order, across micro-batches.
 
-Row frames are not allowed on streaming DataFrames, so the order-dependent
-operators keep a little state per sensor instead: for the rolling reduce
-the position, last timestamp term and running sum; for the count window the
-last temperatures. Each micro-batch's rows of a sensor are sorted in
-arrival order (across all the pandas chunks of the group) and processed
-with vectorised numpy; the results equal the table forms in
-:mod:`streamlens.operators.stateful` whatever the batch boundaries, because
-micro-batches arrive in arrival order (see :mod:`streamlens.streaming.replay`).
+Both operators go on from little: the rolling reduce from a sensor's last output
+row, the count window from its last temperatures. So a micro-batch takes these from
+what the one before wrote, places them in front of its own readings and runs the
+table form on all of it. A busy sensor is spread over many tasks there. What is
+written for a batch holds a row for every sensor seen so far; a batch that runs again
+replaces its own rows.
 
-State is small per sensor and kept in the query's checkpoint, so a restart
-resumes where the last committed batch left off.
+Running sums are strictly left to right as long as a micro-batch is one chunk of the
+table form; see :mod:`streamlens.operators.stateful`.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from streamlens.operators.stateful import COUNT_WINDOW, ROLLING_STEP
+from streamlens.operators import scan, stateful
 from streamlens.schemas import ARRIVAL_ORDER
 
-# Functions here run on executors; ship them by value so that executors
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# pandas treats NaN as missing on the way to Arrow, so NaN travels as a flag
-# in the output and as text in the state.
-ROLLING_OUTPUT = ("partition int, offset bigint, id string, timestamp bigint, "
-                  "temperature double, temperature_nan boolean")
-# Near the ends of the 64-bit range a term can leave it, so it travels as text.
-ROLLING_STATE = "n bigint, min_term string, total string"
-INNER_RANGE = 2**62
-COUNT_WINDOW_OUTPUT = "partition int, offset bigint, id string, min_temperature double, min_temperature_nan boolean"
-COUNT_WINDOW_STATE = "recent array<string>"
-
-
-def _sorted_group(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    frame = pd.concat(list(chunks), ignore_index=True)
-    return frame.sort_values(list(ARRIVAL_ORDER), kind="mergesort").reset_index(drop=True)
-
+ROLLING_ROWS = "ingest_time timestamp, partition int, offset bigint, id string, timestamp decimal(20,0), temperature double"
+RECENT_ROWS = "ingest_time timestamp, partition int, offset bigint, id string, recent array<double>"
+# No topic has this partition. Rows without an ingest time come first in arrival order.
+CARRIED = -1
 
-def rolling_step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One micro-batch of the rolling reduce for one sensor."""
-    rows = _sorted_group(chunks)
-    if state.exists:
-        n_before, min_before, total_before = state.get[0], int(state.get[1]), float(state.get[2])
-    else:
-        n_before, min_before, total_before = 0, None, 0.0
-    ts = rows["timestamp"].to_numpy(dtype=np.int64)
-    temps = rows["temperature"].to_numpy(dtype=np.float64)
-    i = np.arange(n_before + 1, n_before + len(rows) + 1, dtype=np.int64)
-    if max(abs(int(ts.min())), abs(int(ts.max())), abs(min_before or 0)) > INNER_RANGE:
-        ts, i = ts.astype(object), i.astype(object)
-    term = ts - ROLLING_STEP * np.maximum(i - 1, 1)
-    running_min = np.minimum.accumulate(term)
-    if min_before is not None:
-        running_min = np.minimum(running_min, min_before)
-    stamped = ROLLING_STEP * i + running_min
-    stamped[i == 1] = ts[i == 1]
-    # Strictly left to right, starting from the carried sum.
-    sums = np.cumsum(np.concatenate([[total_before], temps]))[1:] if n_before else np.cumsum(temps)
-    state.update((int(i[-1]), str(running_min[-1]), repr(float(sums[-1]))))
-    if stamped.dtype == object:
-        stamped = pd.array([t if t < 2**63 else None for t in stamped], dtype="Int64")
-    yield pd.DataFrame({
-        "partition": rows["partition"].astype("int32"),
-        "offset": rows["offset"].astype("int64"),
-        "id": rows["id"],
-        "timestamp": stamped,
-        "temperature": np.nan_to_num(sums, nan=0.0),
-        "temperature_nan": np.isnan(sums),
-    })
 
+def _write(rows: DataFrame, folder: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
-def count_window_step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One micro-batch of the count-window minimum for one sensor."""
-    rows = _sorted_group(chunks)
-    recent = [float(v) for v in state.get[0]] if state.exists else []
-    temps = rows["temperature"].to_numpy(dtype=np.float64)
-    values = np.concatenate([np.asarray(recent, dtype=np.float64), temps])
-    lead = len(recent)
-    out = values[lead:].copy()
-    for back in range(1, COUNT_WINDOW):
-        shifted = np.full(len(values), np.inf)
-        shifted[back:] = values[:-back]
-        # np.minimum keeps NaN, as the window minimum must.
-        out = np.minimum(out, shifted[lead:])
-    state.update(([repr(float(v)) for v in values[-(COUNT_WINDOW - 1):]],))
-    yield pd.DataFrame({
-        "partition": rows["partition"].astype("int32"),
-        "offset": rows["offset"].astype("int64"),
-        "id": rows["id"],
-        "min_temperature": np.nan_to_num(out, nan=0.0),
-        "min_temperature_nan": np.isnan(out),
-    })
 
+def _after(readings: DataFrame, folder: str, batch_id: int, schema: str, state: str, place: str) -> DataFrame:
+    """Readings of a micro-batch behind rows that carry on the ``state`` of each sensor.
 
-def _restore_nan(df: DataFrame, column: str) -> DataFrame:
-    flag = f"{column}_nan"
-    return df.withColumn(column, F.when(F.col(flag), F.lit(float("nan"))).otherwise(F.col(column))).drop(flag)
+    ``place`` is SQL for the position and the values of those rows.
+    """
+    if batch_id == 0:
+        return readings
+    before = readings.sparkSession.read.schema(schema).parquet(f"{folder}/batch={batch_id - 1}")
+    last = before.groupBy("id").agg(F.max_by(F.expr(state), F.struct(*ARRIVAL_ORDER)).alias("state"))
+    carried = last.selectExpr("id", place).withColumns({
+        "ingest_time": F.lit(None).cast("timestamp"), "partition": F.lit(CARRIED), scan.CHUNK: F.lit(0)})
+    return readings.select(*carried.columns).unionByName(carried)
 
 
-def rolling_reduce_stream(readings: DataFrame) -> DataFrame:
-    """Streaming rolling reduce: one output row per reading, appended."""
-    out = readings.groupBy("id").applyInPandasWithState(
-        rolling_step, ROLLING_OUTPUT, ROLLING_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return _restore_nan(out, "temperature")
+def write_rolling(readings: DataFrame, folder: str, batch_id: int) -> None:
+    """Write the rolling reduce of one micro-batch of chunked readings."""
+    # The last output stands in for the sensor's first reading, which passes unchanged.
+    rows = _after(readings, folder, batch_id, ROLLING_ROWS, "struct(timestamp, temperature)",
+                  "inline(array(struct(0L AS offset, state.timestamp, state.temperature)))")
+    _write(stateful.rolling_rows(rows), folder, batch_id)
 
 
-def count_window_min_stream(readings: DataFrame) -> DataFrame:
-    """Streaming count-window minimum: one output row per reading, appended."""
-    out = readings.groupBy("id").applyInPandasWithState(
-        count_window_step, COUNT_WINDOW_OUTPUT, COUNT_WINDOW_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return _restore_nan(out, "min_temperature")
+def write_recent(readings: DataFrame, folder: str, batch_id: int) -> None:
+    """Write the last temperatures at each reading of one micro-batch of chunked readings."""
+    tail = f"slice(recent, greatest(size(recent) - {stateful.COUNT_WINDOW - 2}, 1), {stateful.COUNT_WINDOW - 1})"
+    rows = _after(readings, folder, batch_id, RECENT_ROWS, tail,
+                  "inline(transform(state, (t, i) -> struct(bigint(i) AS offset, t AS temperature)))")
+    _write(stateful.recent_temperatures(rows), folder, batch_id)
