@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlens import catalog
-from streamlens.operators import episodes, sensors, stateful, windows
+from streamlens.operators import episodes, measurements, sensors, stateful, windows
 from streamlens.session import checkpointed, new_run_folder
 from streamlens.sinks import payloads, writers
 
@@ -162,6 +162,16 @@ def late_readings_per_sensor(spark: SparkSession, folder: str) -> DataFrame:
     return windows.late_readings_per_sensor(watermarked(spark, folder, 1))
 
 
+def sensor_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperatures of each sensor per hour, over measurements counted once."""
+    readings = sensors.readings(catalog.sensor_feed(spark, folder))
+    return measurements.hourly(measurements.measurements(readings))
+
+
+def disorder_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How late readings arrive, to choose a disorder bound by."""
+    return measurements.disorder(sensors.chunked_readings(catalog.sensor_feed(spark, folder)))
+
 def print_sink(spark: SparkSession, folder: str, print_out: bool = True) -> DataFrame:
     """Printed tuple lines of the emitted window minima, printed on the executors."""
     lines = checkpointed(payloads.print_lines(sliding_min_closing(spark, folder, 1)))

@@ -28,14 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from streamlens import catalog
-from streamlens.operators import logs, sensors, stateful, windows, words
+from streamlens.operators import logs, measurements, sensors, stateful, windows, words
 from streamlens.plans import sensor_tables
 from streamlens.schemas import TOPIC_RECORD
 from streamlens.session import new_run_folder, scratch_folder
 from streamlens.sinks import payloads
 from streamlens.sinks.writers import print_partitions, read_table_hash, table_exists, update_table_hash
 from streamlens.sources.topics import distinct_records
-from streamlens.streaming import keyed_state, replay, window_minima
+from streamlens.streaming import keyed_state, outages, replay, window_minima
 from streamlens.streaming.progress import new_records
 
 WINDOW_REPAIR_SQL = f"""
@@ -234,6 +234,57 @@ def count_window_min_stream(spark: SparkSession, folder: str) -> DataFrame:
         return run_count_window_min(spark, landing, run)
 
 
+# Measurements and outages -------------------------------------------------
+
+
+def run_sensor_history(spark: SparkSession, source, run: str) -> DataFrame:
+    """Keep a table of measurements under ``run`` up to date with a stream of sensor records.
+
+    Each micro-batch adds its own measurements; those that a later one sends again
+    are merged when the table is written. Records seen before change nothing.
+    """
+    parts = f"{run}/parts"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        readings = sensors.readings(new_records(batch, batch_id, f"{run}/offsets"), distinct=False)
+        _write_batch(measurements.merged(measurements.observed(readings)), parts, batch_id)
+
+    replay.run_available(_records_stream(spark, source).writeStream.foreachBatch(each), f"{run}/checkpoint")
+    found = measurements.merged(_read_batches(spark, parts, measurements.PARTS))
+    measurements.as_table(found).write.mode("overwrite").parquet(f"{run}/measurements")
+    return spark.read.schema(measurements.MEASUREMENT).parquet(f"{run}/measurements")
+
+
+def sensor_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of sensor measurements, stamps corrected and each counted once."""
+    with _replayed(spark, catalog.sensor_feed(spark, folder), "sensor-history") as (run, landing):
+        return run_sensor_history(spark, landing, run)
+
+
+def run_sensor_outages(spark: SparkSession, source, run: str, silence_seconds: float = outages.SILENCE_SECONDS,
+                       alert: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Report sensors that fall silent; return all outages, those that go on without ``back_at``.
+
+    ``alert`` gets the sensors newly found silent after each micro-batch, for example to
+    print them with :func:`streamlens.sinks.writers.print_partitions`.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        outages.write_outages(new_records(batch, batch_id, f"{run}/offsets"), run, batch_id, silence_seconds)
+        if alert:
+            alert(spark.read.schema("id string, last_seen timestamp").parquet(f"{run}/alerts/batch={batch_id}"))
+
+    replay.run_available(_records_stream(spark, source).writeStream.foreachBatch(each), f"{run}/checkpoint")
+    ended = _read_batches(spark, f"{run}/ended", outages.OUTAGE)
+    alerts = _read_batches(spark, f"{run}/alerts", "id string, last_seen timestamp")
+    return ended.unionByName(alerts.join(ended, ["id", "last_seen"], "left_anti"), allowMissingColumns=True)
+
+
+def sensor_outages_job(spark: SparkSession, folder: str, silence_seconds: float = outages.SILENCE_SECONDS) -> DataFrame:
+    """Every time that a sensor was silent; alerts are printed while it is."""
+    with _replayed(spark, catalog.sensor_feed(spark, folder), "sensor-outages") as (run, landing):
+        return run_sensor_outages(spark, landing, run, silence_seconds, alert=print_partitions)
+
+
 # Word count ---------------------------------------------------------------
 
 
