@@ -1,4 +1,4 @@
-"""What users do in the app: actions with their device, sessions, moves between frames.
+"""What users do in the app: actions with their device, sessions, moves between frames, activity per hour and day.
 
 Actions are client actions and embedded web pages; heartbeats report the state
 of a device. One user or device may have a large share of all records, so no
@@ -20,6 +20,7 @@ UNKNOWN_USER = -1
 SESSION_GAP_SECONDS = 30 * 60
 # Records of one device within this time are sorted by one task.
 DEVICE_SPAN_SECONDS = 600
+DEVICE_ATTRIBUTES = ("user_id", "client_version", "phone_model", "phone_system", "operator", "network")
 DEVICE_STATE = ("client_version", "phone_model", "phone_system", "network")
 
 
@@ -115,3 +116,50 @@ def page_moves(records: DataFrame) -> DataFrame:
     by_user = moves.groupBy("from_frameid", "to_frameid", "user_id").agg(F.count(F.lit(1)).alias("moves"))
     return by_user.groupBy("from_frameid", "to_frameid").agg(
         F.sum("moves").alias("moves"), F.count_if(F.col("user_id") != UNKNOWN_USER).alias("users"))
+
+
+def active_users(records: DataFrame, zone: str = "+08:00") -> DataFrame:
+    """Records, users and devices per hour and per day of ``zone``, for each application and for all together.
+
+    Users and devices are counted exactly; unknown ones count as records only. A
+    user's records of an hour are first reduced to one row, so frequent users cost
+    as much as others in the counts that follow.
+    """
+    rows = typed_records(records, ("user_id", "guid", "application"), zone).where("event_time IS NOT NULL")
+    at = F.unix_micros("event_time")
+    ahead = F.unix_micros(F.from_utc_timestamp("event_time", zone)) - at
+
+    def start_of(micros: int) -> Column:
+        return F.timestamp_micros(at - F.pmod(at + ahead, F.lit(micros)))
+
+    by_hour = rows.groupBy("user_id", "guid", "application", start_of(3_600_000_000).alias("hour"), start_of(86_400_000_000).alias("day")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    places = [F.struct(F.lit(period).alias("period"), F.col(period).alias("period_start"), F.lit(total).alias("total"),
+                       (F.lit("") if total else F.col("application")).alias("application"))
+              for period in ("hour", "day") for total in (False, True)]
+    counted = by_hour.select("user_id", "guid", "_n", F.inline(F.array(*places)))
+    return counted.groupBy("period", "period_start", "total", "application").agg(
+        F.sum("_n").alias("records"), F.count_distinct(F.when(F.col("user_id") != UNKNOWN_USER, F.col("user_id"))).alias("users"),
+        F.count_distinct(F.when(F.col("guid") != "", F.col("guid"))).alias("devices"))
+
+
+def device_reports(records: DataFrame, zone: str = "+08:00") -> DataFrame:
+    """What the heartbeats among ``records`` say of each device, for :func:`merged_devices`.
+
+    An attribute is a struct of its value and of the heartbeat that gave it, null where no
+    heartbeat knows it.
+    """
+    rows = typed_records(records, ("user_id", "guid"), zone, of_heartbeats=DEVICE_ATTRIBUTES[1:], keep=("ingest_time",))
+    beats = rows.where("kind = 'heartbeat' AND guid != '' AND event_time IS NOT NULL")
+    known = {name: F.col(name) != (UNKNOWN_USER if name == "user_id" else "") for name in DEVICE_ATTRIBUTES}
+    return merged_devices(beats.select("guid", F.col("event_time").alias("first_seen"), F.col("event_time").alias("last_seen"), *[
+        F.when(known[name], F.struct("event_time", *ARRIVAL_ORDER, F.col(name).alias("value"))).alias(name) for name in DEVICE_ATTRIBUTES]))
+
+
+def merged_devices(reports: DataFrame) -> DataFrame:
+    """One row per device, each attribute as the latest heartbeat that knows it gave it.
+
+    The order in which reports are merged does not matter.
+    """
+    return reports.groupBy("guid").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), *[F.max(name).alias(name) for name in DEVICE_ATTRIBUTES])

@@ -8,7 +8,7 @@ ideographic spaces do not split; case, punctuation and Unicode are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.operators import scan
@@ -69,3 +69,19 @@ def running_word_count(lines: DataFrame, ranges: int | None = None) -> DataFrame
         "file", "line_no", "position", "word",
         (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_in_range")).alias("count"),
     )
+
+
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each file that set it apart most from the others.
+
+    A word scores its occurrences in the file times ``ln((all files + 1) / (files with
+    the word + 0.5))``; equal scores are in binary order of the words. Words that
+    most files have meet in the join; adaptive execution splits them there.
+    """
+    counts = tokenize(lines, drop_empty=True).groupBy("file", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("occurrences"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    all_files = lines.select("file").distinct().count()
+    score = F.col("occurrences") * F.log((F.lit(all_files) + 1) / (F.col("files") + 0.5))
+    by_score = Window.partitionBy("file").orderBy(F.desc("score"), "word")
+    ranked = counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(by_score))
+    return ranked.where(F.col("rank") <= k).select("file", "rank", "word", "occurrences", "files", "score")

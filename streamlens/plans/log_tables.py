@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlens import catalog
-from streamlens.operators import activity, logs
+from streamlens.operators import activity, log_fields, logs
 from streamlens.sources import topics
 
 
@@ -88,6 +88,16 @@ def page_moves(spark: SparkSession, folder: str) -> DataFrame:
     return activity.page_moves(_feed(spark, folder))
 
 
+def active_users_job(spark: SparkSession, folder: str, zone: str = "+08:00") -> DataFrame:
+    """Active users and devices per hour and day, for each application and in total."""
+    return activity.active_users(_feed(spark, folder), zone)
+
+
+def log_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """What each field of each kind of log line holds."""
+    return log_fields.field_profile(_feed(spark, folder))
+
+
 # Reference SQL (DuckDB) ---------------------------------------------------------
 
 TOPIC_RECORDS_SQL = """SELECT DISTINCT "partition", "offset", ingest_time, value FROM app_log_feed"""

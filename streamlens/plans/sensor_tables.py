@@ -172,6 +172,7 @@ def disorder_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How late readings arrive, to choose a disorder bound by."""
     return measurements.disorder(sensors.chunked_readings(catalog.sensor_feed(spark, folder)))
 
+
 def print_sink(spark: SparkSession, folder: str, print_out: bool = True) -> DataFrame:
     """Printed tuple lines of the emitted window minima, printed on the executors."""
     lines = checkpointed(payloads.print_lines(sliding_min_closing(spark, folder, 1)))

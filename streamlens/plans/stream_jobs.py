@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from streamlens import catalog
-from streamlens.operators import logs, measurements, sensors, stateful, windows, words
+from streamlens.operators import activity, logs, measurements, sensors, stateful, windows, words
 from streamlens.plans import sensor_tables
 from streamlens.schemas import TOPIC_RECORD
 from streamlens.session import new_run_folder, scratch_folder
@@ -497,6 +497,39 @@ def log_clean_job(spark: SparkSession, folder: str) -> DataFrame:
         return run_log_clean(spark, landing, run)["outcomes"]
 
 
+# Device registry --------------------------------------------------------------
+
+
+def run_device_registry(spark: SparkSession, source, run: str, zone: str = "+08:00") -> DataFrame:
+    """Keep a table of devices under ``run`` up to date with the heartbeats of a stream; return it.
+
+    The table is kept in its last two versions, written in turn: a micro-batch merges its
+    reports into the one before it, so running it again gives the same table.
+    """
+    def version(batch_id: int) -> str:
+        return f"{run}/devices/version={batch_id % 2}"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        reports = activity.device_reports(new_records(batch, batch_id, f"{run}/offsets"), zone)
+        if batch_id > 0:
+            reports = activity.merged_devices(reports.unionByName(spark.read.schema(reports.schema).parquet(version(batch_id - 1))))
+        reports.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(version(batch_id))
+
+    replay.run_available(_records_stream(spark, source).writeStream.foreachBatch(each), f"{run}/checkpoint")
+    none = activity.device_reports(spark.createDataFrame([], TOPIC_RECORD), zone)
+    devices = none
+    if table_exists(spark, f"{run}/devices"):
+        both = spark.read.schema(none.withColumn("batch", F.lit(0)).schema).parquet(f"{run}/devices")
+        devices = both.where(F.col("batch") == F.lit(both.agg(F.max("batch")).first()[0]))
+    return devices.select("guid", "first_seen", "last_seen", *[F.col(f"{name}.value").alias(name) for name in activity.DEVICE_ATTRIBUTES])
+
+
+def device_registry_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every device with the last known value of each attribute."""
+    with _replayed(spark, catalog.app_log_feed(spark, folder), "device-registry") as (run, landing):
+        return run_device_registry(spark, landing, run)
+
+
 # Sensor monitor ---------------------------------------------------------------
 
 

@@ -40,6 +40,11 @@ def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return words.running_word_count(_lines(spark, folder))
 
 
+def file_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The words that set each text file apart from the others."""
+    return words.file_keywords(_lines(spark, folder), k)
+
+
 def batch_word_count_job(spark: SparkSession, folder: str, print_counts: bool = True) -> DataFrame:
     """The batch word count: read text files line by line, count, print.
 

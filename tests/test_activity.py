@@ -7,16 +7,20 @@ from __future__ import annotations
 
 import json
 import random
+import uuid
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from helpers import rows_of
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from streamlens.operators import activity
-from streamlens.plans import log_tables
+from streamlens.plans import log_tables, stream_jobs
 from streamlens.schemas import CLIENT_FIELDS, HEARTBEAT_FIELDS, TOPIC_RECORD
+from streamlens.session import checkpoint_root
+from streamlens.streaming import replay
 
 START = 1_709_510_400
 
@@ -138,3 +142,60 @@ def test_landed_feeds(spark, odd):
 def test_empty_feed(spark):
     empty = spark.createDataFrame([], TOPIC_RECORD)
     assert [f(empty).count() for f in (activity.with_device_state, activity.user_sessions, activity.page_moves)] == [0, 0, 0]
+
+
+@pytest.fixture(scope="module")
+def busy_days(spark):
+    """Records of all kinds over three days, in several forms of time, with unknown users and devices."""
+    rng = random.Random(9)
+    messages = []
+    for _ in range(700):
+        kind = rng.choice(["heartbeat", "heartbeat", "client", "web_page"])
+        at = START + 900 * rng.randint(0, 250)
+        if rng.random() < 0.3:
+            at = at * 1000 + rng.choice([0, 500])
+        fields = {"user_id": rng.choice([1000, 1000, 1, 2, 3, -1]), "guid": rng.choice(["busy", "busy", "a", "A", " a", ""]),
+                  "application": rng.choice(["x", "X", ""])}
+        if kind == "heartbeat":
+            fields |= {name: rng.choice(["", " ", f"{name}{rng.randint(1, 9)}"]) for name in activity.DEVICE_ATTRIBUTES[1:]}
+        if kind == "web_page":  # These leave out what they do not know.
+            fields = {k: v for k, v in fields.items() if v != ""}
+        messages.append(message(kind, at if rng.random() < 0.97 else "soon", **fields))
+    feed = feed_of(spark, messages).cache()
+    rows = rows_of(activity.typed_records(feed, ("user_id", "guid", "application"), of_heartbeats=activity.DEVICE_ATTRIBUTES[1:], keep=("ingest_time",)))
+    assert len(rows) == len(messages)
+    return feed, [r for r in rows if r["event_time"] is not None]
+
+
+@pytest.mark.parametrize("zone, hours", [("+08:00", 8), ("-03:30", -3.5)])
+def test_active_users_match_sets(busy_days, zone, hours):
+    feed, rows = busy_days
+    ahead = int(hours * 3_600_000_000)
+    want = {}
+    for r in rows:
+        for period, span in (("hour", 3_600_000_000), ("day", 86_400_000_000)):
+            start = (r["event_time"] + ahead) // span * span - ahead
+            for key in ((period, start, False, r["application"]), (period, start, True, "")):
+                want.setdefault(key, []).append(r)
+    got = {(r["period"], r["period_start"], r["total"], r["application"]): (r["records"], r["users"], r["devices"])
+           for r in rows_of(activity.active_users(feed, zone))}
+    assert got == {key: (len(rs), len({r["user_id"] for r in rs} - {-1}), len({r["guid"] for r in rs} - {""})) for key, rs in want.items()}
+
+
+def test_device_registry_takes_each_attribute_from_the_latest_report(spark, busy_days):
+    """Records arrive in an order of their own, and the feed is landed in parts and then once more."""
+    feed, rows = busy_days
+    want = {}
+    for r in sorted(rows, key=lambda r: tuple(r[k] for k in ("event_time", "ingest_time", "partition", "offset"))):
+        if r["kind"] == "heartbeat" and r["guid"]:
+            device = want.setdefault(r["guid"], {"guid": r["guid"], "first_seen": r["event_time"], **dict.fromkeys(activity.DEVICE_ATTRIBUTES)})
+            device["last_seen"] = r["event_time"]
+            device.update({k: r[k] for k in activity.DEVICE_ATTRIBUTES if r[k] not in ("", -1)})
+    run = f"{checkpoint_root(spark)}/tests/devices-{uuid.uuid4().hex[:8]}"
+    # An offset names a record in its partition, and these rise with the time of arrival.
+    ranked = feed.withColumn("offset", F.dense_rank().over(Window.partitionBy("partition").orderBy("ingest_time", "offset")).cast("bigint"))
+    replay.land_records(ranked, f"{run}/landing", 3)
+    first = rows_of(stream_jobs.run_device_registry(spark, f"{run}/landing", run))
+    replay.land_records(ranked, f"{run}/landing", 1)
+    again = rows_of(stream_jobs.run_device_registry(spark, f"{run}/landing", run))
+    assert {r["guid"]: r for r in first} == {r["guid"]: r for r in again} == want and len(first) == len(again) == len(want)
