@@ -201,7 +201,12 @@ def open_envelopes(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             "partition", "offset", *keep, "value", "payload", "prefilter_ok", F.col("_env").isNotNull().alias("json_ok"),
             *[envelope_member(F.col("_env"), name).alias(column) for name, column in ENVELOPE_MEMBERS.items()])
     )
-    return members.select(
+    return with_codes(members)
+
+
+def with_codes(opened: DataFrame) -> DataFrame:
+    """Add the route codes of opened envelopes, null where a member is no int."""
+    return opened.select(
         "*", strict_int(F.col("log_type")).alias("log_type_code"), strict_int(F.col("source")).alias("source_code"))
 
 
@@ -217,7 +222,11 @@ def classify(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     the split line or the attribute map; then the typed columns and the
     outcome, which only index into what the earlier stages built.
     """
-    opened = open_envelopes(records, keep)
+    return typed(open_envelopes(records, keep), keep)
+
+
+def typed(opened: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The last two stages of :func:`classify`, for opened envelopes."""
     route = F.when(
         F.col("log_type_code").isNotNull() & F.col("source_code").isNotNull(),
         route_of(F.col("log_type_code"), F.col("source_code")),

@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from streamlens import catalog
-from streamlens.operators import activity, logs, measurements, sensors, stateful, windows, words
+from streamlens.operators import activity, logs, measurements, recovery, sensors, stateful, windows, words
 from streamlens.plans import sensor_tables
 from streamlens.schemas import TOPIC_RECORD
-from streamlens.session import new_run_folder, scratch_folder
+from streamlens.session import checkpointed, new_run_folder, scratch_folder
 from streamlens.sinks import payloads
 from streamlens.sinks.writers import print_partitions, read_table_hash, table_exists, update_table_hash
 from streamlens.sources.topics import distinct_records
@@ -459,6 +459,8 @@ def document_sink_idempotent(spark: SparkSession, folder: str) -> DataFrame:
 # Log cleaning ---------------------------------------------------------------
 
 LOG_TABLES = ("heartbeat", "client", "web_page")
+# Stands for a micro-batch in the part of a table that holds recovered messages.
+RECOVERED = -1
 
 
 def run_log_clean(spark: SparkSession, landing: str, run: str) -> dict[str, DataFrame]:
@@ -497,6 +499,30 @@ def log_clean_job(spark: SparkSession, folder: str) -> DataFrame:
         return run_log_clean(spark, landing, run)["outcomes"]
 
 
+def run_log_recovery(spark: SparkSession, run: str) -> DataFrame:
+    """Recover messages from the quarantine of :func:`run_log_clean` and add them to its tables.
+
+    They form one part of each table, written anew each time, so running again adds
+    nothing twice. Records without a recovered message are kept in ``lost``. Returns
+    one row per recovered message.
+    """
+    rejects = log_clean_outputs(spark, run)["rejects"]
+    found = checkpointed(recovery.recovered(rejects))
+    for table in LOG_TABLES:
+        rows = found.where(F.col("outcome") == table).select("partition", "offset", f"{table}.*")
+        _write_batch(rows, f"{run}/{table}", RECOVERED)
+    lost = rejects.join(found.select("partition", "offset").distinct(), ["partition", "offset"], "left_anti")
+    lost.write.mode("overwrite").parquet(f"{run}/lost")
+    return recovery.recovered_lines(found)
+
+
+def log_recovery_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the app-log topic, then recover what cleaning lost; returns the recovered messages."""
+    with _replayed(spark, catalog.app_log_feed(spark, folder), "log-recovery") as (run, landing):
+        run_log_clean(spark, landing, run)
+        return run_log_recovery(spark, run)
+
+
 # Device registry --------------------------------------------------------------
 
 
