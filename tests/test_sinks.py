@@ -16,7 +16,7 @@ from streamlens.operators import sensors, windows
 from streamlens.plans import sensor_tables, stream_jobs
 from streamlens.session import new_run_folder
 from streamlens.sinks import payloads
-from streamlens.sinks.writers import print_partitions, read_table_hash, write_documents, write_hash_fields
+from streamlens.sinks.writers import print_lines, print_partitions, read_table_hash, write_documents, write_hash_fields
 from streamlens.streaming import replay
 
 # Executors cannot import the test module.
@@ -158,3 +158,27 @@ def test_printed_lines(spark, tmp_path):
     print_partitions(spark.createDataFrame([("x", 2)], "word string, count long"), write=write)
     with open(printed, encoding="utf-8") as f:
         assert sorted(f.read().splitlines()) == sorted(["(a,20.0)"] * 3 + ["(b,NaN)"] * 3 + ["('x', 2)"])
+
+
+def test_lines_are_printed_in_blocks(monkeypatch):
+    """A write for each line would make printing the slowest step of a job."""
+    written = []
+    monkeypatch.setattr("sys.stdout", type("Out", (), {"write": staticmethod(written.append)}))
+    print_lines(("x", i) if i % 2 else None for i in range(1000))
+    monkeypatch.undo()
+    assert "".join(written).splitlines() == [str(("x", i) if i % 2 else None) for i in range(1000)]
+    assert len(written) < 50
+
+
+def test_printed_rows_keep_their_python_values(spark, tmp_path):
+    printed = str(tmp_path / "printed")
+
+    def write(value):
+        with open(printed, "a", encoding="utf-8") as out:
+            out.write(f"{value!r}\n")
+
+    rows = spark.sql("SELECT 'a' AS word, 1L AS n, 0.5D AS x, CAST(NULL AS STRING) AS none, TIMESTAMP_SECONDS(0) AS at")
+    print_partitions(rows, ["word", "n", "x", "none"], write)
+    print_partitions(rows, ["at"], write)
+    with open(printed, encoding="utf-8") as f:
+        assert f.read().splitlines() == ["('a', 1, 0.5, None)", repr(rows.first()["at"])]
