@@ -241,3 +241,9 @@ def test_extreme_timestamps_are_kept_without_event_time(spark):
     marked = windows.with_watermark_column(sensors.readings(records), 1)
     assert marked.count() == len(stamps)
     assert windows.late_readings(marked).count() >= 1
+
+
+def test_each_field_is_parsed_once(spark):
+    records = spark.createDataFrame([], "partition int, offset bigint, ingest_time timestamp, value string")
+    plan = sensors.readings(records, distinct=False)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("rlike") + plan.count("regexp") <= 2
