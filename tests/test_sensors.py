@@ -247,3 +247,14 @@ def test_each_field_is_parsed_once(spark):
     records = spark.createDataFrame([], "partition int, offset bigint, ingest_time timestamp, value string")
     plan = sensors.readings(records, distinct=False)._jdf.queryExecution().optimizedPlan().toString().lower()
     assert plan.count("rlike") + plan.count("regexp") <= 2
+
+
+def test_watermarks_are_found_in_many_chunks(spark):
+    """A million readings made up for the test; one chunk would put them all into one task."""
+    records = spark.range(1_000_001).selectExpr(
+        "0 AS partition", "id AS offset", "timestamp_seconds(id) AS ingest_time", "concat('s, ', id, ', 1.5') AS value")
+    chunked = sensors.chunked_readings(records, windows.WATERMARK_ROWS_PER_CHUNK)
+    marked = windows.with_watermark_column(chunked, 1)
+    assert chunked.select(windows.scan.CHUNK).distinct().count() == 3
+    wrong = "NOT (unix_seconds(watermark) <=> CASE WHEN offset > 0 THEN offset - 2 END)"
+    assert marked.count() == 1_000_001 and marked.where(wrong).count() == 0
