@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import brute
 import pytest
@@ -131,3 +132,37 @@ def test_a_large_file_is_written_in_parts(spark):
     written = spark.read.text(f"{folder}/file=big").select("_metadata.file_name").distinct().count()
     assert written > 1
     assert sorted(tuple(r) for r in read_text_folder(spark, folder).collect()) == sorted(rows)
+
+
+def test_many_small_files_cost_little(spark):
+    """One file on disk for each source file, listed by a few tasks; the lines are made up for the test."""
+    rows = [(f"notes/{i}.txt", 1, f"line {i}") for i in range(200)]
+    folder = new_run_folder(spark, "small-files")
+    write_text_folder(spark.createDataFrame(rows, "file string, line_no int, line string"), folder)
+    path = Path(folder.removeprefix("file:"))
+    assert sum(1 for found in path.rglob("*") if found.is_file()) == len(rows)
+    spark.sparkContext.setJobGroup("listing", "list small files")
+    try:
+        back = read_text_folder(spark, folder)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_text_folders_are_laid_out_as_spark_does(spark):
+    """File names made up for the test, with characters that folder names cannot hold as they are."""
+    names = ["a b/c.txt", "x:1%2F=[y]{z}^#?*", "q'\"\\\x7f\t\n~!}+&", "__x", ".", "", None]
+    rows = [(name, 1, "x") for name in names]
+    lines = spark.createDataFrame(rows, "file string, line_no int, line string")
+    ours, theirs = new_run_folder(spark, "names"), new_run_folder(spark, "names")
+    write_text_folder(lines, ours)
+    lines.select("file", "line").write.partitionBy("file").text(theirs)
+    folders = [{found.name for found in Path(folder.removeprefix("file:")).glob("file=*")} for folder in (ours, theirs)]
+    assert folders[0] == folders[1]
+    with pytest.raises(FileExistsError):
+        write_text_folder(lines, ours)
+    found = {r["file"] for r in read_text_folder(spark, ours).select("file").collect()}
+    assert found == {name for name in names if name}
