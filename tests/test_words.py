@@ -166,3 +166,16 @@ def test_text_folders_are_laid_out_as_spark_does(spark):
         write_text_folder(lines, ours)
     found = {r["file"] for r in read_text_folder(spark, ours).select("file").collect()}
     assert found == {name for name in names if name}
+
+
+def test_batch_job_meets_its_lines_as_one_file_each(spark, tmp_path):
+    """Many small source files, made up for the test."""
+    rows = [(f"notes/{i}.txt", 1, f"red kite{i % 2}") for i in range(60)]
+    lines = spark.createDataFrame(rows, "file string, line_no int, line string")
+    lines.write.parquet(f"{tmp_path}/text_lines.parquet")
+    runs = Path(new_run_folder(spark, "text-files").removeprefix("file:")).parent
+    before = set(runs.glob("text-files-*"))
+    counts = word_tables.batch_word_count_job(spark, str(tmp_path), print_counts=False)
+    (written,) = set(runs.glob("text-files-*")) - before
+    assert sum(1 for found in written.rglob("*") if found.is_file()) == len(rows)
+    assert {r["word"]: r["count"] for r in rows_of(counts)} == {"red": 60, "kite0": 30, "kite1": 30}
