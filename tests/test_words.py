@@ -152,6 +152,38 @@ def test_many_small_files_cost_little(spark):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 
 
+def test_reading_takes_no_more_tasks_for_more_small_files(spark):
+    """The files are made up for the test."""
+    tasks = {}
+    for files in (10, 1200):
+        folder = new_run_folder(spark, "small-files")
+        write_text_folder(spark.range(files).selectExpr("concat('notes/', id) AS file", "1 AS line_no", "'red kite' AS line"), folder)
+        spark.sparkContext.setJobGroup(f"read-{files}", "read small files")
+        try:
+            assert len(read_text_folder(spark, folder).collect()) == files
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        tracker = spark.sparkContext.statusTracker()
+        stages = {stage for job in tracker.getJobIdsForGroup(f"read-{files}") for stage in tracker.getJobInfo(job).stageIds}
+        tasks[files] = sum(tracker.getStageInfo(stage).numTasks for stage in stages)
+    assert 0 < tasks[1200] <= tasks[10]
+
+
+def test_lines_are_numbered_on_over_the_parts_of_a_file(spark, tmp_path):
+    """A folder made up for the test; the last line of a part may lack its newline."""
+    parts = {
+        "file=a%2Fb.txt/part-00000.txt": b"one\n\ntwo\r\n", "file=a%2Fb.txt/part-00001.txt": b"three",
+        "file=a%2Fb.txt/part-00002.txt": "\u00e9 \u2028\n".encode(), "file=a%2Fb.txt/.part-00003.txt.7": b"unfinished\n",
+        "file=007/part-00002.txt": b"\n", "_SUCCESS": b"",
+    }
+    for name, content in parts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    assert sorted(tuple(r) for r in read_text_folder(spark, str(tmp_path)).collect()) == [
+        ("007", 1, ""), ("a/b.txt", 1, "one"), ("a/b.txt", 2, ""), ("a/b.txt", 3, "two\r"), ("a/b.txt", 4, "three"), ("a/b.txt", 5, "\u00e9 \u2028"),
+    ]
+
+
 def test_text_folders_are_laid_out_as_spark_does(spark):
     """File names made up for the test, with characters that folder names cannot hold as they are."""
     names = ["a b/c.txt", "x:1%2F=[y]{z}^#?*", "q'\"\\\x7f\t\n~!}+&", "__x", ".", "", None]
